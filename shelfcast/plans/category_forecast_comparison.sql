@@ -1,0 +1,4 @@
+-- Category-level scores of both baselines.
+select category, baseline, holdout_start, holdout_end, evaluated_sku_days, mae_units, wape, mean_error_units
+from oracle_forecast_evaluation
+where evaluation_grain = 'category'

@@ -1,0 +1,12 @@
+-- All scores in a stable order with ISO dates and metrics rounded half-even to 12 places.
+select cast(row_number() over (order by evaluation_grain asc nulls first, category asc nulls first,
+                                        product_id asc nulls first, baseline asc nulls first) as integer)
+           as report_position,
+       evaluation_grain, category, product_id, baseline,
+       strftime(holdout_start, '%Y-%m-%d') as holdout_start,
+       strftime(holdout_end, '%Y-%m-%d') as holdout_end,
+       evaluated_sku_days, actual_units,
+       round_even(mae_units, 12) as mae_units,
+       round_even(wape, 12) as wape,
+       round_even(mean_error_units, 12) as mean_error_units
+from oracle_forecast_evaluation

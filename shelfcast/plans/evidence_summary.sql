@@ -1,0 +1,8 @@
+-- One row: history range and size, latest recommended snapshot, last scored date.
+select min(d.metric_date) as history_start, max(d.metric_date) as history_end,
+       cast(coalesce(max(d.metric_date) - min(d.metric_date) + 1, 0) as bigint) as history_days,
+       (select cast(count(*) as bigint) from dim_product) as products,
+       cast(count(*) as bigint) as sku_days,
+       (select max(snapshot_date) from oracle_replenishment_recommendation) as latest_snapshot_date,
+       (select max(holdout_end) from oracle_forecast_evaluation) as last_scored_date
+from oracle_demand_daily d

@@ -1,0 +1,4 @@
+-- The exported score rows.
+select evaluation_grain, category, product_id, baseline, holdout_start, holdout_end,
+       evaluated_sku_days, actual_units, mae_units, wape, mean_error_units
+from oracle_evaluation_report

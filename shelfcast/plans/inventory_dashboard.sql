@@ -1,0 +1,2 @@
+-- The dashboard's replenishment queue.
+select * from oracle_replenishment_queue

@@ -1,0 +1,7 @@
+-- Headline inventory figures.
+select cast(count(*) as bigint) as skus,
+       cast(count(*) filter (where recommended_action in ('stockout', 'reorder')) as bigint) as urgent_skus,
+       cast(coalesce(sum(recommended_reorder_qty), 0) as bigint) as total_reorder_units,
+       (select coalesce(avg(on_time_delivery_rate), 0.0)::double from oracle_supplier_reliability)
+           as average_on_time_rate
+from oracle_replenishment_recommendation

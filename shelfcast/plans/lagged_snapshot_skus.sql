@@ -1,0 +1,6 @@
+-- Recommended SKUs whose latest stock count predates their forecast evidence.
+select r.product_id, r.snapshot_date, r.policy_demand_date, e.evidence_end,
+       cast(e.evidence_end - r.snapshot_date as integer) as lag_days
+from oracle_replenishment_recommendation r
+join oracle_sku_baseline_scores e on e.product_id = r.product_id
+where e.evidence_end > r.snapshot_date

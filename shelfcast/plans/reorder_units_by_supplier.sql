@@ -1,0 +1,12 @@
+-- Per usual supplier: SKUs, urgent SKUs and reorder units beside punctuality.
+select r.supplier_id, s.supplier_name,
+       cast(count(*) as bigint) as skus,
+       cast(count(*) filter (where r.recommended_action in ('stockout', 'reorder')) as bigint) as urgent_skus,
+       cast(sum(r.recommended_reorder_qty) as bigint) as reorder_units,
+       s.lead_time_days as contracted_lead_time_days,
+       max(q.actual_lead_time_days) as actual_lead_time_days,
+       max(q.on_time_delivery_rate) as on_time_delivery_rate
+from oracle_replenishment_recommendation r
+join dim_supplier s on s.supplier_id = r.supplier_id
+left join oracle_supplier_reliability q on q.supplier_id = r.supplier_id
+group by r.supplier_id, s.supplier_name, s.lead_time_days

@@ -1,0 +1,2 @@
+-- The fifteen most urgent SKUs of the full queue.
+select * from oracle_replenishment_queue_full where queue_position <= 15

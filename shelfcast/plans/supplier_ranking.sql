@@ -1,0 +1,6 @@
+-- Suppliers from least to most punctual, unknown rate first, then name and id.
+select cast(row_number() over (order by on_time_delivery_rate asc nulls first, supplier_name, supplier_id) as integer)
+           as position,
+       supplier_id, supplier_name, contracted_lead_time_days, actual_lead_time_days,
+       on_time_delivery_rate, average_late_days, purchase_orders
+from oracle_supplier_reliability
