@@ -15,7 +15,10 @@ from shelfcast.operators.latest import latest_snapshot
 from shelfcast.plans import catalog, commercial, customers, forecast, inventory, quality, reports
 from shelfcast.session import cut_lineage, work_dir
 from shelfcast.sources import export, warehouse
+from shelfcast.sources.schema import SCHEMAS
 from shelfcast.sources.tables import load_tables, table_row_counts
+from shelfcast.streaming import marts as stream_marts
+from shelfcast.streaming import order_feed
 
 
 def _t(spark: SparkSession, source: str):
@@ -284,3 +287,81 @@ def inventory_dashboard(spark: SparkSession, source: str) -> DataFrame:
     return catalog.inventory_dashboard(_t(spark, source)).queue
 
 
+
+
+# --- streams and incremental maintenance -----------------------------------
+
+def _stream_dirs(spark: SparkSession, purpose: str, target: str | None) -> tuple[str, str]:
+    root = target or work_dir(spark, purpose)
+    return f"{root}/table", f"{root}/checkpoint"
+
+
+def product_daily_stream(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Per-SKU daily margin maintained while order lines arrive as a stream."""
+    table_dir, checkpoint = _stream_dirs(spark, "product_daily_stream", target)
+    stream = stream_marts.table_stream(spark, source, "fact_order_line")
+    table = stream_marts.product_daily_stream(stream, _t(spark, source), table_dir, checkpoint)
+    return stream_marts.stream_result(table, spark, stream_marts.PRODUCT_DAILY_SCHEMA).select(
+        *commercial.PRODUCT_DAILY_COLUMNS
+    )
+
+
+def promotion_margin_stream(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Promotion and category margin maintained while order lines arrive as a stream."""
+    table_dir, checkpoint = _stream_dirs(spark, "promotion_margin_stream", target)
+    stream = stream_marts.table_stream(spark, source, "fact_order_line")
+    table = stream_marts.promotion_margin_stream(stream, _t(spark, source), table_dir, checkpoint)
+    return stream_marts.stream_result(table, spark, stream_marts.PROMOTION_SCHEMA).select(
+        *stream_marts.PROMOTION_COLUMNS
+    )
+
+
+def supplier_reliability_stream(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Supplier punctuality maintained while purchase orders arrive as a stream."""
+    table_dir, checkpoint = _stream_dirs(spark, "supplier_reliability_stream", target)
+    stream = stream_marts.table_stream(spark, source, "fact_purchase_order")
+    table = stream_marts.supplier_reliability_stream(stream, _t(spark, source), table_dir, checkpoint)
+    return stream_marts.stream_result(table, spark, stream_marts.SUPPLIER_SCHEMA).select(
+        *stream_marts.SUPPLIER_COLUMNS
+    )
+
+
+def latest_inventory_stream(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Each SKU's newest stock count maintained while counts arrive as a stream."""
+    table_dir, checkpoint = _stream_dirs(spark, "latest_inventory_stream", target)
+    stream = stream_marts.table_stream(spark, source, "fact_inventory_snapshot")
+    table = stream_marts.latest_inventory_stream(stream, table_dir, checkpoint)
+    return stream_marts.stream_result(table, spark, SCHEMAS["fact_inventory_snapshot"]).select(
+        *stream_marts.LATEST_COLUMNS
+    )
+
+
+def purchase_order_upsert(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """One current row per purchase order, the last arrival winning."""
+    table_dir, checkpoint = _stream_dirs(spark, "purchase_order_upsert", target)
+    stream = stream_marts.table_stream(spark, source, "fact_purchase_order")
+    table = stream_marts.last_write_upsert(
+        stream, "fact_purchase_order", ["purchase_order_id"], table_dir, checkpoint
+    )
+    cols = [f.name for f in SCHEMAS["fact_purchase_order"].fields]
+    return stream_marts.stream_result(table, spark, SCHEMAS["fact_purchase_order"]).select(*cols)
+
+
+def inventory_snapshot_upsert(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """One row per (day, SKU) stock count, a later recount replacing an earlier one."""
+    table_dir, checkpoint = _stream_dirs(spark, "inventory_snapshot_upsert", target)
+    stream = stream_marts.table_stream(spark, source, "fact_inventory_snapshot")
+    table = stream_marts.last_write_upsert(
+        stream, "fact_inventory_snapshot", ["snapshot_date", "product_id"], table_dir, checkpoint
+    )
+    cols = [f.name for f in SCHEMAS["fact_inventory_snapshot"].fields]
+    return stream_marts.stream_result(table, spark, SCHEMAS["fact_inventory_snapshot"]).select(*cols)
+
+
+def order_feed_stream_load(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Load orders and lines arriving as file streams, quarantining bad rows."""
+    root = target or work_dir(spark, "order_feed")
+    orders = stream_marts.table_stream(spark, source, "fact_order")
+    lines = stream_marts.table_stream(spark, source, "fact_order_line")
+    loader = order_feed.load_order_feed(orders, lines, _t(spark, source).dim_product, f"{root}/state", f"{root}/checkpoint")
+    return loader.summary(spark)

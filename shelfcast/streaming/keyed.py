@@ -1,0 +1,97 @@
+"""A Parquet table kept current by key, upserted once per micro-batch.
+
+Rows are stored hash-bucketed by key (`_bucket` partitions), so a batch
+rewrites only the buckets it touches, through dynamic partition overwrite.
+Each applied batch leaves a commit marker named by its batch id; a batch
+that is replayed after a restart finds its marker and is skipped, and one
+that failed before its marker is applied again, which gives the same table
+because every merge here is idempotent (replace by key, or keep the
+greater row).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shelfcast.session import cut_lineage
+from shelfcast.sources.warehouse import _list_names, _write_text, path_exists
+
+BUCKET = "_bucket"
+
+
+class KeyedTable:
+    """A table at `root` with unique `keys`, merged batch by batch."""
+
+    def __init__(self, root: str, keys: Sequence[str], buckets: int = 64):
+        self.root = root.rstrip("/")
+        self.keys = list(keys)
+        self.buckets = buckets
+
+    @property
+    def data_path(self) -> str:
+        return f"{self.root}/data"
+
+    def _marker(self, batch_id: int) -> str:
+        return f"{self.root}/_batches/{batch_id:012d}"
+
+    def committed(self, spark: SparkSession, batch_id: int) -> bool:
+        return path_exists(spark, self._marker(batch_id))
+
+    def applied_batches(self, spark: SparkSession) -> list[int]:
+        return [int(n) for n in _list_names(spark, f"{self.root}/_batches")]
+
+    def read(self, spark: SparkSession) -> DataFrame | None:
+        if not path_exists(spark, self.data_path):
+            return None
+        return spark.read.parquet(self.data_path).drop(BUCKET)
+
+    def upsert(
+        self,
+        rows: DataFrame,
+        batch_id: int,
+        resolve: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
+    ) -> None:
+        """Merge `rows` (unique by key) into the table, once per batch id.
+
+        `resolve(existing, incoming)` returns the merged rows of the touched
+        buckets; by default incoming rows replace existing rows of the same key.
+        """
+        spark = rows.sparkSession
+        if self.committed(spark, batch_id):
+            return
+        bucket = F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
+        incoming = cut_lineage(rows.withColumn(BUCKET, bucket))
+        # At most `buckets` values, so collecting them is bounded.
+        touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
+        existing = self.read(spark)
+        if touched and existing is not None:
+            current = spark.read.parquet(self.data_path).where(F.col(BUCKET).isin(touched))
+            merge = resolve or _replace_by_key(self.keys)
+            merged = merge(current.select(*incoming.columns), incoming)
+        else:
+            merged = incoming
+        merged = cut_lineage(merged)
+        if touched:
+            (
+                merged.write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy(BUCKET)
+                .parquet(self.data_path)
+            )
+        _write_text(spark, self._marker(batch_id), "applied")
+
+
+def _replace_by_key(keys: list[str]) -> Callable[[DataFrame, DataFrame], DataFrame]:
+    def merge(existing: DataFrame, incoming: DataFrame) -> DataFrame:
+        kept = existing.join(incoming.select(*keys), keys, "left_anti")
+        return kept.unionByName(incoming)
+
+    return merge
+
+
+def union_all(frames: list[DataFrame]) -> DataFrame:
+    return reduce(lambda a, b: a.unionByName(b), frames)
