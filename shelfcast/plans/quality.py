@@ -16,7 +16,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.sources.schema import (
@@ -144,6 +144,9 @@ def row_is_valid(table: str) -> Column:
     return ~reduce(lambda a, b: a | b, preds) if preds else F.lit(True)
 
 
+ACCEPTED = "accepted"
+
+
 @dataclass(frozen=True)
 class QuarantineResult:
     """Accepted rows as six tables, rejected rows per table with a reason, and counts."""
@@ -153,64 +156,73 @@ class QuarantineResult:
     summary: DataFrame
 
 
+def classify(raw: DataFrame, table: str, parents: dict[str, DataFrame]) -> DataFrame:
+    """The distinct rows of `raw` with `reason`: 'accepted', 'rule', 'key' or 'reference'.
+
+    One shuffle removes exact repeats, one window over the key counts the
+    valid rows sharing it, and one left join per reference flags keys
+    missing from the parent's accepted rows.
+    """
+    keys = list(KEYS[table])
+    valid = row_is_valid(table)
+    rows = raw.distinct().withColumn("_valid", valid)
+    rows = rows.withColumn(
+        "_key_rows", F.count(F.when(F.col("_valid"), F.lit(1))).over(Window.partitionBy(*keys))
+    )
+    missing = F.lit(False)
+    for i, ref in enumerate(references_of(table)):
+        flag = f"_ref{i}"
+        parent_keys = (
+            parents[ref.parent].select(F.col(KEYS[ref.parent][0]).alias(ref.column)).distinct()
+            .withColumn(flag, F.lit(True))
+        )
+        rows = rows.join(parent_keys, ref.column, "left")
+        missing = missing | F.col(flag).isNull()
+    reason = (
+        F.when(~F.col("_valid"), F.lit("rule"))
+        .when(F.col("_key_rows") > 1, F.lit("key"))
+        .when(missing, F.lit("reference"))
+        .otherwise(F.lit(ACCEPTED))
+    )
+    return rows.select(*raw.columns, reason.alias("reason"))
+
+
 def quarantine(t: RetailTables, stage=None) -> QuarantineResult:
     """Split each raw table into rows that satisfy every constraint and rejected rows.
 
     Per table: exact repeats are reduced to one; then a row is rejected as
     'rule' (null required column or failed rule), then as 'key' if its key
-    still occurs more than once (every such row), then as 'reference' if a
-    referenced key is missing from the parent's accepted rows. Parents are
-    processed first, so rejections cascade to children.
+    still occurs more than once among valid rows (every such row), then as
+    'reference' if a referenced key is missing from the parent's accepted
+    rows. Parents are processed first, so rejections cascade to children.
 
-    `stage(table, accepted, rejected)` may persist each table's split as it
-    is produced and return the persisted (accepted, rejected) DataFrames, so
-    children read their parents' stored rows instead of recomputing them.
+    `stage(table, classified)` may persist each table's classified rows and
+    return the stored (accepted, rejected) DataFrames, so children read
+    their parents' stored rows instead of recomputing them.
     """
     accepted: dict[str, DataFrame] = {}
     rejected: dict[str, DataFrame] = {}
     summaries = []
     for table in TABLE_NAMES:
         raw = t.table(table)
-        cols = raw.columns
-        distinct = raw.distinct()
-        valid = row_is_valid(table)
-        by_rule = distinct.where(~valid)
-        passing = distinct.where(valid)
-        keys = list(KEYS[table])
-        key_counts = passing.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-        dup_keys = key_counts.where(F.col("_n") > 1).select(*keys)
-        by_key = passing.join(dup_keys, keys, "left_semi")
-        unique = passing.join(dup_keys, keys, "left_anti")
-        ok = unique
-        missing = None
-        for ref in references_of(table):
-            parent_keys = accepted[ref.parent].select(F.col(KEYS[ref.parent][0]).alias(ref.column)).distinct()
-            orphan = unique.join(parent_keys, ref.column, "left_anti")
-            missing = orphan if missing is None else missing.unionByName(orphan)
-            ok = ok.join(parent_keys, ref.column, "left_semi")
-        by_reference = (
-            missing.distinct() if missing is not None else distinct.limit(0)
-        ).select(*cols)
-        accepted[table] = ok.select(*cols)
-        rejected[table] = _union(
-            [
-                by_rule.withColumn("reason", F.lit("rule")),
-                by_key.withColumn("reason", F.lit("key")),
-                by_reference.withColumn("reason", F.lit("reference")),
-            ]
-        )
+        classified = classify(raw, table, accepted)
         if stage is not None:
-            accepted[table], rejected[table] = stage(table, accepted[table], rejected[table])
-        totals = raw.agg(F.count(F.lit(1)).alias("rows_read")).crossJoin(
-            distinct.agg(F.count(F.lit(1)).alias("_distinct"))
-        ).crossJoin(accepted[table].agg(F.count(F.lit(1)).alias("rows_accepted")))
+            accepted[table], rejected[table] = stage(table, classified)
+        else:
+            accepted[table] = classified.where(F.col("reason") == ACCEPTED).drop("reason")
+            rejected[table] = classified.where(F.col("reason") != ACCEPTED)
+        totals = (
+            raw.agg(F.count(F.lit(1)).alias("rows_read"))
+            .crossJoin(accepted[table].agg(F.count(F.lit(1)).alias("rows_accepted")))
+            .crossJoin(rejected[table].agg(F.count(F.lit(1)).alias("rows_rejected")))
+        )
         summaries.append(
             totals.select(
                 F.lit(table).alias("table_name"),
                 "rows_read",
-                (F.col("rows_read") - F.col("_distinct")).alias("rows_repeated"),
+                (F.col("rows_read") - F.col("rows_accepted") - F.col("rows_rejected")).alias("rows_repeated"),
                 "rows_accepted",
-                (F.col("_distinct") - F.col("rows_accepted")).alias("rows_rejected"),
+                "rows_rejected",
             )
         )
     return QuarantineResult(RetailTables(**accepted), rejected, _union(summaries))

@@ -108,23 +108,33 @@ def build_warehouse(t: RetailTables, target: str, report: DataFrame) -> DataFram
     return counts.select("table_name", "rows_read", F.lit(0).cast("bigint").alias("rows_written"))
 
 
-def stage_split(target: str) -> Callable[[str, DataFrame, DataFrame], tuple[DataFrame, DataFrame]]:
-    """A quarantine stage that writes accepted and rejected rows under a staging folder.
-
-    Accepted rows become `<staging>/accepted/<table>.parquet` and rejected
-    rows `<staging>/rejected/<table>.parquet`; each is read back so later
-    tables build on stored rows. Call `publish()` on the returned function
-    to rename the staging folder to `target` once every table is written.
+def stage_split(target: str) -> Callable[[str, DataFrame], tuple[DataFrame, DataFrame]]:
+    """A quarantine stage that writes each table's classified rows once.
+
+    The rows are written partitioned by `reason` into a staging folder; the
+    `reason=accepted` part is then moved to `<staging>/accepted/<table>.parquet`
+    and the rest becomes `<staging>/rejected/<table>.parquet` (read back with
+    `reason` as a column). Both are read back so later tables build on
+    stored rows. Call `publish()` on the returned function to rename the
+    staging folder to `target` once every table is written.
     """
     staging = _staging_path(target)
 
-    def stage(table: str, accepted: DataFrame, rejected: DataFrame) -> tuple[DataFrame, DataFrame]:
-        spark = accepted.sparkSession
+    def stage(table: str, classified: DataFrame) -> tuple[DataFrame, DataFrame]:
+        spark = classified.sparkSession
+        split = f"{staging}/split/{table}"
+        classified.write.mode("errorifexists").partitionBy("reason").parquet(split)
         acc_path = table_path(f"{staging}/accepted", table)
         rej_path = table_path(f"{staging}/rejected", table)
-        accepted.write.mode("errorifexists").parquet(acc_path)
-        rejected.withColumn("table_name", F.lit(table)).write.mode("errorifexists").parquet(rej_path)
-        return spark.read.parquet(acc_path), spark.read.parquet(rej_path).drop("table_name")
+        columns = [c for c in classified.columns if c != "reason"]
+        if path_exists(spark, f"{split}/reason=accepted"):
+            _rename(spark, f"{split}/reason=accepted", acc_path)
+        else:
+            spark.createDataFrame([], classified.drop("reason").schema).write.parquet(acc_path)
+        _rename(spark, split, rej_path)
+        accepted = spark.read.parquet(acc_path).select(*columns)
+        rejected = spark.read.schema(classified.schema).parquet(rej_path)
+        return accepted, rejected
 
     def publish(spark: SparkSession) -> None:
         _rename(spark, staging, target)
