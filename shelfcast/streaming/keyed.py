@@ -71,13 +71,14 @@ class KeyedTable:
         if touched and existing is not None:
             current = spark.read.parquet(self.data_path).where(F.col(BUCKET).isin(touched))
             merge = resolve or _replace_by_key(self.keys)
-            merged = merge(current.select(*incoming.columns), incoming)
+            # The merge reads the buckets it is about to overwrite, so it is
+            # materialised first.
+            merged = cut_lineage(merge(current.select(*incoming.columns), incoming))
         else:
             merged = incoming
-        merged = cut_lineage(merged)
         if touched:
             (
-                merged.write.mode("overwrite")
+                merged.repartition(BUCKET).write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy(BUCKET)
                 .parquet(self.data_path)
