@@ -1,0 +1,6 @@
+-- The metadata record written beside the exported scores.
+select 1 as schema_version, 12 as metric_decimal_places,
+       e.history_start, e.history_end, e.sku_days, e.products,
+       (select max(holdout_end) from oracle_forecast_evaluation) as last_scored_date,
+       (select cast(count(*) as bigint) from oracle_forecast_evaluation) as score_rows
+from oracle_evidence_summary e

@@ -1,0 +1,11 @@
+-- Rows written per mart: the row count of each of the nine marts.
+select 'product_daily' as mart_name, cast(count(*) as bigint) as rows_written from oracle_product_daily
+union all select 'promotion_margin', count(*) from oracle_promotion_margin
+union all select 'customer_rfm', count(distinct customer_id) from oracle_line_economics
+    where customer_id is not null and order_date is not null
+union all select 'customer_cohort', count(*) from oracle_customer_cohort
+union all select 'supplier_reliability', count(*) from oracle_supplier_reliability
+union all select 'inventory_action', count(*) from oracle_inventory_action
+union all select 'demand_daily', count(*) from oracle_demand_daily
+union all select 'forecast_evaluation', count(*) from oracle_forecast_evaluation
+union all select 'replenishment_recommendation', count(*) from oracle_replenishment_recommendation

@@ -1,0 +1,4 @@
+-- Row counts of the six tables and the nine mart views registered for ad hoc SQL.
+select table_name as name, row_count from oracle_load_tables
+union all
+select 'mart_' || mart_name as name, rows_written as row_count from oracle_materialize_marts
