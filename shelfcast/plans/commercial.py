@@ -33,28 +33,47 @@ def line_economics(t: RetailTables) -> DataFrame:
     )
 
 
-def _sums() -> list:
+SUMMED = ("quantity", "returned_qty", "net_units", *MONEY)
+
+
+def _order_grain(pairs: DataFrame, keys: list, order_key) -> DataFrame:
+    """Pairs summed to (keys, order): the first of two aggregation levels.
+
+    Counting distinct orders as the rows of this level keeps every exchange
+    keyed on the order as well, so a SKU on a tenth of all lines, or one
+    busy customer, never concentrates in one task before the map-side
+    partial aggregates shrink it.
+    """
+    return pairs.groupBy(*keys, order_key.alias("_order")).agg(
+        *[F.sum(c).alias(c) for c in SUMMED],
+        F.sum("unit_price_minor").alias("_price_total"),
+        F.count("unit_price_minor").alias("_pairs"),
+    )
+
+
+def _merged_sums() -> list:
     return [
         F.sum("quantity").alias("units_ordered"),
         F.sum("returned_qty").alias("returned_units"),
         F.sum("net_units").alias("net_units"),
         *[F.sum(m).alias(m) for m in MONEY],
+        F.count(F.lit(1)).alias("orders"),
     ]
 
 
-def product_daily_from_pairs(pairs: DataFrame, products: DataFrame, orders_agg=None) -> DataFrame:
+def product_daily_from_pairs(pairs: DataFrame, products: DataFrame, order_key=None) -> DataFrame:
     """Aggregate economics pairs to (order day, SKU) and attach product labels.
 
-    Aggregation runs on keys only; the labels are joined to the much smaller
-    aggregate afterwards. The inner join to the product table drops unknown
-    and null products.
+    Two levels: pairs to (day, SKU, order), then to (day, SKU), where the
+    distinct order count is the row count. Aggregation runs on keys only;
+    the labels are joined to the much smaller aggregate afterwards, and the
+    inner join to the product table drops unknown and null products.
     """
-    orders_expr = orders_agg if orders_agg is not None else F.countDistinct("order_id")
-    daily = (
-        pairs.where(F.col("order_date").isNotNull() & F.col("product_id").isNotNull())
-        .groupBy(F.col("order_date").alias("metric_date"), "product_id")
-        .agg(*_sums(), orders_expr.alias("orders"))
-    )
+    order_key = F.col("order_id") if order_key is None else order_key
+    dated = pairs.where(F.col("order_date").isNotNull() & F.col("product_id").isNotNull())
+    daily = _order_grain(dated, [F.col("order_date").alias("metric_date"), "product_id"], order_key).groupBy(
+        "metric_date", "product_id"
+    ).agg(*_merged_sums())
     labels = products.select("product_id", "product_name", "category", "supplier_id")
     return daily.join(labels, "product_id").select(
         "metric_date", "product_id", "product_name", "category", "supplier_id",
@@ -73,34 +92,28 @@ def product_daily_approx_orders(t: RetailTables) -> DataFrame:
     """product_daily with a hashed distinct order count for very large line tables.
 
     Distinct orders are counted on a 64-bit hash of the order id instead of
-    the id string: the shuffle carries 8 bytes per order instead of the id,
-    and the count can only be low by a hash collision (probability about
-    k^2 / 2^65 for k orders in a group). Every other column is exact.
+    the id string: the order-grain level is keyed and shuffled on 8 bytes
+    instead of the id, and the count can only be low by a hash collision
+    (probability about k^2 / 2^65 for k orders in a group). Every other
+    column is exact.
     """
-    return product_daily_from_pairs(
-        line_economics(t), t.dim_product, F.countDistinct(F.xxhash64("order_id"))
-    )
+    return product_daily_from_pairs(line_economics(t), t.dim_product, F.xxhash64("order_id"))
 
 
 def promotion_margin_from_pairs(pairs: DataFrame, products: DataFrame) -> DataFrame:
-    """Aggregate economics pairs to (promotion code, category)."""
+    """Aggregate economics pairs to (promotion code, category), in two levels."""
     labelled = pairs.join(products.select("product_id", "category"), "product_id")
+    code = F.coalesce(F.col("promotion_code"), F.lit("NO_PROMOTION")).alias("promotion_code")
+    per_order = _order_grain(labelled, [code, "category"], F.col("order_id"))
     return (
-        labelled.groupBy(
-            F.coalesce(F.col("promotion_code"), F.lit("NO_PROMOTION")).alias("promotion_code"),
-            "category",
-        )
-        .agg(
-            F.countDistinct("order_id").alias("orders"),
-            *_sums(),
-            F.avg("unit_price_minor").alias("average_realized_unit_price_minor"),
-        )
+        per_order.groupBy("promotion_code", "category")
+        .agg(*_merged_sums(), F.sum("_price_total").alias("_price_total"), F.sum("_pairs").alias("_pairs"))
         .select(
             "promotion_code", "category", "orders", "units_ordered", "returned_units",
             "net_units", *MONEY,
             ratio("gross_margin_minor", "net_sales_minor").alias("gross_margin_rate"),
             ratio("returned_units", "units_ordered").alias("unit_return_rate"),
-            F.col("average_realized_unit_price_minor").cast("double"),
+            ratio("_price_total", "_pairs").alias("average_realized_unit_price_minor"),
         )
     )
 
