@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.plans import commercial, customers, forecast, inventory, reports
 from shelfcast.session import cut_lineage
+from shelfcast.sources.schema import TABLE_NAMES
 from shelfcast.sources.tables import RetailTables
 
 # The nine analytical views, in dependency order.
@@ -31,8 +32,12 @@ def register_marts(t: RetailTables) -> DataFrame:
     """Register the six tables and nine `mart_*` views for ad hoc SQL.
 
     Views are temporary views over the lazy plans, so they read the tables
-    when queried. Registering again replaces the previous names. Returns
-    (name, row_count) for the fifteen names, counted through `spark.sql`.
+    when queried; Spark keeps the file listing taken at registration, and
+    `refresh_marts` re-lists it after files are added. The RFM view reads
+    customer metrics materialised at registration (its quintile cut points
+    are computed from them), so it changes only on re-registration, which
+    replaces the previous names. Returns (name, row_count) for the fifteen
+    names, counted through `spark.sql`.
     """
     spark = t.spark
     names = []
@@ -49,6 +54,16 @@ def register_marts(t: RetailTables) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), counts)
 
 
+def registered_names() -> list[str]:
+    return [*TABLE_NAMES, *[f"mart_{name}" for name in MARTS]]
+
+
+def refresh_marts(spark) -> None:
+    """Re-list the files behind every registered table and mart view."""
+    for name in registered_names():
+        spark.catalog.refreshTable(name)
+
+
 def sales_reconciliation(t: RetailTables) -> DataFrame:
     """Net sales and margin totals of five views against the line-level totals.
 

@@ -165,3 +165,19 @@ def test_export_keeps_nulls_and_rejects_nan(spark, tmp_path):
     with pytest.raises(export.NonFiniteMetric):
         export.export_evaluation(bad, meta, str(tmp_path / "bad"))
     assert not (tmp_path / "bad").exists()
+
+
+def test_registered_views_see_added_files_after_refresh(spark, tmp_path):
+    from shelfcast.plans import catalog
+
+    t = make_tables(spark, **CLEAN)
+    target = str(tmp_path / "wh")
+    warehouse.write_warehouse(t, target)
+    counts = {r.name: r.row_count for r in catalog.register_marts(load_tables(spark, target)).collect()}
+    assert len(counts) == 15 and counts["fact_order_line"] == 1
+    extra = spark.createDataFrame([("O1", 2, "P1", 1, 0, 200, 100)], t.fact_order_line.schema)
+    extra.write.mode("append").parquet(f"{target}/fact_order_line.parquet")
+    catalog.refresh_marts(spark)
+    assert spark.sql("select count(*) from fact_order_line").first()[0] == 2
+    assert spark.sql("select sum(units_ordered) from mart_product_daily").first()[0] == 3
+    catalog.register_marts(load_tables(spark, target))
