@@ -16,7 +16,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.sources.schema import (
@@ -166,9 +166,11 @@ def classify(raw: DataFrame, table: str, parents: dict[str, DataFrame]) -> DataF
     keys = list(KEYS[table])
     valid = row_is_valid(table)
     rows = raw.distinct().withColumn("_valid", valid)
-    rows = rows.withColumn(
-        "_key_rows", F.count(F.when(F.col("_valid"), F.lit(1))).over(Window.partitionBy(*keys))
-    )
+    # Valid rows per key, aggregated map-side and joined back: a key held by
+    # a large share of the rows is never gathered into one task, as a window
+    # partitioned by the key would do.
+    key_rows = rows.where(F.col("_valid")).groupBy(*keys).agg(F.count(F.lit(1)).alias("_key_rows"))
+    rows = rows.join(key_rows, keys, "left")
     missing = F.lit(False)
     for i, ref in enumerate(references_of(table)):
         flag = f"_ref{i}"
@@ -180,7 +182,7 @@ def classify(raw: DataFrame, table: str, parents: dict[str, DataFrame]) -> DataF
         missing = missing | F.col(flag).isNull()
     reason = (
         F.when(~F.col("_valid"), F.lit("rule"))
-        .when(F.col("_key_rows") > 1, F.lit("key"))
+        .when(F.coalesce(F.col("_key_rows"), F.lit(0)) > 1, F.lit("key"))
         .when(missing, F.lit("reference"))
         .otherwise(F.lit(ACCEPTED))
     )

@@ -22,7 +22,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.plans.quality import row_is_valid
@@ -55,6 +55,20 @@ def _type_of(column: str):
     raise KeyError(column)
 
 
+def _mark_first(rows: DataFrame) -> DataFrame:
+    """Flag `_first`: the valid row with the earliest arrival for its `_key`.
+
+    The earliest arrival per key is an aggregate (combined map-side) joined
+    back, so a key repeated on many rows is never gathered into one task.
+    Arrival positions are unique, so exactly one valid row per key is first.
+    """
+    arrival = F.struct(*[F.col(c) for c in ARRIVAL])
+    earliest = rows.where(F.col("_valid")).groupBy("_key").agg(F.min(arrival).alias("_earliest"))
+    return rows.join(earliest, "_key", "left").withColumn(
+        "_first", F.coalesce(F.col("_valid") & (arrival == F.col("_earliest")), F.lit(False))
+    )
+
+
 class OrderFeedLoader:
     """State and outputs of the order-feed load under `root`."""
 
@@ -79,14 +93,13 @@ class OrderFeedLoader:
         spark = batch.sparkSession
         if path_exists(spark, self._marker(batch_id)):
             return
-        first = Window.partitionBy("_key", "_valid").orderBy(*[F.col(c) for c in ARRIVAL])
 
         # Orders.
         orders = batch.where(F.col("kind") == "order").select(*ORDER_COLS, *ARRIVAL)
         valid_o = row_is_valid("fact_order")
         loaded_before = self._history(spark, "loaded_order", before=batch_id)
         o = orders.withColumn("_valid", valid_o).withColumn("_key", F.col("order_id"))
-        o = o.withColumn("_rank", F.when(F.col("_valid"), F.row_number().over(first)))
+        o = _mark_first(o)
         if loaded_before is not None:
             seen = loaded_before.select(F.col("order_id").alias("_seen")).distinct()
             o = o.join(seen, o["order_id"] == seen["_seen"], "left").withColumn("_dup", F.col("_seen").isNotNull())
@@ -94,7 +107,7 @@ class OrderFeedLoader:
             o = o.withColumn("_dup", F.lit(False))
         o_outcome = (
             F.when(~F.col("_valid"), F.lit("rule"))
-            .when((F.col("_rank") > 1) | F.col("_dup"), F.lit("key"))
+            .when(~F.col("_first") | F.col("_dup"), F.lit("key"))
             .otherwise(F.lit("loaded"))
         )
         o = o.withColumn("outcome", o_outcome)
@@ -112,7 +125,7 @@ class OrderFeedLoader:
         lines = batch.where(F.col("kind") == "line").select(*LINE_COLS, *ARRIVAL)
         line_key = F.concat_ws("\u0001", F.col("order_id"), F.col("line_no").cast("string"))
         l_ = lines.withColumn("_valid", row_is_valid("fact_order_line")).withColumn("_key", line_key)
-        l_ = l_.withColumn("_rank", F.when(F.col("_valid"), F.row_number().over(first)))
+        l_ = _mark_first(l_)
         seen_parts = [
             h.select(*KEYS["fact_order_line"])
             for h in (self._history(spark, "loaded_line", batch_id), self._history(spark, "held_line", batch_id))
@@ -128,7 +141,7 @@ class OrderFeedLoader:
         l_ = l_.join(known, "product_id", "left").join(has_order, "order_id", "left")
         l_outcome = (
             F.when(~F.col("_valid"), F.lit("rule"))
-            .when((F.col("_rank") > 1) | F.col("_seen").isNotNull(), F.lit("key"))
+            .when(~F.col("_first") | F.col("_seen").isNotNull(), F.lit("key"))
             .when(F.col("_known").isNull(), F.lit("reference"))
             .when(F.col("_has_order").isNotNull(), F.lit("loaded"))
             .otherwise(F.lit("held"))
