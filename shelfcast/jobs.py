@@ -46,22 +46,27 @@ def build_warehouse(spark: SparkSession, source: str, target: str | None = None)
 
 
 def check_not_null(spark: SparkSession, source: str) -> DataFrame:
+    """Rows with a null in each of the 31 required columns."""
     return quality.check_not_null(_t(spark, source))
 
 
 def check_primary_keys(spark: SparkSession, source: str) -> DataFrame:
+    """Rows in excess of one per value of each table's declared key."""
     return quality.check_primary_keys(_t(spark, source))
 
 
 def check_foreign_keys(spark: SparkSession, source: str) -> DataFrame:
+    """Child rows whose reference is missing from the parent table, per reference."""
     return quality.check_foreign_keys(_t(spark, source))
 
 
 def check_rules(spark: SparkSession, source: str) -> DataFrame:
+    """Rows breaking each of the 15 range and cross-column rules."""
     return quality.check_rules(_t(spark, source))
 
 
 def data_quality_report(spark: SparkSession, source: str) -> DataFrame:
+    """Violations of all 58 warehouse constraints in one table."""
     return quality.data_quality_report(_t(spark, source))
 
 
@@ -89,6 +94,7 @@ def clean_replenishment_recommendation(spark: SparkSession, source: str, target:
 
 
 def register_marts(spark: SparkSession, source: str) -> DataFrame:
+    """Register the six tables and nine mart views for ad hoc SQL; row count per name."""
     return catalog.register_marts(_t(spark, source))
 
 
@@ -104,64 +110,79 @@ def materialize_marts(spark: SparkSession, source: str, root: str | None = None)
 # --- commercial and customer marts ----------------------------------------
 
 def line_economics(spark: SparkSession, source: str) -> DataFrame:
+    """Each order line with its order's date, customer and promotion, and exact money measures."""
     return commercial.line_economics(_t(spark, source))
 
 
 def product_daily(spark: SparkSession, source: str) -> DataFrame:
+    """Units, returns, sales, cost of goods and margin per SKU per order day."""
     return commercial.product_daily(_t(spark, source))
 
 
 def product_daily_approx_orders(spark: SparkSession, source: str) -> DataFrame:
+    """product_daily with the distinct order count taken on hashed order ids."""
     return commercial.product_daily_approx_orders(_t(spark, source))
 
 
 def promotion_margin(spark: SparkSession, source: str) -> DataFrame:
+    """Margin, unit return rate and mean line price per promotion code and category."""
     return commercial.promotion_margin(_t(spark, source))
 
 
 def customer_rfm(spark: SparkSession, source: str) -> DataFrame:
+    """Recency, frequency and monetary quintiles and a segment for every customer with sales."""
     return customers.customer_rfm(_t(spark, source))
 
 
 def customer_rfm_approx(spark: SparkSession, source: str) -> DataFrame:
+    """customer_rfm with quintiles from approximate quantile cut points."""
     return customers.customer_rfm_approx(_t(spark, source))
 
 
 def rfm_quintile_scores(spark: SparkSession, source: str) -> DataFrame:
+    """The three RFM quintile scores with the values they rank."""
     return customers.rfm_quintile_scores(_t(spark, source))
 
 
 def rfm_segment_summary(spark: SparkSession, source: str) -> DataFrame:
+    """Customers, orders, net sales and margin per RFM segment, with shares."""
     return customers.rfm_segment_summary(_t(spark, source))
 
 
 def customer_cohort(spark: SparkSession, source: str) -> DataFrame:
+    """Retention, orders and revenue of each monthly acquisition cohort per activity month."""
     return customers.customer_cohort(_t(spark, source))
 
 
 def customer_cohort_approx(spark: SparkSession, source: str) -> DataFrame:
+    """customer_cohort with HyperLogLog++ distinct customer and order counts."""
     return customers.customer_cohort_approx(_t(spark, source))
 
 
 def sales_reconciliation(spark: SparkSession, source: str) -> DataFrame:
+    """Net sales and margin totals of five views against the line-level totals."""
     return catalog.sales_reconciliation(_t(spark, source))
 
 
 # --- demand and forecasting -----------------------------------------------
 
 def dense_daily_demand(spark: SparkSession, source: str) -> DataFrame:
+    """Net units for every catalogue product on every day of the order history."""
     return forecast.dense_daily_demand(_t(spark, source))
 
 
 def trailing_demand_stats(spark: SparkSession, source: str) -> DataFrame:
+    """Prior-only 7-day mean, 28-day deviation, history count and error per SKU-day."""
     return forecast.trailing_demand_stats(_t(spark, source))
 
 
 def seasonal_naive_forecast(spark: SparkSession, source: str) -> DataFrame:
+    """Each SKU-day predicted by the same SKU's demand seven days earlier."""
     return forecast.seasonal_naive_forecast(_t(spark, source))
 
 
 def demand_daily(spark: SparkSession, source: str) -> DataFrame:
+    """Dense daily demand per SKU with labels and prior-only statistics."""
     return forecast.demand_daily(_t(spark, source))
 
 
@@ -174,22 +195,27 @@ def demand_daily_range(spark: SparkSession, source: str, start=None, end=None) -
 
 
 def holdout_predictions(spark: SparkSession, source: str) -> DataFrame:
+    """Final-week SKU-days both baselines can predict, one row per baseline."""
     return forecast.holdout_predictions(_t(spark, source))
 
 
 def forecast_evaluation(spark: SparkSession, source: str) -> DataFrame:
+    """Walk-forward MAE, WAPE and bias of both baselines per SKU and per category."""
     return forecast.forecast_evaluation(_t(spark, source))
 
 
 def evaluation_report(spark: SparkSession, source: str) -> DataFrame:
+    """All forecast scores in a stable order with ISO dates and rounded metrics."""
     return reports.evaluation_report(forecast.forecast_evaluation(_t(spark, source)))
 
 
 def category_forecast_comparison(spark: SparkSession, source: str) -> DataFrame:
+    """Category-level scores of both baselines side by side."""
     return reports.category_forecast_comparison(forecast.forecast_evaluation(_t(spark, source)))
 
 
 def sku_baseline_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Per SKU, both baselines' holdout scores and the last scored date."""
     return reports.sku_baseline_scores(forecast.forecast_evaluation(_t(spark, source)))
 
 
@@ -217,34 +243,42 @@ def forecast_evaluation_report(spark: SparkSession, source: str, target: str | N
 # --- inventory and replenishment ------------------------------------------
 
 def latest_inventory_snapshot(spark: SparkSession, source: str) -> DataFrame:
+    """Each SKU's newest stock count."""
     return latest_snapshot(_t(spark, source).fact_inventory_snapshot)
 
 
 def supplier_reliability(spark: SparkSession, source: str) -> DataFrame:
+    """Actual lead time, on-time rate, lateness and volume per supplier."""
     return inventory.supplier_reliability(_t(spark, source))
 
 
 def inventory_action(spark: SparkSession, source: str) -> DataFrame:
+    """Each SKU's latest stock position against its stored reorder settings."""
     return inventory.inventory_action(_t(spark, source))
 
 
 def asof_policy_demand(spark: SparkSession, source: str) -> DataFrame:
+    """Each SKU's latest snapshot with the last demand-history row on or before it."""
     return inventory.asof_policy_demand(_t(spark, source))
 
 
 def replenishment_recommendation(spark: SparkSession, source: str) -> DataFrame:
+    """Point-in-time safety stock, reorder point, quantity and action per SKU."""
     return inventory.replenishment_recommendation(_t(spark, source))
 
 
 def stored_vs_computed_policy(spark: SparkSession, source: str) -> DataFrame:
+    """Stored and demand-based thresholds and actions per SKU, and whether they agree."""
     return inventory.stored_vs_computed_policy(_t(spark, source))
 
 
 def reorder_units_by_supplier(spark: SparkSession, source: str) -> DataFrame:
+    """Per usual supplier: SKUs and units to reorder beside measured punctuality."""
     return inventory.reorder_units_by_supplier(_t(spark, source))
 
 
 def evidence_summary(spark: SparkSession, source: str) -> DataFrame:
+    """One row: history range and size, latest recommended snapshot, last scored date."""
     t = _t(spark, source)
     return reports.evidence_summary(
         t, inventory.replenishment_recommendation(t), forecast.forecast_evaluation(t)
@@ -252,20 +286,24 @@ def evidence_summary(spark: SparkSession, source: str) -> DataFrame:
 
 
 def inventory_kpis(spark: SparkSession, source: str) -> DataFrame:
+    """One row of headline inventory figures."""
     t = _t(spark, source)
     return reports.inventory_kpis(inventory.replenishment_recommendation(t), inventory.supplier_reliability(t))
 
 
 def action_mix(spark: SparkSession, source: str) -> DataFrame:
+    """SKU count per recommended action, largest first."""
     return reports.action_mix(inventory.replenishment_recommendation(_t(spark, source)))
 
 
 def replenishment_queue(spark: SparkSession, source: str) -> DataFrame:
+    """The 15 most urgent SKUs with policy and point-in-time forecast evidence."""
     t = _t(spark, source)
     return reports.replenishment_queue(inventory.replenishment_recommendation(t), forecast.forecast_evaluation(t))
 
 
 def replenishment_queue_full(spark: SparkSession, source: str) -> DataFrame:
+    """Every recommended SKU in urgency order with point-in-time evidence."""
     t = _t(spark, source)
     return reports.replenishment_queue_full(
         inventory.replenishment_recommendation(t), forecast.forecast_evaluation(t)
@@ -273,18 +311,35 @@ def replenishment_queue_full(spark: SparkSession, source: str) -> DataFrame:
 
 
 def supplier_ranking(spark: SparkSession, source: str) -> DataFrame:
+    """Suppliers from least to most punctual."""
     return reports.supplier_ranking(inventory.supplier_reliability(_t(spark, source)))
 
 
 def lagged_snapshot_skus(spark: SparkSession, source: str) -> DataFrame:
+    """SKUs whose latest stock count predates their forecast evidence."""
     t = _t(spark, source)
     return reports.lagged_snapshot_skus(inventory.replenishment_recommendation(t), forecast.forecast_evaluation(t))
 
 
-def inventory_dashboard(spark: SparkSession, source: str) -> DataFrame:
-    """The replenishment queue of the dashboard; the other outputs are on
-    `catalog.inventory_dashboard`."""
-    return catalog.inventory_dashboard(_t(spark, source)).queue
+def inventory_dashboard(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
+    """The data behind the inventory dashboard, from one computation.
+
+    The evidence summary, KPIs, action mix, supplier ranking and category
+    comparison are written as one committed table set under `root`; the
+    replenishment queue is returned.
+    """
+    board = catalog.inventory_dashboard(_t(spark, source))
+    warehouse.publish_table_set(
+        {
+            "evidence_summary": board.evidence,
+            "inventory_kpis": board.kpis,
+            "action_mix": board.action_mix,
+            "supplier_ranking": board.supplier_ranking,
+            "category_forecast_comparison": board.category_comparison,
+        },
+        root or work_dir(spark, "dashboard"),
+    )
+    return board.queue
 
 
 

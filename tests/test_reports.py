@@ -96,3 +96,23 @@ def test_stock_actions_against_stored_thresholds(spark):
     t = make_tables(spark, dim_supplier=[("S1", "Sup", 5)], dim_product=products, fact_inventory_snapshot=counts)
     got = {r.product_id: (r.inventory_action, r.reorder_gap_qty) for r in inventory.inventory_action(t).collect()}
     assert got == {"P1": ("stockout", 0), "P2": ("watch", 0)}
+
+
+def test_dashboard_outputs_equal_their_own_reports(spark):
+    from shelfcast.plans import catalog
+
+    t = series_tables(spark, STEP)
+    board = catalog.inventory_dashboard(t)
+    recs = inventory.replenishment_recommendation(t)
+    evaluation = forecast.forecast_evaluation(t)
+    reliability = inventory.supplier_reliability(t)
+    pairs = [
+        (board.evidence, reports.evidence_summary(t, recs, evaluation)),
+        (board.kpis, reports.inventory_kpis(recs, reliability)),
+        (board.action_mix, reports.action_mix(recs)),
+        (board.queue, reports.replenishment_queue(recs, evaluation)),
+        (board.supplier_ranking, reports.supplier_ranking(reliability)),
+        (board.category_comparison, reports.category_forecast_comparison(evaluation)),
+    ]
+    for got, want in pairs:
+        assert sorted(got.collect()) == sorted(want.collect())
