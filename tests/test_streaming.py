@@ -139,3 +139,21 @@ def test_order_feed_holds_lines_until_their_order_arrives(spark, tmp_path):
         ("fact_order_line", "rule"): 1,
         ("fact_order_line", "reference"): 2,
     }
+
+
+def test_keyed_table_replay_is_harmless(spark, tmp_path):
+    from shelfcast.streaming.keyed import KeyedTable
+
+    table = KeyedTable(str(tmp_path / "kt"), ["k"], buckets=4)
+    first = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int")
+    second = spark.createDataFrame([("b", 20), ("c", 30)], "k string, v int")
+    table.upsert(first, 0)
+    table.upsert(second, 1)
+    table.upsert(second.withColumn("v", second.v * 0), 1)
+    assert sorted(table.read(spark).select("k", "v").collect()) == [("a", 1), ("b", 20), ("c", 30)]
+    # A batch that wrote its rows but stopped before its commit marker is
+    # applied again on restart and gives the same table; the test removes
+    # the marker file it made to stand for such a stop.
+    (tmp_path / "kt" / "_batches" / f"{1:012d}").unlink()
+    table.upsert(second, 1)
+    assert sorted(table.read(spark).select("k", "v").collect()) == [("a", 1), ("b", 20), ("c", 30)]
