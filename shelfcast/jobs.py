@@ -420,3 +420,8 @@ def order_feed_stream_load(spark: SparkSession, source: str, target: str | None
     lines = stream_marts.table_stream(spark, source, "fact_order_line")
     loader = order_feed.load_order_feed(orders, lines, _t(spark, source).dim_product, f"{root}/state", f"{root}/checkpoint")
     return loader.summary(spark)
+
+
+def supplier_lead_time_drift(spark: SparkSession, source: str) -> DataFrame:
+    """Supplier punctuality per month of ordering, and its change month to month."""
+    return inventory.supplier_lead_time_drift(_t(spark, source))

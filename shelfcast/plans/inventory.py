@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.columns import URGENT_ACTIONS, reorder_gap, stock_action
@@ -46,6 +46,41 @@ def supplier_reliability(t: RetailTables) -> DataFrame:
     )
 
 
+def supplier_lead_time_drift(t: RetailTables) -> DataFrame:
+    """Supplier punctuality per month of ordering, to see it change over time.
+
+    Same rules as supplier_reliability (rows as stored, open orders only in
+    the totals), grouped by supplier and the month of `ordered_date`, with
+    the change in on-time rate against the supplier's previous month that
+    has received orders. The window over months is per supplier, and a
+    supplier has at most one row per month.
+    """
+    po = t.fact_purchase_order.where(F.col("ordered_date").isNotNull())
+    received = F.col("received_date").isNotNull()
+    monthly = po.groupBy("supplier_id", F.trunc("ordered_date", "month").alias("order_month")).agg(
+        F.count(F.lit(1)).alias("purchase_orders"),
+        F.count_if(received).alias("received_orders"),
+        F.avg(F.datediff("received_date", "ordered_date").cast("double")).alias("actual_lead_time_days"),
+        F.avg(F.when(received, (F.col("received_date") <= F.col("expected_date")).cast("double"))).alias(
+            "on_time_delivery_rate"
+        ),
+        F.sum("quantity").cast("bigint").alias("units_ordered"),
+    )
+    suppliers = t.dim_supplier.select(
+        "supplier_id", "supplier_name", F.col("lead_time_days").alias("contracted_lead_time_days")
+    )
+    history = Window.partitionBy("supplier_id").orderBy("order_month")
+    previous_rate = F.last(F.col("on_time_delivery_rate"), ignorenulls=True).over(history.rowsBetween(Window.unboundedPreceding, -1))
+    return monthly.join(suppliers, "supplier_id").select(
+        "supplier_id", "supplier_name", "order_month", "contracted_lead_time_days", "purchase_orders",
+        "received_orders", "actual_lead_time_days",
+        (F.col("actual_lead_time_days") - F.col("contracted_lead_time_days")).alias("lead_time_gap_days"),
+        "on_time_delivery_rate",
+        (F.col("on_time_delivery_rate") - previous_rate).alias("on_time_rate_change"),
+        "units_ordered",
+    )
+
+
 def _latest_with_dimensions(t: RetailTables) -> DataFrame:
     latest = latest_snapshot(t.fact_inventory_snapshot)
     products = t.dim_product.select("product_id", "product_name", "category", "supplier_id")
