@@ -425,3 +425,8 @@ def order_feed_stream_load(spark: SparkSession, source: str, target: str | None
 def supplier_lead_time_drift(spark: SparkSession, source: str) -> DataFrame:
     """Supplier punctuality per month of ordering, and its change month to month."""
     return inventory.supplier_lead_time_drift(_t(spark, source))
+
+
+def open_purchase_order_exposure(spark: SparkSession, source: str) -> DataFrame:
+    """Units still on open purchase orders per SKU, how overdue, beside its stock count."""
+    return inventory.open_purchase_order_exposure(_t(spark, source))

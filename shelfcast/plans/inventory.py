@@ -81,6 +81,48 @@ def supplier_lead_time_drift(t: RetailTables) -> DataFrame:
     )
 
 
+def open_purchase_order_exposure(t: RetailTables) -> DataFrame:
+    """Units still on open purchase orders per SKU, and how overdue they are.
+
+    A purchase order is sent again when received, so each order id is first
+    reduced to its current state: received if any of its rows has a received
+    date, else open (an order-independent rule, so no file order is needed).
+    Open orders are then summed per product, overdue meaning an expected date
+    before the as-of date, the newest stock count date in the feed. The SKU's
+    latest stock count is attached for comparison with its stored on-order
+    figure; SKUs without a count keep null stock columns.
+    """
+    po = t.fact_purchase_order
+    current = po.groupBy("purchase_order_id").agg(
+        F.max("product_id").alias("product_id"),
+        F.max("expected_date").alias("expected_date"),
+        F.max("received_date").alias("received_date"),
+        F.max("quantity").alias("quantity"),
+    )
+    as_of = t.fact_inventory_snapshot.agg(F.max("snapshot_date").alias("as_of_date"))
+    open_orders = current.where(F.col("received_date").isNull()).crossJoin(F.broadcast(as_of))
+    overdue = F.col("expected_date") < F.col("as_of_date")
+    per_product = open_orders.groupBy("product_id", "as_of_date").agg(
+        F.count(F.lit(1)).alias("open_orders"),
+        F.sum("quantity").cast("bigint").alias("open_units"),
+        F.count_if(overdue).alias("overdue_orders"),
+        F.coalesce(F.sum(F.when(overdue, F.col("quantity"))), F.lit(0)).cast("bigint").alias("overdue_units"),
+        F.min("expected_date").alias("oldest_expected_date"),
+    )
+    latest = latest_snapshot(t.fact_inventory_snapshot).select("product_id", "on_hand_qty", "on_order_qty")
+    products = t.dim_product.select("product_id", "product_name", "supplier_id")
+    return (
+        per_product.join(products, "product_id")
+        .join(latest, "product_id", "left")
+        .select(
+            "product_id", "product_name", "supplier_id", "as_of_date", "open_orders", "open_units",
+            "overdue_orders", "overdue_units", "oldest_expected_date",
+            F.greatest(F.datediff("as_of_date", "oldest_expected_date"), F.lit(0)).alias("max_days_overdue"),
+            "on_hand_qty", "on_order_qty",
+        )
+    )
+
+
 def _latest_with_dimensions(t: RetailTables) -> DataFrame:
     latest = latest_snapshot(t.fact_inventory_snapshot)
     products = t.dim_product.select("product_id", "product_name", "category", "supplier_id")
