@@ -430,3 +430,8 @@ def supplier_lead_time_drift(spark: SparkSession, source: str) -> DataFrame:
 def open_purchase_order_exposure(spark: SparkSession, source: str) -> DataFrame:
     """Units still on open purchase orders per SKU, how overdue, beside its stock count."""
     return inventory.open_purchase_order_exposure(_t(spark, source))
+
+
+def category_demand_calendar(spark: SparkSession, source: str) -> DataFrame:
+    """Dense daily net units per category with prior-only statistics."""
+    return forecast.category_demand_calendar(_t(spark, source))

@@ -162,6 +162,30 @@ def demand_daily_last_days(t: RetailTables, days: int = 14) -> DataFrame:
     return demand_series(t, tail_days=days).select(*DEMAND_COLUMNS)
 
 
+def category_demand_calendar(t: RetailTables) -> DataFrame:
+    """Dense daily net units per category, zero-filled, with prior-only statistics.
+
+    Same calendar and rules as demand_daily, keyed by the category as stored
+    (so spelling variants stay apart): every category of the catalogue gets
+    every day from the first to the last order date. Sales are summed per
+    (category, day) before the exchange, so a category's grid carries at most
+    one fact row per day.
+    """
+    bounds = order_date_bounds(t)
+    categories = t.dim_product.select("product_id", "category")
+    facts = (
+        daily_net_units(t)
+        .join(categories, "product_id")
+        .groupBy("category", "metric_date")
+        .agg(F.sum("net_units").alias("net_units"))
+    )
+    seeds = categories.select("category").distinct().crossJoin(F.broadcast(bounds))
+    series = dense_daily(seeds, facts, "category", F.col("first_day"), F.col("last_day"), "net_units")
+    return trailing_stats(series, "category", "net_units").select(
+        "metric_date", "category", "net_units", "forecast_7d_mean", "demand_stddev_28d", "forecast_history_days",
+    )
+
+
 def _holdout(t: RetailTables, holdout_days: int) -> DataFrame:
     """Final-week SKU-days that both baselines can predict, with exact error terms."""
     series = demand_series(
