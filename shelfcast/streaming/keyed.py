@@ -1,16 +1,19 @@
-"""A Parquet table kept current by key, upserted once per micro-batch.
-
-Rows are stored hash-bucketed by key (`_bucket` partitions), so a batch
-rewrites only the buckets it touches, through dynamic partition overwrite.
-Each applied batch leaves a commit marker named by its batch id; a batch
-that is replayed after a restart finds its marker and is skipped, and one
-that failed before its marker is applied again, which gives the same table
-because every merge here is idempotent (replace by key, or keep the
-greater row).
+"""A Parquet table kept current by key, merged once per micro-batch.
+
+Rows are stored hash-bucketed by key. A batch writes the merged rows of the
+buckets it touches into a new folder of its own and then commits a marker
+naming that folder and those buckets; a bucket's current rows are those of
+the newest committed batch that touched it. Nothing is ever overwritten or
+deleted: a batch replayed after a stop finds its marker and is skipped, and
+one that stopped before its marker writes a fresh folder (the unfinished one
+is never referenced), which gives the same table because every merge here is
+idempotent (replace by key, or keep the greater row).
 """
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections.abc import Callable, Sequence
 from functools import reduce
 
@@ -18,11 +21,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.session import cut_lineage
-from shelfcast.sources.warehouse import _list_names, _write_text, path_exists
+from shelfcast.sources.warehouse import _list_names, _read_text, _rename, _write_text, path_exists
 
 BUCKET = "_bucket"
 
 
+def commit_marker(spark: SparkSession, path: str, text: str) -> None:
+    """Write a marker file whole: into a temporary name, then renamed into place."""
+    tmp = f"{path.rsplit('/', 1)[0]}/_tmp-{uuid.uuid4().hex}"
+    _write_text(spark, tmp, text)
+    _rename(spark, tmp, path)
+
+
+def attempt_folder(parent: str) -> str:
+    """A new folder for one attempt at writing a batch's output."""
+    return f"{parent.rstrip('/')}/attempt-{uuid.uuid4().hex}"
+
+
 class KeyedTable:
     """A table at `root` with unique `keys`, merged batch by batch."""
 
@@ -31,10 +46,6 @@ class KeyedTable:
         self.keys = list(keys)
         self.buckets = buckets
 
-    @property
-    def data_path(self) -> str:
-        return f"{self.root}/data"
-
     def _marker(self, batch_id: int) -> str:
         return f"{self.root}/_batches/{batch_id:012d}"
 
@@ -42,12 +53,42 @@ class KeyedTable:
         return path_exists(spark, self._marker(batch_id))
 
     def applied_batches(self, spark: SparkSession) -> list[int]:
-        return [int(n) for n in _list_names(spark, f"{self.root}/_batches")]
+        return [int(n) for n in _list_names(spark, f"{self.root}/_batches") if n.isdigit()]
+
+    def _owners(self, spark: SparkSession, only: set[int] | None = None) -> dict[str, list[int]]:
+        """Folder -> buckets whose newest committed rows it holds (limited to `only`).
+
+        The markers are small (one per batch, at most `buckets` ids each); a
+        long-running table would fold them into a snapshot now and then.
+        """
+        newest: dict[int, str] = {}
+        for batch in self.applied_batches(spark):
+            entry = json.loads(_read_text(spark, self._marker(batch)))
+            for b in entry["buckets"]:
+                newest[b] = entry["folder"]
+        owners: dict[str, list[int]] = {}
+        for b, folder in sorted(newest.items()):
+            if only is None or b in only:
+                owners.setdefault(folder, []).append(b)
+        return owners
+
+    def _bucket(self):
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
+
+    def _rows(self, spark: SparkSession, only: set[int] | None = None) -> DataFrame | None:
+        """Current rows, with the bucket column: each folder read for the buckets it owns.
+
+        At most one scan per bucket, so the union stays bounded by `buckets`.
+        """
+        parts = [
+            spark.read.parquet(folder).where(F.col(BUCKET).isin(owned))
+            for folder, owned in self._owners(spark, only).items()
+        ]
+        return reduce(lambda a, b: a.unionByName(b), parts) if parts else None
 
     def read(self, spark: SparkSession) -> DataFrame | None:
-        if not path_exists(spark, self.data_path):
-            return None
-        return spark.read.parquet(self.data_path).drop(BUCKET)
+        rows = self._rows(spark)
+        return rows.drop(BUCKET) if rows is not None else None
 
     def upsert(
         self,
@@ -63,27 +104,20 @@ class KeyedTable:
         spark = rows.sparkSession
         if self.committed(spark, batch_id):
             return
-        bucket = F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
-        incoming = cut_lineage(rows.withColumn(BUCKET, bucket))
+        incoming = cut_lineage(rows.withColumn(BUCKET, self._bucket()))
         # At most `buckets` values, so collecting them is bounded.
-        touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
-        existing = self.read(spark)
-        if touched and existing is not None:
-            current = spark.read.parquet(self.data_path).where(F.col(BUCKET).isin(touched))
+        touched = sorted(r[0] for r in incoming.select(BUCKET).distinct().collect())
+        current = self._rows(spark, set(touched)) if touched else None
+        if current is not None:
             merge = resolve or _replace_by_key(self.keys)
-            # The merge reads the buckets it is about to overwrite, so it is
-            # materialised first.
-            merged = cut_lineage(merge(current.select(*incoming.columns), incoming))
+            merged = merge(current.select(*incoming.columns), incoming)
         else:
             merged = incoming
+        folder = attempt_folder(f"{self.root}/data/batch-{batch_id}")
         if touched:
-            (
-                merged.repartition(BUCKET).write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(BUCKET)
-                .parquet(self.data_path)
-            )
-        _write_text(spark, self._marker(batch_id), "applied")
+            # One bucket per file group, sorted, so a bucket filter skips other files.
+            merged.repartition(BUCKET).sortWithinPartitions(BUCKET).write.mode("errorifexists").parquet(folder)
+        commit_marker(spark, self._marker(batch_id), json.dumps({"folder": folder, "buckets": touched}))
 
 
 def _replace_by_key(keys: list[str]) -> Callable[[DataFrame, DataFrame], DataFrame]:

@@ -31,8 +31,8 @@ from shelfcast.functions.columns import line_measures, ratio
 from shelfcast.plans.commercial import MONEY, PRODUCT_DAILY_COLUMNS
 from shelfcast.sources.schema import SCHEMAS
 from shelfcast.sources.tables import RetailTables, table_path
-from shelfcast.sources.warehouse import is_directory, path_exists
-from shelfcast.streaming.keyed import KeyedTable
+from shelfcast.sources.warehouse import _list_names, _read_text, is_directory, path_exists
+from shelfcast.streaming.keyed import KeyedTable, attempt_folder, commit_marker
 
 ARRIVAL = ("_arrival_time", "_arrival_file", "_arrival_row")
 
@@ -160,6 +160,40 @@ def supplier_reliability_stream(stream: DataFrame, t: RetailTables, target: str,
 
 # --- margin marts with exact distinct order counts ------------------------
 
+class Partials:
+    """Per-batch partial aggregates, stored once per batch and never rewritten.
+
+    A batch's partials go to a new attempt folder and a marker records it; a
+    replayed batch reuses the recorded folder (its rows are the same, since
+    the stream replays the same files), so history reads only recorded
+    folders and an unfinished attempt is never read.
+    """
+
+    def __init__(self, root: str):
+        self.root = root.rstrip("/")
+
+    def _marker(self, batch_id: int) -> str:
+        return f"{self.root}/_batches/{batch_id:012d}"
+
+    def write(self, spark: SparkSession, rows: DataFrame, batch_id: int, sort_by: list[str] | None = None) -> str:
+        """Store a batch's partials, sorted by `sort_by` so Parquet statistics
+        let later reads skip row groups outside a filter on those columns."""
+        marker = self._marker(batch_id)
+        if path_exists(spark, marker):
+            return _read_text(spark, marker).strip()
+        folder = attempt_folder(f"{self.root}/batch-{batch_id}")
+        if sort_by:
+            rows = rows.sortWithinPartitions(*sort_by)
+        rows.write.mode("errorifexists").parquet(folder)
+        commit_marker(spark, marker, folder)
+        return folder
+
+    def folders(self, spark: SparkSession, up_to: int) -> list[str]:
+        """Recorded folders of batches up to and including `up_to`."""
+        ids = [int(n) for n in _list_names(spark, f"{self.root}/_batches") if n.isdigit()]
+        return [_read_text(spark, self._marker(b)).strip() for b in sorted(ids) if b <= up_to]
+
+
 def _pairs(batch: DataFrame, t: RetailTables) -> DataFrame:
     orders = t.fact_order.select("order_id", "order_date", "promotion_code")
     measures = line_measures()
@@ -186,11 +220,12 @@ def product_daily_stream(stream: DataFrame, t: RetailTables, target: str, checkp
     """Per-SKU daily margin kept current as order lines arrive.
 
     Each batch's pairs are stored at (day, SKU, order) grain under
-    `partials/batch=<id>/_month=<month>`; the batch's (day, SKU) keys are
-    then recomputed from the partials of their months only.
+    `partials/batch-<id>/attempt-<id>`, sorted by month; the batch's (day,
+    SKU) keys are then recomputed from the partials of their months only,
+    which row-group statistics let the scan select.
     """
     table = KeyedTable(target, ["metric_date", "product_id"])
-    partial_root = f"{target.rstrip('/')}/partials"
+    partials = Partials(f"{target.rstrip('/')}/partials")
     labels = t.dim_product.select("product_id", "product_name", "category", "supplier_id")
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -204,8 +239,7 @@ def product_daily_stream(stream: DataFrame, t: RetailTables, target: str, checkp
             .agg(*_partial_sums())
             .withColumn("_month", F.trunc("metric_date", "month"))
         )
-        path = f"{partial_root}/batch={batch_id}"
-        partial.write.mode("overwrite").partitionBy("_month").parquet(path)
+        path = partials.write(spark, partial, batch_id, ["_month"])
         stored = spark.read.parquet(path)
         touched = stored.select("metric_date", "product_id").distinct()
         # Months of history touched by one batch: a bounded, small list.
@@ -213,7 +247,7 @@ def product_daily_stream(stream: DataFrame, t: RetailTables, target: str, checkp
         if not months:
             table.upsert(spark.createDataFrame([], PRODUCT_DAILY_SCHEMA), batch_id)
             return
-        history = spark.read.parquet(partial_root).where(F.col("_month").isin(months))
+        history = spark.read.parquet(*partials.folders(spark, batch_id)).where(F.col("_month").isin(months))
         rows = (
             history.join(touched, ["metric_date", "product_id"], "left_semi")
             .groupBy("metric_date", "product_id")
@@ -243,7 +277,7 @@ def promotion_margin_stream(stream: DataFrame, t: RetailTables, target: str, che
     """
     keys = ["promotion_code", "category"]
     table = KeyedTable(target, keys, buckets=16)
-    partial_root = f"{target.rstrip('/')}/partials"
+    partials = Partials(f"{target.rstrip('/')}/partials")
     categories = t.dim_product.select("product_id", "category")
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -264,10 +298,9 @@ def promotion_margin_stream(stream: DataFrame, t: RetailTables, target: str, che
                 F.count(F.lit(1)).alias("pairs"),
             )
         )
-        path = f"{partial_root}/batch={batch_id}"
-        partial.write.mode("overwrite").parquet(path)
+        path = partials.write(spark, partial, batch_id)
         touched = spark.read.parquet(path).select(*keys).distinct()
-        history = spark.read.parquet(partial_root)
+        history = spark.read.parquet(*partials.folders(spark, batch_id))
         rows = (
             history.join(touched, keys, "left_semi")
             .groupBy(*keys)

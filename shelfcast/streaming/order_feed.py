@@ -13,9 +13,10 @@ so a micro-batch sees whatever arrived of either. Per batch:
   soon as its order loads. Lines still held when the feed is complete are
   quarantined as 'reference'.
 
-Every batch writes its outputs under `batch=<id>` folders and then a commit
-marker; state is read only from committed batches, so a batch replayed
-after a stop rewrites the same folders and nothing is lost or doubled.
+Every batch writes its outputs into a new attempt folder and then a commit
+marker naming it; state is read only through committed markers, so a batch
+replayed after a stop writes a fresh folder, the unfinished one is never
+read, nothing is deleted, and nothing is lost or doubled.
 """
 
 from __future__ import annotations
@@ -27,7 +28,8 @@ from pyspark.sql import functions as F
 
 from shelfcast.plans.quality import row_is_valid
 from shelfcast.sources.schema import KEYS, SCHEMAS
-from shelfcast.sources.warehouse import _list_names, _write_text, path_exists
+from shelfcast.sources.warehouse import _list_names, _read_text, path_exists
+from shelfcast.streaming.keyed import attempt_folder, commit_marker
 from shelfcast.streaming.marts import ARRIVAL, run_until_caught_up
 
 ORDER_COLS = [f.name for f in SCHEMAS["fact_order"].fields]
@@ -80,11 +82,15 @@ class OrderFeedLoader:
         return f"{self.root}/_batches/{batch_id:012d}"
 
     def committed(self, spark: SparkSession) -> list[int]:
-        return [int(n) for n in _list_names(spark, f"{self.root}/_batches")]
+        return [int(n) for n in _list_names(spark, f"{self.root}/_batches") if n.isdigit()]
+
+    def _folder(self, spark: SparkSession, batch_id: int) -> str:
+        return _read_text(spark, self._marker(batch_id)).strip()
 
     def _history(self, spark: SparkSession, part: str, before: int | None = None) -> DataFrame | None:
         ids = [b for b in self.committed(spark) if before is None or b < before]
-        paths = [f"{self.root}/{part}/batch={b}" for b in ids if path_exists(spark, f"{self.root}/{part}/batch={b}")]
+        paths = [f"{self._folder(spark, b)}/{part}" for b in ids]
+        paths = [p for p in paths if path_exists(spark, p)]
         if not paths:
             return None
         return spark.read.parquet(*paths)
@@ -93,6 +99,7 @@ class OrderFeedLoader:
         spark = batch.sparkSession
         if path_exists(spark, self._marker(batch_id)):
             return
+        out = attempt_folder(f"{self.root}/batch-{batch_id}")
 
         # Orders.
         orders = batch.where(F.col("kind") == "order").select(*ORDER_COLS, *ARRIVAL)
@@ -111,15 +118,10 @@ class OrderFeedLoader:
             .otherwise(F.lit("loaded"))
         )
         o = o.withColumn("outcome", o_outcome)
-        o.where(F.col("outcome") == "loaded").select(*ORDER_COLS).write.mode("overwrite").parquet(
-            f"{self.root}/loaded_order/batch={batch_id}"
-        )
-        o.where(F.col("outcome") != "loaded").select(*ORDER_COLS, "outcome").write.mode("overwrite").parquet(
-            f"{self.root}/quarantine_order/batch={batch_id}"
-        )
-        all_orders = spark.read.parquet(
-            *[f"{self.root}/loaded_order/batch={b}" for b in (*self._committed_before(spark, batch_id), batch_id)]
-        ).select("order_id").distinct()
+        o.where(F.col("outcome") == "loaded").select(*ORDER_COLS).write.parquet(f"{out}/loaded_order")
+        o.where(F.col("outcome") != "loaded").select(*ORDER_COLS, "outcome").write.parquet(f"{out}/quarantine_order")
+        earlier = [f"{self._folder(spark, b)}/loaded_order" for b in self._committed_before(spark, batch_id)]
+        all_orders = spark.read.parquet(*earlier, f"{out}/loaded_order").select("order_id").distinct()
 
         # Lines.
         lines = batch.where(F.col("kind") == "line").select(*LINE_COLS, *ARRIVAL)
@@ -147,22 +149,18 @@ class OrderFeedLoader:
             .otherwise(F.lit("held"))
         )
         l_ = l_.withColumn("outcome", l_outcome)
-        l_.where(F.col("outcome") == "loaded").select(*LINE_COLS).write.mode("overwrite").parquet(
-            f"{self.root}/loaded_line/batch={batch_id}"
-        )
-        l_.where(F.col("outcome") == "held").select(*LINE_COLS).write.mode("overwrite").parquet(
-            f"{self.root}/held_line/batch={batch_id}"
+        l_.where(F.col("outcome") == "loaded").select(*LINE_COLS).write.parquet(f"{out}/loaded_line")
+        l_.where(F.col("outcome") == "held").select(*LINE_COLS).write.parquet(f"{out}/held_line")
+        l_.where(F.col("outcome").isin("rule", "key", "reference")).select(*LINE_COLS, "outcome").write.parquet(
+            f"{out}/quarantine_line"
         )
-        l_.where(F.col("outcome").isin("rule", "key", "reference")).select(*LINE_COLS, "outcome").write.mode(
-            "overwrite"
-        ).parquet(f"{self.root}/quarantine_line/batch={batch_id}")
 
         # Held lines of earlier batches whose order has now loaded.
         held = self._still_held(spark, batch_id)
         if held is not None:
             released = held.join(all_orders, "order_id", "left_semi")
-            released.select(*LINE_COLS).write.mode("overwrite").parquet(f"{self.root}/released_line/batch={batch_id}")
-        _write_text(spark, self._marker(batch_id), "applied")
+            released.select(*LINE_COLS).write.parquet(f"{out}/released_line")
+        commit_marker(spark, self._marker(batch_id), out)
 
     def _committed_before(self, spark: SparkSession, batch_id: int) -> list[int]:
         return [b for b in self.committed(spark) if b < batch_id]
