@@ -16,7 +16,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.sources.schema import TABLE_NAMES
 from shelfcast.sources.tables import RetailTables, load_tables, table_path, table_row_counts
 
 
@@ -198,17 +197,5 @@ def current_table_set(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def reopen_warehouse(spark: SparkSession, target: str) -> RetailTables:
+    """The tables of a warehouse written by `write_warehouse`, under their declared types."""
     return load_tables(spark, target)
-
-
-__all__ = [
-    "TABLE_NAMES",
-    "TargetExists",
-    "build_warehouse",
-    "current_table_set",
-    "path_exists",
-    "publish_table_set",
-    "reopen_warehouse",
-    "stage_split",
-    "write_warehouse",
-]

@@ -126,7 +126,3 @@ def _replace_by_key(keys: list[str]) -> Callable[[DataFrame, DataFrame], DataFra
         return kept.unionByName(incoming)
 
     return merge
-
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)
