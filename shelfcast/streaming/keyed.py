@@ -41,10 +41,11 @@ def attempt_folder(parent: str) -> str:
 class KeyedTable:
     """A table at `root` with unique `keys`, merged batch by batch."""
 
-    def __init__(self, root: str, keys: Sequence[str], buckets: int = 64):
+    def __init__(self, root: str, keys: Sequence[str], buckets: int = 64, compact_every: int = 100):
         self.root = root.rstrip("/")
         self.keys = list(keys)
         self.buckets = buckets
+        self.compact_every = compact_every
 
     def _marker(self, batch_id: int) -> str:
         return f"{self.root}/_batches/{batch_id:012d}"
@@ -55,14 +56,26 @@ class KeyedTable:
     def applied_batches(self, spark: SparkSession) -> list[int]:
         return [int(n) for n in _list_names(spark, f"{self.root}/_batches") if n.isdigit()]
 
+    def _snapshot(self, spark: SparkSession) -> tuple[int, str | None]:
+        """(last batch folded in, folder) of the newest snapshot, or (-1, None)."""
+        names = [n for n in _list_names(spark, f"{self.root}/_snapshots") if n.isdigit()]
+        if not names:
+            return -1, None
+        newest = max(names, key=int)
+        return int(newest), _read_text(spark, f"{self.root}/_snapshots/{newest}").strip()
+
     def _owners(self, spark: SparkSession, only: set[int] | None = None) -> dict[str, list[int]]:
         """Folder -> buckets whose newest committed rows it holds (limited to `only`).
 
-        The markers are small (one per batch, at most `buckets` ids each); a
-        long-running table would fold them into a snapshot now and then.
+        Starts from the newest snapshot, which holds every bucket, and applies
+        the markers of later batches (one small file each, at most `buckets`
+        ids); `compact` keeps that list short.
         """
-        newest: dict[int, str] = {}
+        through, snapshot = self._snapshot(spark)
+        newest: dict[int, str] = {b: snapshot for b in range(self.buckets)} if snapshot else {}
         for batch in self.applied_batches(spark):
+            if batch <= through:
+                continue
             entry = json.loads(_read_text(spark, self._marker(batch)))
             for b in entry["buckets"]:
                 newest[b] = entry["folder"]
@@ -72,6 +85,25 @@ class KeyedTable:
                 owners.setdefault(folder, []).append(b)
         return owners
 
+    def compact(self, spark: SparkSession) -> None:
+        """Fold the current rows into one snapshot folder so reads start there.
+
+        Writes the rows once more into a new folder, then commits a snapshot
+        marker naming it and the last batch it includes. Earlier folders are
+        left in place; nothing is deleted.
+        """
+        applied = self.applied_batches(spark)
+        through, _ = self._snapshot(spark)
+        if not applied or max(applied) <= through:
+            return
+        last = max(applied)
+        rows = self._rows(spark)
+        if rows is None:
+            return
+        folder = attempt_folder(f"{self.root}/snapshots/through-{last}")
+        rows.repartition(BUCKET).sortWithinPartitions(BUCKET).write.mode("errorifexists").parquet(folder)
+        commit_marker(spark, f"{self.root}/_snapshots/{last:012d}", folder)
+
     def _bucket(self):
         return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
 
@@ -118,6 +150,9 @@ class KeyedTable:
             # One bucket per file group, sorted, so a bucket filter skips other files.
             merged.repartition(BUCKET).sortWithinPartitions(BUCKET).write.mode("errorifexists").parquet(folder)
         commit_marker(spark, self._marker(batch_id), json.dumps({"folder": folder, "buckets": touched}))
+        through, _ = self._snapshot(spark)
+        if sum(1 for b in self.applied_batches(spark) if b > through) >= self.compact_every:
+            self.compact(spark)
 
 
 def _replace_by_key(keys: list[str]) -> Callable[[DataFrame, DataFrame], DataFrame]:

@@ -157,3 +157,17 @@ def test_keyed_table_replay_is_harmless(spark, tmp_path):
     (tmp_path / "kt" / "_batches" / f"{1:012d}").unlink()
     table.upsert(second, 1)
     assert sorted(table.read(spark).select("k", "v").collect()) == [("a", 1), ("b", 20), ("c", 30)]
+
+
+def test_compacted_keyed_table_reads_the_same_rows(spark, tmp_path):
+    from shelfcast.streaming.keyed import KeyedTable
+
+    table = KeyedTable(str(tmp_path / "kt"), ["k"], buckets=4)
+    for i in range(3):
+        table.upsert(spark.createDataFrame([(f"k{j}", i) for j in range(i, i + 3)], "k string, v int"), i)
+    before = sorted(table.read(spark).select("k", "v").collect())
+    table.compact(spark)
+    assert sorted(table.read(spark).select("k", "v").collect()) == before
+    table.upsert(spark.createDataFrame([("k0", 9), ("k9", 9)], "k string, v int"), 3)
+    after = {r.k: r.v for r in table.read(spark).collect()}
+    assert after["k0"] == 9 and after["k9"] == 9 and after["k4"] == 2 and len(after) == 6
