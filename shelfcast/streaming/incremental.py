@@ -3,51 +3,26 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from shelfcast.plans.commercial import PRODUCT_DAILY_COLUMNS, product_daily
 from shelfcast.sources.tables import RetailTables, conform
 from shelfcast.streaming.keyed import KeyedTable
+from shelfcast.streaming.marts import ProductDailyStore
 
 
-def store_product_daily(t: RetailTables, target: str, batch_id: int = 0) -> KeyedTable:
-    """Store product_daily of `t` as a keyed table (batch `batch_id`, applied once)."""
-    table = KeyedTable(target, ["metric_date", "product_id"])
-    table.upsert(product_daily(t), batch_id)
-    return table
+def store_product_daily(t: RetailTables, target: str, batch_id: int = 0) -> ProductDailyStore:
+    """Store product_daily of `t` under `target` as batch `batch_id` (applied once)."""
+    store = ProductDailyStore(target, t)
+    store.apply(t.fact_order_line, batch_id)
+    return store
 
 
-def merge_order_lines(t: RetailTables, new_lines: DataFrame, table: KeyedTable, batch_id: int) -> KeyedTable:
+def merge_order_lines(store: ProductDailyStore, new_lines: DataFrame, batch_id: int) -> KeyedTable:
     """Merge a batch of newly arrived lines into the stored product_daily table.
 
-    `t` holds the tables before the batch. Only the (day, SKU) keys the
-    batch touches are recomputed, from the orders of the touched days (a
-    date filter that reaches the order scan) and all lines of those orders,
-    old and new; every other stored row stays as it is. The batch id makes
-    the merge apply once, however often it is retried.
+    Only the (day, SKU) keys the batch touches are recomputed, from the
+    stored order-grain partials of their months plus the batch's own; every
+    other stored row stays as it is. The batch id makes the merge apply once,
+    however often it is retried.
     """
-    spark = new_lines.sparkSession
-    if table.committed(spark, batch_id):
-        return table
-    lines = conform("fact_order_line", new_lines)
-    orders = t.fact_order.where(F.col("order_date").isNotNull()).select("order_id", "order_date")
-    touched = (
-        lines.where(F.col("product_id").isNotNull())
-        .join(orders, "order_id")
-        .select(F.col("order_date").alias("metric_date"), "product_id")
-        .distinct()
-    )
-    # The distinct days of one batch: bounded by the length of the history.
-    days = [r[0] for r in touched.select("metric_date").distinct().collect()]
-    if not days:
-        table.upsert(touched.limit(0).select("metric_date", "product_id"), batch_id)
-        return table
-    day_orders = t.fact_order.where(F.col("order_date").isin(days))
-    window = t.with_table("fact_order", day_orders).with_table(
-        "fact_order_line", t.fact_order_line.unionByName(lines)
-    )
-    rows = product_daily(window).join(touched, ["metric_date", "product_id"], "left_semi").select(
-        *PRODUCT_DAILY_COLUMNS
-    )
-    table.upsert(rows, batch_id)
-    return table
+    store.apply(conform("fact_order_line", new_lines), batch_id)
+    return store.table

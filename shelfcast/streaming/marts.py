@@ -216,50 +216,59 @@ def _merge_sums() -> list:
     return [F.sum(c).cast("bigint").alias(c) for c in ("units_ordered", "returned_units", "net_units", *MONEY)]
 
 
-def product_daily_stream(stream: DataFrame, t: RetailTables, target: str, checkpoint: str) -> KeyedTable:
-    """Per-SKU daily margin kept current as order lines arrive.
-
-    Each batch's pairs are stored at (day, SKU, order) grain under
-    `partials/batch-<id>/attempt-<id>`, sorted by month; the batch's (day,
-    SKU) keys are then recomputed from the partials of their months only,
-    which row-group statistics let the scan select.
+class ProductDailyStore:
+    """A stored product_daily table kept current batch by batch.
+
+    Each batch of order lines is paired with the order table and stored at
+    (day, SKU, order) grain under `partials/batch-<id>/attempt-<id>`, sorted
+    by month; the batch's (day, SKU) keys are then recomputed from the
+    partials of their months only (row-group statistics let the scan skip
+    the rest) and upserted. Nothing rescans the full line table, and a batch
+    id is applied once however often it is retried.
     """
-    table = KeyedTable(target, ["metric_date", "product_id"])
-    partials = Partials(f"{target.rstrip('/')}/partials")
-    labels = t.dim_product.select("product_id", "product_name", "category", "supplier_id")
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if table.committed(spark, batch_id):
+    def __init__(self, target: str, t: RetailTables):
+        self.t = t
+        self.table = KeyedTable(target, ["metric_date", "product_id"])
+        self.partials = Partials(f"{target.rstrip('/')}/partials")
+        self.labels = t.dim_product.select("product_id", "product_name", "category", "supplier_id")
+
+    def apply(self, lines: DataFrame, batch_id: int) -> None:
+        spark = lines.sparkSession
+        if self.table.committed(spark, batch_id):
             return
         partial = (
-            _pairs(batch, t)
+            _pairs(lines, self.t)
             .where(F.col("order_date").isNotNull() & F.col("product_id").isNotNull())
             .groupBy(F.col("order_date").alias("metric_date"), "product_id", "order_id")
             .agg(*_partial_sums())
             .withColumn("_month", F.trunc("metric_date", "month"))
         )
-        path = partials.write(spark, partial, batch_id, ["_month"])
+        path = self.partials.write(spark, partial, batch_id, ["_month"])
         stored = spark.read.parquet(path)
         touched = stored.select("metric_date", "product_id").distinct()
         # Months of history touched by one batch: a bounded, small list.
         months = [r[0] for r in stored.select("_month").distinct().collect()]
         if not months:
-            table.upsert(spark.createDataFrame([], PRODUCT_DAILY_SCHEMA), batch_id)
+            self.table.upsert(spark.createDataFrame([], PRODUCT_DAILY_SCHEMA), batch_id)
             return
-        history = spark.read.parquet(*partials.folders(spark, batch_id)).where(F.col("_month").isin(months))
+        history = spark.read.parquet(*self.partials.folders(spark, batch_id)).where(F.col("_month").isin(months))
         rows = (
             history.join(touched, ["metric_date", "product_id"], "left_semi")
             .groupBy("metric_date", "product_id")
             .agg(*_merge_sums(), F.countDistinct("order_id").alias("orders"))
-            .join(labels, "product_id")
+            .join(self.labels, "product_id")
             .withColumn("gross_margin_rate", ratio("gross_margin_minor", "net_sales_minor"))
             .select(*PRODUCT_DAILY_COLUMNS)
         )
-        table.upsert(rows, batch_id)
+        self.table.upsert(rows, batch_id)
 
-    run_until_caught_up(stream, process, checkpoint)
-    return table
+
+def product_daily_stream(stream: DataFrame, t: RetailTables, target: str, checkpoint: str) -> KeyedTable:
+    """Per-SKU daily margin kept current as order lines arrive (see `ProductDailyStore`)."""
+    store = ProductDailyStore(target, t)
+    run_until_caught_up(stream, store.apply, checkpoint)
+    return store.table
 
 
 PROMOTION_COLUMNS = (

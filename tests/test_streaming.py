@@ -101,9 +101,9 @@ def test_last_write_wins_in_arrival_order(spark, tmp_path):
 def test_incremental_merge_applies_a_batch_once(spark, tmp_path):
     t = make_tables(spark, dim_supplier=SUP, dim_product=PROD, fact_order=ORDERS, fact_order_line=LINES[:14])
     batch = spark.createDataFrame(LINES[14:], t.fact_order_line.schema)
-    table = store_product_daily(t, str(tmp_path / "pd"))
-    merge_order_lines(t, batch, table, 1)
-    merge_order_lines(t, batch, table, 1)
+    store = store_product_daily(t, str(tmp_path / "pd"))
+    table = merge_order_lines(store, batch, 1)
+    merge_order_lines(store, batch, 1)
     full = t.with_table("fact_order_line", t.fact_order_line.unionByName(batch))
     got = table.read(spark).select(*commercial.PRODUCT_DAILY_COLUMNS)
     assert sorted(got.collect()) == sorted(commercial.product_daily(full).collect())
