@@ -117,3 +117,19 @@ def test_cohort_counts_lineless_first_orders(spark):
     rows = {r.cohort_age_months: r for r in customers.customer_cohort(t).collect()}
     assert rows[0].retention_rate == pytest.approx(0.5)
     assert rows[1].active_customers == 1
+
+
+def test_distributed_ntile_with_many_cut_points(spark):
+    # Made-up values spread over many distinct amounts, with one heavy tie.
+    df = spark.range(0, 20011).select(
+        F.format_string("C%06d", "id").alias("customer_id"),
+        F.when(F.col("id") % 4 == 0, F.lit(500)).otherwise((F.col("id") * 7919) % 10007).cast("bigint").alias("v"),
+    ).repartition(5)
+    got = ntile_column(df, "customer_id", "v", "b", cut_count=200, tie_splits=8).collect()
+    sizes = {}
+    for r in got:
+        sizes[r.b] = sizes.get(r.b, 0) + 1
+    q, rem = divmod(len(got), 5)
+    assert sizes == {b: q + (1 if b <= rem else 0) for b in range(1, 6)}
+    ordered = sorted(got, key=lambda r: (r.v, r.b))
+    assert all(a.b <= b.b for a, b in zip(ordered, ordered[1:]))
