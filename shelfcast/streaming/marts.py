@@ -166,15 +166,29 @@ class Partials:
     A batch's partials go to a new attempt folder and a marker records it; a
     replayed batch reuses the recorded folder (its rows are the same, since
     the stream replays the same files), so history reads only recorded
-    folders and an unfinished attempt is never read.
+    folders and an unfinished attempt is never read. Every `compact_every`
+    batches the history is folded into one snapshot folder, so a read lists
+    the snapshot plus the batches after it.
     """
 
-    def __init__(self, root: str):
+    def __init__(self, root: str, compact_every: int = 100):
         self.root = root.rstrip("/")
+        self.compact_every = compact_every
 
     def _marker(self, batch_id: int) -> str:
         return f"{self.root}/_batches/{batch_id:012d}"
 
+    def _batches(self, spark: SparkSession) -> list[int]:
+        return sorted(int(n) for n in _list_names(spark, f"{self.root}/_batches") if n.isdigit())
+
+    def _snapshot(self, spark: SparkSession, up_to: int) -> tuple[int, str | None]:
+        """(last batch folded in, folder) of the newest snapshot covering at most `up_to`."""
+        names = [int(n) for n in _list_names(spark, f"{self.root}/_snapshots") if n.isdigit() and int(n) <= up_to]
+        if not names:
+            return -1, None
+        through = max(names)
+        return through, _read_text(spark, f"{self.root}/_snapshots/{through:012d}").strip()
+
     def write(self, spark: SparkSession, rows: DataFrame, batch_id: int, sort_by: list[str] | None = None) -> str:
         """Store a batch's partials, sorted by `sort_by` so Parquet statistics
         let later reads skip row groups outside a filter on those columns."""
@@ -186,12 +200,31 @@ class Partials:
             rows = rows.sortWithinPartitions(*sort_by)
         rows.write.mode("errorifexists").parquet(folder)
         commit_marker(spark, marker, folder)
+        through, _ = self._snapshot(spark, batch_id - 1)
+        if sum(1 for b in self._batches(spark) if through < b < batch_id) >= self.compact_every:
+            self.compact(spark, batch_id - 1, sort_by)
         return folder
 
     def folders(self, spark: SparkSession, up_to: int) -> list[str]:
-        """Recorded folders of batches up to and including `up_to`."""
-        ids = [int(n) for n in _list_names(spark, f"{self.root}/_batches") if n.isdigit()]
-        return [_read_text(spark, self._marker(b)).strip() for b in sorted(ids) if b <= up_to]
+        """Folders holding the partials of batches up to and including `up_to`."""
+        through, snapshot = self._snapshot(spark, up_to)
+        later = [_read_text(spark, self._marker(b)).strip() for b in self._batches(spark) if through < b <= up_to]
+        return ([snapshot] if snapshot else []) + later
+
+    def compact(self, spark: SparkSession, up_to: int, sort_by: list[str] | None = None) -> None:
+        """Fold the partials of batches up to `up_to` into one snapshot folder.
+
+        Earlier folders are left in place; nothing is deleted.
+        """
+        folders = self.folders(spark, up_to)
+        if len(folders) < 2:
+            return
+        rows = spark.read.parquet(*folders)
+        if sort_by:
+            rows = rows.sortWithinPartitions(*sort_by)
+        folder = attempt_folder(f"{self.root}/snapshots/through-{up_to}")
+        rows.write.mode("errorifexists").parquet(folder)
+        commit_marker(spark, f"{self.root}/_snapshots/{up_to:012d}", folder)
 
 
 def _pairs(batch: DataFrame, t: RetailTables) -> DataFrame:

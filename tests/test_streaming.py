@@ -171,3 +171,15 @@ def test_compacted_keyed_table_reads_the_same_rows(spark, tmp_path):
     table.upsert(spark.createDataFrame([("k0", 9), ("k9", 9)], "k string, v int"), 3)
     after = {r.k: r.v for r in table.read(spark).collect()}
     assert after["k0"] == 9 and after["k9"] == 9 and after["k4"] == 2 and len(after) == 6
+
+
+def test_partials_compaction_keeps_history(spark, tmp_path):
+    from shelfcast.streaming.marts import Partials
+
+    parts = Partials(str(tmp_path / "p"), compact_every=2)
+    for i in range(5):
+        parts.write(spark, spark.createDataFrame([(i, i * 10)], "b int, v int"), i)
+    folders = parts.folders(spark, 4)
+    assert len(folders) < 5
+    assert sorted(r.b for r in spark.read.parquet(*folders).collect()) == [0, 1, 2, 3, 4]
+    assert sorted(r.b for r in spark.read.parquet(*parts.folders(spark, 1)).collect()) == [0, 1]
