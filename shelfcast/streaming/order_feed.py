@@ -35,6 +35,7 @@ from shelfcast.streaming.marts import ARRIVAL, run_until_caught_up
 ORDER_COLS = [f.name for f in SCHEMAS["fact_order"].fields]
 LINE_COLS = [f.name for f in SCHEMAS["fact_order_line"].fields]
 ENVELOPE = list(dict.fromkeys(ORDER_COLS + LINE_COLS))
+PARTS = ("loaded_order", "quarantine_order", "loaded_line", "held_line", "released_line", "quarantine_line")
 
 
 def envelope(orders: DataFrame, lines: DataFrame) -> DataFrame:
@@ -74,9 +75,10 @@ def _mark_first(rows: DataFrame) -> DataFrame:
 class OrderFeedLoader:
     """State and outputs of the order-feed load under `root`."""
 
-    def __init__(self, root: str, products: DataFrame):
+    def __init__(self, root: str, products: DataFrame, compact_every: int = 100):
         self.root = root.rstrip("/")
         self.products = products.select("product_id").distinct()
+        self.compact_every = compact_every
 
     def _marker(self, batch_id: int) -> str:
         return f"{self.root}/_batches/{batch_id:012d}"
@@ -87,13 +89,42 @@ class OrderFeedLoader:
     def _folder(self, spark: SparkSession, batch_id: int) -> str:
         return _read_text(spark, self._marker(batch_id)).strip()
 
+    def _snapshot(self, spark: SparkSession, before: int | None) -> tuple[int, str | None]:
+        """(last batch folded in, folder) of the newest snapshot older than `before`."""
+        names = [int(n) for n in _list_names(spark, f"{self.root}/_snapshots") if n.isdigit()]
+        names = [n for n in names if before is None or n < before]
+        if not names:
+            return -1, None
+        through = max(names)
+        return through, _read_text(spark, f"{self.root}/_snapshots/{through:012d}").strip()
+
+    def _part_paths(self, spark: SparkSession, part: str, before: int | None = None) -> list[str]:
+        through, snapshot = self._snapshot(spark, before)
+        ids = [b for b in self.committed(spark) if through < b and (before is None or b < before)]
+        paths = ([f"{snapshot}/{part}"] if snapshot else []) + [f"{self._folder(spark, b)}/{part}" for b in ids]
+        return [p for p in paths if path_exists(spark, p)]
+
     def _history(self, spark: SparkSession, part: str, before: int | None = None) -> DataFrame | None:
-        ids = [b for b in self.committed(spark) if before is None or b < before]
-        paths = [f"{self._folder(spark, b)}/{part}" for b in ids]
-        paths = [p for p in paths if path_exists(spark, p)]
-        if not paths:
-            return None
-        return spark.read.parquet(*paths)
+        paths = self._part_paths(spark, part, before)
+        return spark.read.parquet(*paths) if paths else None
+
+    def compact(self, spark: SparkSession) -> None:
+        """Fold every committed batch's outputs into one snapshot folder.
+
+        Later batches then read the snapshot plus the batches after it.
+        Earlier folders are left in place; nothing is deleted.
+        """
+        committed = self.committed(spark)
+        through, _ = self._snapshot(spark, None)
+        if not committed or max(committed) <= through:
+            return
+        last = max(committed)
+        folder = attempt_folder(f"{self.root}/snapshots/through-{last}")
+        for part in PARTS:
+            paths = self._part_paths(spark, part, last + 1)
+            if paths:
+                spark.read.parquet(*paths).write.mode("errorifexists").parquet(f"{folder}/{part}")
+        commit_marker(spark, f"{self.root}/_snapshots/{last:012d}", folder)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -120,7 +151,7 @@ class OrderFeedLoader:
         o = o.withColumn("outcome", o_outcome)
         o.where(F.col("outcome") == "loaded").select(*ORDER_COLS).write.parquet(f"{out}/loaded_order")
         o.where(F.col("outcome") != "loaded").select(*ORDER_COLS, "outcome").write.parquet(f"{out}/quarantine_order")
-        earlier = [f"{self._folder(spark, b)}/loaded_order" for b in self._committed_before(spark, batch_id)]
+        earlier = self._part_paths(spark, "loaded_order", batch_id)
         all_orders = spark.read.parquet(*earlier, f"{out}/loaded_order").select("order_id").distinct()
 
         # Lines.
@@ -161,9 +192,9 @@ class OrderFeedLoader:
             released = held.join(all_orders, "order_id", "left_semi")
             released.select(*LINE_COLS).write.parquet(f"{out}/released_line")
         commit_marker(spark, self._marker(batch_id), out)
-
-    def _committed_before(self, spark: SparkSession, batch_id: int) -> list[int]:
-        return [b for b in self.committed(spark) if b < batch_id]
+        through, _ = self._snapshot(spark, None)
+        if sum(1 for b in self.committed(spark) if b > through) >= self.compact_every:
+            self.compact(spark)
 
     def _still_held(self, spark: SparkSession, before: int | None) -> DataFrame | None:
         held = self._history(spark, "held_line", before)
@@ -200,8 +231,9 @@ class OrderFeedLoader:
         return rows.groupBy("table_name", "outcome").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def load_order_feed(orders: DataFrame, lines: DataFrame, products: DataFrame, root: str, checkpoint: str) -> OrderFeedLoader:
+def load_order_feed(orders: DataFrame, lines: DataFrame, products: DataFrame, root: str, checkpoint: str,
+                    compact_every: int = 100) -> OrderFeedLoader:
     """Run the feed load over everything available now; resumable from `checkpoint`."""
-    loader = OrderFeedLoader(root, products)
+    loader = OrderFeedLoader(root, products, compact_every)
     run_until_caught_up(envelope(orders, lines), loader.process, checkpoint)
     return loader

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from conftest import make_tables
 from shelfcast.plans import commercial, inventory
 from shelfcast.operators.latest import latest_snapshot
@@ -109,7 +111,8 @@ def test_incremental_merge_applies_a_batch_once(spark, tmp_path):
     assert sorted(got.collect()) == sorted(commercial.product_daily(full).collect())
 
 
-def test_order_feed_holds_lines_until_their_order_arrives(spark, tmp_path):
+@pytest.mark.parametrize("compact_every", [100, 1])
+def test_order_feed_holds_lines_until_their_order_arrives(spark, tmp_path, compact_every):
     t = make_tables(spark, dim_supplier=SUP, dim_product=PROD)
     orders_dir, lines_dir = str(tmp_path / "o"), str(tmp_path / "l")
     order_schema = make_tables(spark).fact_order.schema
@@ -122,14 +125,14 @@ def test_order_feed_holds_lines_until_their_order_arrives(spark, tmp_path):
     ).coalesce(1).write.mode("append").parquet(lines_dir)
     loader = load_order_feed(
         marts.table_stream(spark, orders_dir, "fact_order"), marts.table_stream(spark, lines_dir, "fact_order_line"),
-        t.dim_product, str(tmp_path / "state"), str(tmp_path / "ck"))
+        t.dim_product, str(tmp_path / "state"), str(tmp_path / "ck"), compact_every)
     # Batch 2: the order of the held line arrives, plus a repeated order id.
     spark.createDataFrame([("O1", D(2025, 1, 2), "C", None), ("O0", D(2025, 1, 3), "C", None)],
                           order_schema).coalesce(1).write.mode("append").parquet(orders_dir)
     spark.createDataFrame([("O7", 1, "P1", 1, 0, 10, 5)], line_schema).write.mode("append").parquet(lines_dir)
     loader = load_order_feed(
         marts.table_stream(spark, orders_dir, "fact_order"), marts.table_stream(spark, lines_dir, "fact_order_line"),
-        t.dim_product, str(tmp_path / "state"), str(tmp_path / "ck"))
+        t.dim_product, str(tmp_path / "state"), str(tmp_path / "ck"), compact_every)
     got = {(r.table_name, r.outcome): r.rows for r in loader.summary(spark).collect()}
     assert got == {
         ("fact_order", "loaded"): 2,
