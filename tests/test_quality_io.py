@@ -181,3 +181,40 @@ def test_registered_views_see_added_files_after_refresh(spark, tmp_path):
     assert spark.sql("select count(*) from fact_order_line").first()[0] == 2
     assert spark.sql("select sum(units_ordered) from mart_product_daily").first()[0] == 3
     catalog.register_marts(load_tables(spark, target))
+
+
+def test_loader_enforces_declared_columns_and_types(spark, tmp_path):
+    from shelfcast.sources.schema import SCHEMAS, TABLE_NAMES
+    from shelfcast.sources.tables import read_table
+
+    folder = str(tmp_path / "feed")
+    t = make_tables(spark, **CLEAN)
+    for name, df in t.items():
+        df.write.parquet(f"{folder}/{name}.parquet")
+    # An extra column is dropped; the declared ones keep their types.
+    spark.createDataFrame([("S9", "Extra", 3, "x")], "supplier_id string, supplier_name string, "
+                          "lead_time_days int, note string").write.mode("append").parquet(f"{folder}/dim_supplier.parquet")
+    loaded = load_tables(spark, folder)
+    assert loaded.dim_supplier.columns == [f.name for f in SCHEMAS["dim_supplier"].fields]
+    assert loaded.dim_supplier.count() == 2
+    assert [n for n, _ in loaded.items()] == list(TABLE_NAMES)
+    # A missing column fails the load.
+    spark.createDataFrame([("P1", "One")], "product_id string, product_name string").write.parquet(
+        f"{folder}/short/dim_product.parquet")
+    with pytest.raises(ValueError, match="missing columns"):
+        read_table(spark, f"{folder}/short", "dim_product")
+    # A value that cannot be read as its type fails when the rows are read.
+    spark.createDataFrame([("S1", "Bad", "abc")], "supplier_id string, supplier_name string, lead_time_days string") \
+        .write.parquet(f"{folder}/bad/dim_supplier.parquet")
+    with pytest.raises(Exception):
+        read_table(spark, f"{folder}/bad", "dim_supplier").collect()
+
+
+def test_build_warehouse_refuses_an_existing_target(spark, tmp_path):
+    clean = make_tables(spark, **CLEAN)
+    target = tmp_path / "exists"
+    target.mkdir()
+    (target / "keep.txt").write_text("made by the test")
+    with pytest.raises(warehouse.TargetExists):
+        warehouse.build_warehouse(clean, str(target), quality.data_quality_report(clean))
+    assert (target / "keep.txt").read_text() == "made by the test"
