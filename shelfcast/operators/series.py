@@ -27,10 +27,15 @@ SEASON_DAYS = 7
 
 
 def sample_stddev(n: Column, s1: Column, s2: Column) -> Column:
-    """Sample standard deviation from count n, sum s1 and sum of squares s2 (integers)."""
-    numerator = n.cast("bigint") * s2 - s1 * s1
-    denominator = n.cast("bigint") * (n - 1)
-    return F.when(n >= 2, F.sqrt(F.greatest(numerator, F.lit(0)).cast("double") / denominator.cast("double")))
+    """Sample standard deviation from count n, sum s1 and sum of squares s2 (integers).
+
+    n * s2 - s1^2 is formed in decimal(38, 0), exact far beyond what 64-bit
+    integers hold, so a best-selling SKU cannot overflow it.
+    """
+    wide = "decimal(38,0)"
+    numerator = n.cast(wide) * s2.cast(wide) - s1.cast(wide) * s1.cast(wide)
+    denominator = n.cast("double") * (n - 1).cast("double")
+    return F.when(n >= 2, F.sqrt(F.greatest(numerator, F.lit(0).cast(wide)).cast("double") / denominator))
 
 
 def dense_daily(

@@ -130,3 +130,16 @@ def test_sparse_policy_statistics_equal_general_asof_join(spark, data_dir):
         assert g.forecast_history_days == w.forecast_history_days
         for a, b in ((g.forecast_7d_mean, w.forecast_7d_mean), (g.demand_stddev_28d, w.demand_stddev_28d)):
             assert (a is None and b is None) or math.isclose(a, b, rel_tol=1e-12, abs_tol=1e-12)
+
+
+def test_deviation_of_very_large_sales_does_not_overflow(spark):
+    from shelfcast.operators.series import sample_stddev
+
+    # Made-up 28-day sums for a SKU selling about 4e9 units a day.
+    from decimal import Decimal
+
+    row = spark.createDataFrame(
+        [(28, 28 * 4_000_000_000, Decimal(28 * 4_000_000_000 ** 2 + 1))], "n bigint, s1 bigint, s2 decimal(38,0)"
+    )
+    (r,) = row.select(sample_stddev(F.col("n"), F.col("s1"), F.col("s2")).alias("sd")).collect()
+    assert r.sd == pytest.approx(math.sqrt(28 / (28 * 27)), rel=1e-9)
