@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.llm import mixing, tokens, toxicity, warc
+from shelfcast.llm import decontamination, mixing, ngram_join, quality, tokens, toxicity, vectors, warc
 from shelfcast.llm.storage import table
 
 
@@ -29,3 +29,23 @@ def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score of every document, learned from the labels table."""
     return toxicity.score_toxicity(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate links and components among vectors of equal label."""
+    return vectors.embedding_duplicates(table(spark, folder, "embeddings"))
+
+
+def ngram_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose sets of four-word shingles have a Jaccard similarity of 0.85 or more."""
+    return ngram_join.ngram_components(table(spark, folder, "documents"), n=4, percent=85)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items contained in documents, with the place and similarity of each."""
+    return decontamination.benchmark_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document, co-trained from the labels table."""
+    return quality.score_quality(table(spark, folder, "documents"), table(spark, folder, "labels"))

@@ -10,6 +10,8 @@ from __future__ import annotations
 import re
 import uuid
 
+import numpy as np
+import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,3 +50,20 @@ def open_file(uri: str):
 def one_task_each(files: DataFrame) -> DataFrame:
     """Deal a list of files out so that about one task reads each."""
     return files.repartition(max(1, files.count()))
+
+
+def whole_groups(batches, key: str):
+    """Whole groups of rows with equal, adjacent values of `key`, several at a time."""
+    held = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        rows = pa.Table.from_batches([batch])
+        rows = pa.concat_tables([held, rows]) if held is not None else rows
+        keys = rows[key].to_numpy()
+        last = int(np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))[-1])
+        held = rows.slice(last)
+        if last:
+            yield rows.slice(0, last)
+    if held is not None:
+        yield held

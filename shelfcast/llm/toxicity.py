@@ -167,7 +167,7 @@ def evidence(docs: DataFrame, tables: dict[str, np.ndarray]) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(score, _EVIDENCE)
 
 
-def _fit(x: np.ndarray, y: np.ndarray, penalty: float = 1.0) -> np.ndarray:
+def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1.0) -> np.ndarray:
     """Weights of a logistic curve over standardised columns, as weights of the columns and a constant."""
     if len(set(y)) < 2:
         return np.array([0.0] * x.shape[1] + [-50.0])
@@ -203,7 +203,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     features = found.columns[1:]
     curve = docs.sparkSession.createDataFrame([(i, r.toxic) for i, r in sample.items() if r.fold == 4], "doc_id long, toxic int")
     rows = np.array(found.join(F.broadcast(curve), "doc_id").select(*features, "toxic").limit(FIT_ROWS).collect(), float).reshape(-1, len(features) + 1)
-    *weights, constant = map(float, _fit(rows[:, :-1], rows[:, -1]))
+    *weights, constant = map(float, fit_logistic(rows[:, :-1], rows[:, -1]))
     total = sum((F.col(f) * w for f, w in zip(features, weights)), F.lit(constant))
     return found.select(
         "doc_id", F.coalesce(fold == 0, F.lit(False)).alias("held_out"), (1 / (1 + F.exp(-total))).alias("score"), *features
