@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.llm import decontamination, mixing, ngram_join, quality, tokens, toxicity, vectors, warc
+from shelfcast.llm import decontamination, mixing, ngram_join, quality, repeats, tokens, toxicity, vectors, warc
 from shelfcast.llm.storage import table
 
 
@@ -49,3 +49,8 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of every document, co-trained from the labels table."""
     return quality.score_quality(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes of each document that repeat a string of 100 bytes seen before, and what is left."""
+    return repeats.remove_repeats(table(spark, folder, "documents"))
