@@ -32,8 +32,9 @@ from shelfcast.operators.ranking import global_position
 
 LENGTH, GRAM = 100, 32
 #: Bytes in a shard, and in all shards that are merged at once.
-SHARD, MERGE = 1 << 18, 1 << 21
-_END = 255  # does not occur in UTF-8
+SHARD, MERGE = 1 << 16, 1 << 19
+#: Bytes by which each step extends the merged order.
+STEP = 2
 
 _VALUE = np.random.default_rng(8).integers(1, 2**63, 256, dtype=np.uint64)
 _P = 0x9E3779B97F4A7C15
@@ -152,24 +153,29 @@ def _find_stretches(docs: DataFrame) -> DataFrame:
 
 
 def _index(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(suffix array, Burrows-Wheeler transform, row of each row's preceding suffix) of a shard's rotations."""
-    rank, size = data.astype(np.int64), 1
+    """(suffix array, the STEP bytes before each row's suffix, the row of the suffix that begins there) of a shard."""
+    key, size = np.zeros(len(data), np.int64), 7
+    for i in range(size):
+        key = key << 8 | np.roll(data, -i)
     while True:
-        key = rank * (len(data) + 256) + np.roll(rank, -size)
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         rank = np.empty(len(data), np.int64)
-        rank[order] = np.cumsum(np.concatenate(([0], key[order][1:] != key[order][:-1])))
-        size *= 2
+        rank[order] = np.cumsum(np.concatenate(([False], key[order][1:] != key[order][:-1])))
         if size >= len(data) or rank[order[-1]] == len(data) - 1:
             break
-    before = data[order - 1]
-    previous = np.empty(len(data), np.int64)
-    previous[np.argsort(before, kind="stable")] = np.arange(len(data))
-    return order, before, previous
+        key = rank * len(data) + np.roll(rank, -size)
+        size *= 2
+    row = np.empty(len(data), np.int64)
+    row[order] = np.arange(len(data))
+    return order, data[order - 2].astype(np.uint16) << 8 | data[order - 1], row[order - STEP]
 
 
 def repeated_runs(shards: list[np.ndarray], length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions in the joined shards, in the order of their first `length` bytes, and the run of equal strings of each."""
+    """Positions in the joined shards whose first `length` bytes occur again, with the number of their run of equal strings.
+
+    `length` is a multiple of STEP. A suffix that nothing agrees with any more
+    leaves the interleaving: no longer string that ends in it can repeat.
+    """
     suffixes, before, previous, at = [], [], [], 0
     for shard in shards:
         s, b, p = _index(shard)
@@ -179,11 +185,13 @@ def repeated_runs(shards: list[np.ndarray], length: int) -> tuple[np.ndarray, np
         at += len(shard)
     suffixes, before, previous = map(np.concatenate, (suffixes, before, previous))
     rows, run = np.arange(at), np.zeros(at, np.int32)  # the interleaving of the shards' rows, right for 0 bytes
-    for _ in range(length):
-        byte = before[rows]
-        order = np.argsort(byte, kind="stable")
-        rows, run, byte = previous[rows[order]], run[order], byte[order]
-        run = np.cumsum(np.concatenate(([False], (byte[1:] != byte[:-1]) | (run[1:] != run[:-1]))), dtype=np.int32)
+    for _ in range(length // STEP):
+        symbol = before[rows]
+        order = np.argsort(symbol, kind="stable")
+        rows, run, symbol = previous[rows[order]], run[order], symbol[order]
+        new = np.concatenate(([True], (symbol[1:] != symbol[:-1]) | (run[1:] != run[:-1]), [True]))[: len(rows) + 1]
+        shared = ~(new[:-1] & new[1:])
+        rows, run = rows[shared], np.cumsum(new[:-1], dtype=np.int32)[shared]
     return suffixes[rows], run
 
 
