@@ -30,8 +30,8 @@ from shelfcast.llm.components import connected_components
 from shelfcast.llm.storage import stored, whole_groups
 from shelfcast.llm.words import mix, shingle_hashes, word_hashes
 
-#: Grams in a chunk of sets (about 8 MB); a larger set is a chunk of its own.
-CHUNK = 1 << 20
+#: Grams in a chunk of sets (about 16 MB); a larger set is a chunk of its own.
+CHUNK = 1 << 21
 #: Grams in a node of the tree.
 RUN = 32
 
@@ -135,61 +135,74 @@ def prefix_ties(docs: DataFrame, n: int, percent: int) -> DataFrame:
 
 
 class Tree:
-    """A prefix tree over sets of gram numbers, each in one common order."""
+    """A prefix tree over sets of gram numbers, each in one common order; a node holds RUN grams."""
 
     def __init__(self, sets: list[np.ndarray]):
         self.sizes = np.array([len(s) for s in sets])
-        self.levels: list[tuple] = []  # of each level: parents, grams, bounds, smallest and largest set below
-        self.ends: list[np.ndarray] = []  # sets that end at a level: (node, set)
+        self.levels: list[tuple] = []  # each set's node, the nodes' grams and their bounds
         node, left = np.zeros(len(sets), np.int64), np.arange(len(sets))
         for a in range(0, int(self.sizes.max(initial=0)), RUN):
+            left = left[self.sizes[left] > a]
             runs: dict[tuple, int] = {}
-            below = np.array([runs.setdefault((int(p), sets[i][a : a + RUN].tobytes()), len(runs)) for p, i in zip(node, left)])
-            first = np.unique(below, return_index=True)[1]
-            grams = [sets[left[f]][a : a + RUN] for f in first]
-            least, most = np.full(len(first), 1 << 60), np.zeros(len(first), np.int64)
-            np.minimum.at(least, below, self.sizes[left])
-            np.maximum.at(most, below, self.sizes[left])
-            bounds = np.cumsum([0, *map(len, grams)])
-            self.levels.append((node[first], np.concatenate(grams), bounds[:-1], least, most, bounds[1:] - bounds[:-1] + a))
-            done = self.sizes[left] <= a + RUN
-            self.ends.append(np.column_stack((below[done], left[done])))
-            node, left = below[~done], left[~done]
-
-    def similar(self, marked: np.ndarray, size: int, percent: int) -> np.ndarray:
-        """Sets similar to one of `size` grams, which `marked` has as true."""
-        common, alive, found = np.zeros(1, np.int64), np.ones(1, bool), []
-        for (parent, grams, at, least, most, depth), ends in zip(self.levels, self.ends):
-            here = common[parent] + np.add.reduceat(marked[grams], at, dtype=np.int64)
-            reach = np.minimum(here + most - depth, size)
-            alive = alive[parent] & ((100 + percent) * reach >= percent * (size + least))
-            if not alive.any():
+            grams: list[np.ndarray] = []
+            for i in left.tolist():
+                own = sets[i][a : a + RUN]
+                key = int(node[i]), own.tobytes()
+                if key not in runs:
+                    runs[key] = len(runs)
+                    grams.append(own)
+                node[i] = runs[key]
+            self.levels.append((node.copy(), np.concatenate(grams), np.cumsum([0, *map(len, grams)])))
+
+    def similar(self, marked: np.ndarray, size: int, percent: int, left: np.ndarray) -> np.ndarray:
+        """Which of the sets `left` are similar to one of `size` grams, which `marked` has as true."""
+        common, found = np.zeros(len(left), np.int64), []
+        for depth, (path, grams, at) in enumerate(self.levels, 1):
+            if not len(left):
                 break
-            if len(ends):
-                node, i = ends[:, 0], ends[:, 1]
-                found.append(i[alive[node] & ((100 + percent) * here[node] >= percent * (size + self.sizes[i]))])
-            common = here
-        return np.concatenate(found) if found else np.zeros(0, np.int64)
+            node, back = np.unique(path[left], return_inverse=True)
+            length = at[node + 1] - at[node]
+            first = np.cumsum(length) - length
+            here = np.repeat(at[node] - first, length) + np.arange(length.sum())
+            common = common + np.add.reduceat(marked[grams[here]], first, dtype=np.int64)[back]
+            rest = np.maximum(self.sizes[left] - depth * RUN, 0)
+            able = (100 + percent) * np.minimum(common + rest, size) >= percent * (size + self.sizes[left])
+            found.append(left[able & (rest == 0)])
+            left, common = left[able & (rest > 0)], common[able & (rest > 0)]
+        return np.concatenate(found) if found else left
 
 
 def _links(sets: list[np.ndarray], labels: np.ndarray, percent: int) -> list[tuple[int, int]]:
-    """Similar pairs enough to connect all sets that similar pairs connect; equal labels are connected already."""
-    flat = np.concatenate(sets)
-    _, number, times = np.unique(flat, return_inverse=True, return_counts=True)
-    rank = np.empty(len(times), np.int32)
-    rank[np.lexsort((np.arange(len(times)), -times))] = np.arange(len(times), dtype=np.int32)
+    """Similar pairs enough to connect all sets that similar pairs connect; equal labels are connected already.
+
+    Similar sets share one of their rarest grams, so a set looks only at the
+    branches that hold one of its own, and at none it is connected with.
+    """
+    _, number, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    rank = np.empty(len(times), np.int64)
+    rank[np.argsort(-times, kind="stable")] = np.arange(len(times))
     ranked = [np.sort(r) for r in np.split(rank[number], np.cumsum([len(s) for s in sets])[:-1])]
+    rare = [r[-(_spare(len(r), percent) + 1) :] for r in ranked]
+    holder = np.repeat(np.arange(len(sets)), [len(r) for r in rare])
+    holder = holder[np.argsort(np.concatenate(rare), kind="stable")]
+    at = np.cumsum(np.bincount(np.concatenate(rare) + 1, minlength=len(times) + 1))
     tree, marked = Tree(ranked), np.zeros(len(times), bool)
     group = np.unique(labels, return_inverse=True)[1]
-    found, parts = [], len(set(group))
+    found, parts = [], len(set(group.tolist()))
     for i, grams in enumerate(ranked):
         if parts == 1:
             break
+        near = np.zeros(len(sets), bool)
+        for g in rare[i][at[rare[i] + 1] - at[rare[i]] > 1]:
+            near[holder[at[g] : at[g + 1]]] = True
+        left = np.flatnonzero(near & (group != group[i]))
+        if not len(left):
+            continue
         marked[grams] = True
-        for j in tree.similar(marked, len(grams), percent):
+        for j in tree.similar(marked, len(grams), percent, left).tolist():
             if group[i] != group[j]:
                 group[group == group[j]] = group[i]
-                found.append((i, int(j)))
+                found.append((i, j))
                 parts -= 1
         marked[grams] = False
     return found
@@ -233,10 +246,14 @@ def ngram_components(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFram
     sets = own.filter("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("n")).filter("node is not null")
     ties = stored(prefix_ties(docs, n, percent), "gram-ties")
 
-    able = ties.groupBy("set_key").agg(F.sum("known").alias("known")).join(sets, "set_key").filter(f"known >= {_needed(percent)}")
-    able = stored(able.select("set_key", "node", "n"), "gram-able")
-    near = connected_components(ties.join(able.select("set_key"), "set_key").select("set_key", "leader")).withColumnRenamed("id", "set_key")
-    near = able.join(near, "set_key").withColumnRenamed("component", "cluster")
+    counted = ties.filter("known > 0").groupBy("set_key", "leader").agg(F.sum("known").alias("known"))
+    able = counted.groupBy("set_key").agg(F.sum("known").alias("known"), F.count(F.lit(1)).alias("leaders")).join(sets, "set_key")
+    able = stored(able.withColumn("needed", F.expr(_needed(percent))).filter("known >= needed"), "gram-able")
+    # Leaders behind few of a set's grams, such as those of a common passage, can go: all that go hold less than
+    # half of what a similar pair shares, so one leader at least is left to both.
+    strong = counted.join(able.select("set_key", "leaders", "needed"), "set_key").filter("2 * known * leaders >= needed")
+    near = connected_components(strong.select("set_key", "leader").union(ties.filter("known = 0").select("set_key", "leader"))).withColumnRenamed("id", "set_key")
+    near = able.select("set_key", "node", "n").join(near, "set_key").withColumnRenamed("component", "cluster")
     weight = near.groupBy("cluster").agg(F.sum("n").alias("grams"), F.count(F.lit(1)).alias("sets")).filter("sets > 1")
     near = near.join(weight.select("cluster", F.ceil(F.col("grams") / CHUNK).cast("int").alias("chunks")), "cluster")
 
