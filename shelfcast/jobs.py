@@ -375,10 +375,8 @@ def supplier_reliability_stream(spark: SparkSession, source: str, target: str |
     """Supplier punctuality maintained while purchase orders arrive as a stream."""
     table_dir, checkpoint = _stream_dirs(spark, "supplier_reliability_stream", target)
     stream = stream_marts.table_stream(spark, source, "fact_purchase_order")
-    table = stream_marts.supplier_reliability_stream(stream, _t(spark, source), table_dir, checkpoint)
-    return stream_marts.stream_result(table, spark, stream_marts.SUPPLIER_SCHEMA).select(
-        *stream_marts.SUPPLIER_COLUMNS
-    )
+    table = stream_marts.supplier_reliability_stream(stream, table_dir, checkpoint)
+    return stream_marts.supplier_reliability_result(table, _t(spark, source))
 
 
 def latest_inventory_stream(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

@@ -74,9 +74,15 @@ def tables_from_frames(frames: dict[str, DataFrame]) -> RetailTables:
 
 
 def table_row_counts(t: RetailTables) -> DataFrame:
-    """One row per table with its row count, computed in a single job."""
+    """One row per table with its row count, computed in a single job.
+
+    Every declared column is read and cast on the way, so a value that cannot
+    be read as its type fails the count.
+    """
     parts = [
-        df.groupBy().agg(F.count(F.lit(1)).alias("row_count")).select(
+        df.groupBy().agg(
+            F.greatest(F.count(F.lit(1)), F.count(F.nullif(F.xxhash64(*df.columns), F.lit(0)))).alias("row_count")
+        ).select(
             F.lit(name).alias("table_name"), "row_count"
         )
         for name, df in t.items()

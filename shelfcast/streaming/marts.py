@@ -130,15 +130,14 @@ SUPPLIER_COLUMNS = (
 )
 
 
-def supplier_reliability_stream(stream: DataFrame, t: RetailTables, target: str, checkpoint: str) -> KeyedTable:
-    """Supplier punctuality as streaming sums and means, joined to the supplier table."""
+def supplier_reliability_stream(stream: DataFrame, target: str, checkpoint: str) -> KeyedTable:
+    """Supplier punctuality as streaming sums and means per supplier_id.
+
+    Names and lead times may change between runs, so they are no part of the
+    state; `supplier_reliability_result` joins the current ones.
+    """
     received = F.col("received_date").isNotNull()
-    suppliers = t.dim_supplier.select(
-        "supplier_id", "supplier_name", F.col("lead_time_days").alias("contracted_lead_time_days")
-    )
-    agg = stream.join(suppliers, "supplier_id").groupBy(
-        "supplier_id", "supplier_name", "contracted_lead_time_days"
-    ).agg(
+    agg = stream.where("supplier_id is not null").groupBy("supplier_id").agg(
         F.count(F.lit(1)).alias("purchase_orders"),
         F.avg(F.datediff("received_date", "ordered_date").cast("double")).alias("actual_lead_time_days"),
         F.avg(F.when(received, (F.col("received_date") <= F.col("expected_date")).cast("double"))).alias(
@@ -152,12 +151,23 @@ def supplier_reliability_stream(stream: DataFrame, t: RetailTables, target: str,
     table = KeyedTable(target, ["supplier_id"], buckets=8)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch.select(*SUPPLIER_COLUMNS), batch_id)
+        table.upsert(batch.select("supplier_id", *SUPPLIER_COLUMNS[3:]), batch_id)
 
     run_until_caught_up(agg, process, checkpoint, "update")
     return table
 
 
+def supplier_reliability_result(table: KeyedTable, t: RetailTables) -> DataFrame:
+    """The stream's figures beside each supplier's current name and lead time."""
+    suppliers = t.dim_supplier.select(
+        "supplier_id", "supplier_name", F.col("lead_time_days").alias("contracted_lead_time_days")
+    )
+    figures = table.read(t.spark)
+    if figures is None:
+        return t.spark.createDataFrame([], SUPPLIER_SCHEMA).select(*SUPPLIER_COLUMNS)
+    return figures.join(suppliers, "supplier_id").select(*SUPPLIER_COLUMNS)
+
+
 # --- margin marts with exact distinct order counts ------------------------
 
 class Partials:

@@ -6,12 +6,11 @@ so a micro-batch sees whatever arrived of either. Per batch:
 * An order row is loaded if its required columns are present and its id was
   not loaded before (the first arrival wins); otherwise it is quarantined
   ('rule' or 'key').
-* A line is quarantined for 'rule' (missing column or failed row rule),
-  'key' (its (order_id, line_no) was loaded or held before, or an earlier
-  arrival in the batch has it) or 'reference' (unknown product). A line whose
-  order is already loaded is loaded; otherwise it is held, and released as
-  soon as its order loads. Lines still held when the feed is complete are
-  quarantined as 'reference'.
+* A line that misses a column or fails a row rule is quarantined for 'rule'.
+  The others wait until their order has loaded. Then, per (order_id, line_no),
+  the first one whose product is known loads, later ones are 'key', and
+  earlier ones 'reference'. So the outcome doesn't depend on how the feed was
+  cut into batches. Lines whose order never loads end as 'reference'.
 
 Every batch writes its outputs into a new attempt folder and then a commit
 marker naming it; state is read only through committed markers, so a batch
@@ -35,7 +34,7 @@ from shelfcast.streaming.marts import ARRIVAL, run_until_caught_up
 ORDER_COLS = [f.name for f in SCHEMAS["fact_order"].fields]
 LINE_COLS = [f.name for f in SCHEMAS["fact_order_line"].fields]
 ENVELOPE = list(dict.fromkeys(ORDER_COLS + LINE_COLS))
-PARTS = ("loaded_order", "quarantine_order", "loaded_line", "held_line", "released_line", "quarantine_line")
+PARTS = ("loaded_order", "quarantine_order", "loaded_line", "held_line", "quarantine_line")
 
 
 def envelope(orders: DataFrame, lines: DataFrame) -> DataFrame:
@@ -58,6 +57,10 @@ def _type_of(column: str):
     raise KeyError(column)
 
 
+#: Batch in which a line arrived.
+BATCH = "arrival_batch"
+
+
 def _mark_first(rows: DataFrame) -> DataFrame:
     """Flag `_first`: the valid row with the earliest arrival for its `_key`.
 
@@ -154,56 +157,54 @@ class OrderFeedLoader:
         earlier = self._part_paths(spark, "loaded_order", batch_id)
         all_orders = spark.read.parquet(*earlier, f"{out}/loaded_order").select("order_id").distinct()
 
-        # Lines.
-        lines = batch.where(F.col("kind") == "line").select(*LINE_COLS, *ARRIVAL)
-        line_key = F.concat_ws("\u0001", F.col("order_id"), F.col("line_no").cast("string"))
-        l_ = lines.withColumn("_valid", row_is_valid("fact_order_line")).withColumn("_key", line_key)
-        l_ = _mark_first(l_)
-        seen_parts = [
-            h.select(*KEYS["fact_order_line"])
-            for h in (self._history(spark, "loaded_line", batch_id), self._history(spark, "held_line", batch_id))
-            if h is not None
-        ]
-        if seen_parts:
-            seen = reduce(lambda a, b: a.unionByName(b), seen_parts).distinct().withColumn("_seen", F.lit(True))
-            l_ = l_.join(seen, list(KEYS["fact_order_line"]), "left")
-        else:
-            l_ = l_.withColumn("_seen", F.lit(None).cast("boolean"))
-        known = self.products.withColumn("_known", F.lit(True))
-        has_order = all_orders.withColumn("_has_order", F.lit(True))
-        l_ = l_.join(known, "product_id", "left").join(has_order, "order_id", "left")
-        l_outcome = (
-            F.when(~F.col("_valid"), F.lit("rule"))
-            .when(~F.col("_first") | F.col("_seen").isNotNull(), F.lit("key"))
-            .when(F.col("_known").isNull(), F.lit("reference"))
-            .when(F.col("_has_order").isNotNull(), F.lit("loaded"))
-            .otherwise(F.lit("held"))
-        )
-        l_ = l_.withColumn("outcome", l_outcome)
-        l_.where(F.col("outcome") == "loaded").select(*LINE_COLS).write.parquet(f"{out}/loaded_line")
-        l_.where(F.col("outcome") == "held").select(*LINE_COLS).write.parquet(f"{out}/held_line")
-        l_.where(F.col("outcome").isin("rule", "key", "reference")).select(*LINE_COLS, "outcome").write.parquet(
-            f"{out}/quarantine_line"
-        )
-
-        # Held lines of earlier batches whose order has now loaded.
+        # Lines: those whose order has loaded are settled together with the lines held for it; the rest wait.
+        lines = batch.where(F.col("kind") == "line").select(*LINE_COLS, *ARRIVAL, F.lit(batch_id).cast("bigint").alias(BATCH))
+        checked = lines.withColumn("_valid", row_is_valid("fact_order_line"))
+        waiting = checked.where("_valid").drop("_valid")
         held = self._still_held(spark, batch_id)
         if held is not None:
-            released = held.join(all_orders, "order_id", "left_semi")
-            released.select(*LINE_COLS).write.parquet(f"{out}/released_line")
+            waiting = waiting.unionByName(held)
+        waiting.where(F.col(BATCH) == batch_id).join(all_orders, "order_id", "left_anti").write.parquet(f"{out}/held_line")
+        settled = self._settle(spark, waiting.join(all_orders, "order_id", "left_semi"), batch_id)
+        settled.where(F.col("outcome") == "loaded").select(*LINE_COLS).write.parquet(f"{out}/loaded_line")
+        ruled_out = checked.where("not _valid").withColumn("outcome", F.lit("rule"))
+        settled.where(F.col("outcome") != "loaded").select(*LINE_COLS, "outcome").unionByName(
+            ruled_out.select(*LINE_COLS, "outcome")
+        ).write.parquet(f"{out}/quarantine_line")
         commit_marker(spark, self._marker(batch_id), out)
         through, _ = self._snapshot(spark, None)
         if sum(1 for b in self.committed(spark) if b > through) >= self.compact_every:
             self.compact(spark)
 
+    def _settle(self, spark: SparkSession, lines: DataFrame, batch_id: int) -> DataFrame:
+        """Outcome of valid lines whose order has loaded.
+
+        Per key, the first line with a known product loads. Only a loaded line
+        makes later ones 'key'; lines before it lack their product: 'reference'.
+        """
+        keys = list(KEYS["fact_order_line"])
+        arrival = F.struct(BATCH, *ARRIVAL)
+        known = lines.join(self.products.withColumn("_known", F.lit(True)), "product_id", "left")
+        first = known.where("_known").groupBy(*keys).agg(F.min(arrival).alias("_first"))
+        known = known.join(first, keys, "left")
+        loaded = self._history(spark, "loaded_line", batch_id)
+        if loaded is None:
+            known = known.withColumn("_loaded", F.lit(None).cast("boolean"))
+        else:
+            known = known.join(loaded.select(*keys).distinct().withColumn("_loaded", F.lit(True)), keys, "left")
+        outcome = (
+            F.when(F.col("_loaded").isNotNull() | (arrival > F.col("_first")), "key")
+            .when(arrival == F.col("_first"), "loaded")
+            .otherwise("reference")
+        )
+        return known.withColumn("outcome", outcome)
+
     def _still_held(self, spark: SparkSession, before: int | None) -> DataFrame | None:
-        held = self._history(spark, "held_line", before)
-        if held is None:
-            return None
-        released = self._history(spark, "released_line", before)
-        if released is None:
+        """Lines whose order had not loaded before batch `before`."""
+        held, orders = (self._history(spark, part, before) for part in ("held_line", "loaded_order"))
+        if held is None or orders is None:
             return held
-        return held.join(released.select(*KEYS["fact_order_line"]), list(KEYS["fact_order_line"]), "left_anti")
+        return held.join(orders.select("order_id").distinct(), "order_id", "left_anti")
 
     def summary(self, spark: SparkSession) -> DataFrame:
         """Final outcome counts over the whole feed read so far; lines still
@@ -215,10 +216,9 @@ class OrderFeedLoader:
         q_orders = self._history(spark, "quarantine_order")
         if q_orders is not None:
             parts.append(q_orders.select(F.lit("fact_order").alias("table_name"), "outcome"))
-        for part in ("loaded_line", "released_line"):
-            h = self._history(spark, part)
-            if h is not None:
-                parts.append(h.select(F.lit("fact_order_line").alias("table_name"), F.lit("loaded").alias("outcome")))
+        lines = self._history(spark, "loaded_line")
+        if lines is not None:
+            parts.append(lines.select(F.lit("fact_order_line").alias("table_name"), F.lit("loaded").alias("outcome")))
         q_lines = self._history(spark, "quarantine_line")
         if q_lines is not None:
             parts.append(q_lines.select(F.lit("fact_order_line").alias("table_name"), "outcome"))

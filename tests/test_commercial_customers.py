@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from conftest import make_tables
+from small_tables import make_tables
 from shelfcast.operators.quantiles import ntile_column
 from shelfcast.plans import commercial, customers
 

@@ -7,7 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import series_tables
+from small_tables import series_tables
 from shelfcast.operators.asof import asof_join
 from shelfcast.operators.latest import latest_snapshot
 from shelfcast.plans import forecast, inventory

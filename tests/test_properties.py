@@ -55,13 +55,14 @@ def test_order_feed_load_in_one_batch(spark, odd):
                 from read_parquet('{odd}/fact_order_line.parquet', file_row_number = true)""")
     want = dict(((t, k), n) for t, k, n in con.sql("""
         with loaded_orders as (select distinct order_id from o where ok),
-        firsts as (select *, row_number() over (partition by order_id, line_no order by file_row_number) rn
-                   from l where ok),
+        valid as (select *, order_id in (select order_id from loaded_orders) as has_order,
+                         product_id in (select product_id from dim_product) as known from l where ok),
+        placed as (select *, min(case when known and has_order then file_row_number end)
+                             over (partition by order_id, line_no) as first_loaded from valid),
         lines as (
-            select case when rn > 1 then 'key'
-                        when product_id not in (select product_id from dim_product) then 'reference'
-                        when order_id not in (select order_id from loaded_orders) then 'reference'
-                        else 'loaded' end as outcome from firsts
+            select case when file_row_number > first_loaded then 'key'
+                        when file_row_number = first_loaded then 'loaded'
+                        else 'reference' end as outcome from placed
             union all select 'rule' from l where not ok)
         select 'fact_order', 'rule', count(*) from o where not ok having count(*) > 0
         union all select 'fact_order', 'loaded', count(*) from loaded_orders

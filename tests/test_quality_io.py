@@ -9,7 +9,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import make_tables
+from small_tables import make_tables
 from shelfcast.plans import quality
 from shelfcast.sources import export, warehouse
 from shelfcast.sources.tables import load_tables

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from conftest import make_tables, series_tables
+from small_tables import make_tables, series_tables
 from shelfcast.plans import forecast, inventory, reports
 
 D = dt.date

@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from conftest import make_tables
+from small_tables import make_tables
 from shelfcast.plans import commercial, inventory
 from shelfcast.operators.latest import latest_snapshot
 from shelfcast.streaming import marts
@@ -62,12 +62,22 @@ def test_promotion_and_supplier_streams_equal_batch_marts(spark, tmp_path):
     got = promo.read(spark).select(*marts.PROMOTION_COLUMNS)
     assert sorted(got.collect()) == sorted(commercial.promotion_margin(t).collect())
     sup = marts.supplier_reliability_stream(
-        marts.table_stream(spark, po_dir, "fact_purchase_order", files_per_batch=1), t,
+        marts.table_stream(spark, po_dir, "fact_purchase_order", files_per_batch=1),
         str(tmp_path / "sr"), str(tmp_path / "ck2"))
-    got = {r.supplier_id: r for r in sup.read(spark).collect()}
+    # The lead time changes, then one more order arrives.
+    later = ("PO99", "S1", "P1", D(2025, 2, 1), D(2025, 2, 6), D(2025, 2, 4), 5)
+    changed = [(SUP[0][0], SUP[0][1], SUP[0][2] + 3), *SUP[1:]]
+    t = make_tables(spark, dim_supplier=changed, dim_product=PROD, fact_order=ORDERS, fact_order_line=LINES,
+                    fact_purchase_order=[*pos, later])
+    spark.createDataFrame([later], t.fact_purchase_order.schema).coalesce(1).write.mode("append").parquet(po_dir)
+    sup = marts.supplier_reliability_stream(
+        marts.table_stream(spark, po_dir, "fact_purchase_order", files_per_batch=1),
+        str(tmp_path / "sr"), str(tmp_path / "ck2"))
+    got = {r.supplier_id: r for r in marts.supplier_reliability_result(sup, t).collect()}
     for w in inventory.supplier_reliability(t).collect():
         g = got[w.supplier_id]
-        assert (g.purchase_orders, g.units_ordered) == (w.purchase_orders, w.units_ordered)
+        assert (g.purchase_orders, g.units_ordered, g.contracted_lead_time_days) == (
+            w.purchase_orders, w.units_ordered, w.contracted_lead_time_days)
         assert abs(g.on_time_delivery_rate - w.on_time_delivery_rate) < 1e-12
 
 
