@@ -30,8 +30,8 @@ from shelfcast.llm.components import connected_components
 from shelfcast.llm.storage import stored, whole_groups
 from shelfcast.llm.words import mix, shingle_hashes, word_hashes
 
-#: Grams in a chunk of sets (about 16 MB); a larger set is a chunk of its own.
-CHUNK = 1 << 21
+#: Grams in a chunk of sets (about 8 MB); a larger set is a chunk of its own.
+CHUNK = 1 << 20
 #: Grams in a node of the tree.
 RUN = 32
 
@@ -179,8 +179,8 @@ def _links(sets: list[np.ndarray], labels: np.ndarray, percent: int) -> list[tup
     branches that hold one of its own, and at none it is connected with.
     """
     _, number, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    rank = np.empty(len(times), np.int64)
-    rank[np.argsort(-times, kind="stable")] = np.arange(len(times))
+    rank = np.empty(len(times), np.int32)
+    rank[np.argsort(-times, kind="stable")] = np.arange(len(times), dtype=np.int32)
     ranked = [np.sort(r) for r in np.split(rank[number], np.cumsum([len(s) for s in sets])[:-1])]
     rare = [r[-(_spare(len(r), percent) + 1) :] for r in ranked]
     holder = np.repeat(np.arange(len(sets)), [len(r) for r in rare])
