@@ -8,19 +8,22 @@ have a partner at all, and a prefix tree then finds the true links.
    must share a known number of these, so a set whose prefix holds fewer
    n-grams known elsewhere links with nothing. A gram is reduced to one row
    per task before it moves, however common it is.
-3. The remaining sets are gathered by the prefix grams that tie them
-   together, each set once, in bounded chunks.
+3. The remaining sets are ordered anew, common grams last, and gathered with
+   sets of about their size that share one of their first grams, in bounded
+   chunks.
 4. In a chunk the sets, ordered by frequency and then by hash, form a tree
    whose nodes hold runs of grams. A set walks down the tree level by level;
    what it has in common with a node is counted once for all sets below it,
    and a subtree is left as soon as the grams remaining there can't reach the
    required overlap. A chunk returns only the links that connect its sets.
-5. Groups of more than two chunks are compared chunk by chunk, only as far as
+5. Clusters of more than two chunks are compared chunk by chunk, only as far as
    they aren't connected yet.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -32,6 +35,8 @@ from shelfcast.llm.words import mix, shingle_hashes, word_hashes
 
 #: Grams in a chunk of sets (about 8 MB); a larger set is a chunk of its own.
 CHUNK = 1 << 20
+#: Grams that are common enough to come last in the order, at most.
+COMMON = 1 << 17
 #: Grams in a node of the tree.
 RUN = 32
 
@@ -70,25 +75,25 @@ def gram_sets(docs: DataFrame, n: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, set_key long")
 
 
-_TIES = "gram long, set_key long, leader long, known int"
+_KNOWN = "gram long, set_key long, known int"
 
 
-def _ties(gram, set_key, leader, known) -> pa.RecordBatch:
-    return pa.record_batch([pa.array(gram, pa.int64()), pa.array(set_key, pa.int64()), pa.array(leader, pa.int64()), pa.array(known, pa.int32())], names=["gram", "set_key", "leader", "known"])
+def _rows(gram, set_key, known) -> pa.RecordBatch:
+    return pa.record_batch([pa.array(gram, pa.int64()), pa.array(set_key, pa.int64()), pa.array(known, pa.int32())], names=["gram", "set_key", "known"])
 
 
-def _credit(set_key: np.ndarray, leader: np.ndarray) -> pa.RecordBatch:
-    """One row per (set, leader) with the number of grams behind it; `gram` only spreads these rows."""
-    pairs, n = np.unique(np.column_stack((set_key, leader)), axis=0, return_counts=True) if len(set_key) else (np.zeros((0, 2), np.int64), [])
-    return _ties(pairs[:, 0], pairs[:, 0], pairs[:, 1], n)
+def _credit(set_key: np.ndarray) -> pa.RecordBatch:
+    """One row per set with the number of grams behind it; `gram` only spreads these rows."""
+    keys, n = np.unique(set_key, return_counts=True)
+    return _rows(keys, keys, n)
 
 
 def _firsts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.concatenate(([True], values[1:] != values[:-1]))) if len(values) else np.zeros(0, np.int64)
 
 
-def prefix_ties(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """(set_key, leader, known): prefix grams of a set that other sets have too, by the set that stands for them."""
+def known_grams(docs: DataFrame, n: int, percent: int) -> DataFrame:
+    """(set_key, known), to be summed by set: how many of a set's prefix grams other sets send too."""
 
     def send(batches):
         for batch in batches:
@@ -107,31 +112,79 @@ def prefix_ties(docs: DataFrame, n: int, percent: int) -> DataFrame:
             at = _firsts(gram)
             size = np.diff(np.append(at, len(gram)))
             # One row stands for the gram; known = -1 says that its sets here are already credited.
-            yield _ties(gram[at], key[at], key[at], np.where(size > 1, -1, 0))
-            many = np.repeat(size > 1, size)
-            yield _credit(key[many], np.repeat(key[at], size)[many])
+            yield _rows(gram[at], key[at], np.where(size > 1, -1, 0))
+            yield _credit(key[np.repeat(size > 1, size)])
 
     def gather(batches):
         for rows in whole_groups(batches, "gram"):
-            gram, key, leader, known = (rows[c].to_numpy() for c in ("gram", "set_key", "leader", "known"))
-            yield _ties(gram[known > 0], key[known > 0], leader[known > 0], known[known > 0])
+            gram, key, known = (rows[c].to_numpy() for c in ("gram", "set_key", "known"))
+            yield _rows(gram[known > 0], key[known > 0], known[known > 0])
             gram, key, known = gram[known <= 0], key[known <= 0], known[known <= 0]
             if not len(gram):
                 continue
             at = _firsts(gram)
             size = np.diff(np.append(at, len(gram)))
-            least, most = np.minimum.reduceat(key, at), np.maximum.reduceat(key, at)
-            shared = np.repeat((least != most) | (np.minimum.reduceat(known, at) < 0), size)
-            leader = np.repeat(least, size)
-            fresh = shared & (known == 0)
-            yield _credit(key[fresh], leader[fresh])
-            tie = shared & (known < 0) & (key != leader)
-            pairs = np.unique(np.column_stack((key[tie], leader[tie])), axis=0)
-            yield _ties(pairs[:, 0], pairs[:, 0], pairs[:, 1], np.zeros(len(pairs), np.int32))
+            shared = (np.minimum.reduceat(key, at) != np.maximum.reduceat(key, at)) | (np.minimum.reduceat(known, at) < 0)
+            yield _credit(key[np.repeat(shared, size) & (known == 0)])
 
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = docs.select("text").mapInArrow(send, _TIES).repartition(parts, "gram").sortWithinPartitions("gram")
-    return rows.mapInArrow(gather, _TIES).select("set_key", "leader", "known")
+    rows = docs.select("text").mapInArrow(send, _KNOWN).repartition(parts, "gram").sortWithinPartitions("gram")
+    return rows.mapInArrow(gather, _KNOWN).select("set_key", "known")
+
+
+def _common_grams(full: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Grams in so many sets that at most COMMON can be, in order, and the number of sets of each."""
+
+    def count(batches):
+        for batch in batches:
+            grams = b"".join(batch.column("grams").to_pylist())
+            gram, times = np.unique(np.frombuffer(grams, np.int64), return_counts=True)
+            yield pa.record_batch([pa.array(gram), pa.array(times, pa.int64())], names=["gram", "times"])
+
+    total = full.agg(F.sum("n")).first()[0] or 0
+    counts = full.select("grams").mapInArrow(count, "gram long, times long").groupBy("gram").agg(F.sum("times").alias("times"))
+    rows = counts.filter(F.col("times") > max(2, total // COMMON)).toPandas().sort_values("gram")
+    return rows["gram"].to_numpy(np.int64), rows["times"].to_numpy(np.int64)
+
+
+def _clusters(full: DataFrame, percent: int) -> DataFrame:
+    """(set_key, cluster): sets of about equal size that share one of their rarest grams; a set can be in several.
+
+    Similar sets share one of the first grams of any common order. Here common
+    grams come last, so those of a passage that many texts hold seldom count.
+    A cluster bears the smallest key of its sets, which makes the many grams
+    that near copies share one cluster.
+    """
+    common, times = _common_grams(full)
+    # A little wider than the ratio of similar sizes, so that these are never two bands apart.
+    width = (math.log(100 / percent) or 1.0) * (1 + 1e-9)
+
+    def send(batches):
+        for batch in batches:
+            tie, key, own = [], [], []
+            for k, grams in zip(batch.column("set_key").to_pylist(), batch.column("grams")):
+                gram = np.frombuffer(grams.as_py(), np.int64)
+                weight = np.zeros(len(gram), np.int64)
+                if len(common):
+                    at = np.minimum(np.searchsorted(common, gram), len(common) - 1)
+                    weight = np.where(common[at] == gram, times[at], 0)
+                first = gram[np.lexsort((gram, weight))[: _spare(len(gram), percent) + 1]].view(np.uint64)
+                band = int(math.log(len(gram)) / width)
+                for b in (band, band + 1):
+                    tie.append(mix(first + np.uint64(b * 0x9E3779B97F4A7C15 % 2**64)).view(np.int64))
+                    key.append(np.full(len(first), k))
+                    own.append(np.full(len(first), b == band))
+            if tie:
+                yield pa.record_batch([pa.array(np.concatenate(c)) for c in (tie, key, own)], names=["tie", "set_key", "own"])
+
+    ties = stored(full.select("set_key", "grams").mapInArrow(send, "tie long, set_key long, own boolean"), "gram-ties")
+    leaders = ties.groupBy("tie").agg(F.min("set_key").alias("cluster"), F.max("set_key").alias("last"), F.max("own").alias("own"), F.count(F.lit(1)).alias("sets"))
+    leaders = stored(leaders.filter("own and cluster <> last").select("tie", "cluster", "sets"), "gram-leaders")
+    # Ties of very many sets are few, so they are sent to the sets; the others meet theirs by a shuffle.
+    many = F.lit(max(2, ties.count() // COMMON))
+    often = F.broadcast(leaders.filter(F.col("sets") > many).select("tie", "cluster"))
+    seldom = ties.join(often, "tie", "left_anti").join(leaders.filter(F.col("sets") <= many), "tie")
+    return ties.join(often, "tie").select("set_key", "cluster").union(seldom.select("set_key", "cluster")).distinct()
 
 
 class Tree:
@@ -244,26 +297,20 @@ def ngram_components(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFram
     """
     own = stored(gram_sets(docs, n), "gram-sets")
     sets = own.filter("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("n")).filter("node is not null")
-    ties = stored(prefix_ties(docs, n, percent), "gram-ties")
-
-    counted = ties.filter("known > 0").groupBy("set_key", "leader").agg(F.sum("known").alias("known"))
-    able = counted.groupBy("set_key").agg(F.sum("known").alias("known"), F.count(F.lit(1)).alias("leaders")).join(sets, "set_key")
-    able = stored(able.withColumn("needed", F.expr(_needed(percent))).filter("known >= needed"), "gram-able")
-    # Leaders behind few of a set's grams, such as those of a common passage, can go: all that go hold less than
-    # half of what a similar pair shares, so one leader at least is left to both.
-    strong = counted.join(able.select("set_key", "leaders", "needed"), "set_key").filter("2 * known * leaders >= needed")
-    near = connected_components(strong.select("set_key", "leader").union(ties.filter("known = 0").select("set_key", "leader"))).withColumnRenamed("id", "set_key")
-    near = able.select("set_key", "node", "n").join(near, "set_key").withColumnRenamed("component", "cluster")
-    weight = near.groupBy("cluster").agg(F.sum("n").alias("grams"), F.count(F.lit(1)).alias("sets")).filter("sets > 1")
-    near = near.join(weight.select("cluster", F.ceil(F.col("grams") / CHUNK).cast("int").alias("chunks")), "cluster")
+    known = known_grams(docs, n, percent).groupBy("set_key").agg(F.sum("known").alias("known"))
+    able = stored(sets.join(known, "set_key").filter(F.col("known") >= F.expr(_needed(percent))).select("set_key", "node", "n"), "gram-able")
 
     def whole(batches):
         for batch in batches:
             grams = [s.tobytes() for _, s in _sets(batch.column("text"), n)]
-            yield pa.record_batch([batch.column("node"), batch.column("cluster"), batch.column("chunks"), batch.column("set_key"), pa.array(grams, pa.binary())], names=["node", "cluster", "chunks", "set_key", "grams"])
+            yield pa.record_batch([batch.column("node"), batch.column("set_key"), batch.column("n"), pa.array(grams, pa.binary())], names=["node", "set_key", "n", "grams"])
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text").join(near.select("node", "cluster", "chunks", "set_key"), "node")
-    full = stored(texts.mapInArrow(whole, "node long, cluster long, chunks int, set_key long, grams binary"), "gram-sets")
+    texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text").join(able, "node")
+    full = stored(texts.select("node", "set_key", "n", "text").mapInArrow(whole, "node long, set_key long, n long, grams binary"), "gram-sets")
+    near = stored(_clusters(full, percent), "gram-clusters")
+    weight = near.join(able, "set_key").groupBy("cluster").agg(F.sum("n").alias("grams"))
+    near = near.join(weight.select("cluster", F.ceil(F.col("grams") / CHUNK).cast("int").alias("chunks")), "cluster")
+    full = full.join(near, "set_key")
     full = full.withColumn("own", F.pmod(F.xxhash64("node"), "chunks").cast("int")).withColumn("label", F.col("node"))
 
     def dealt(rows: DataFrame, partners) -> DataFrame:

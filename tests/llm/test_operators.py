@@ -89,21 +89,42 @@ def test_packing_round_trip(bits):
     assert len(packed) == -(-1001 * bits // 8) and (tokens.unpack(packed, bits, 1001) == ids).all()
 
 
-def test_ngram_groups_equal_brute_force(docs, nothing):
+def brute_force_groups(texts: list[str | None], n: int, percent: int) -> list[tuple[int, int]]:
+    """Set size and smallest linked index of each text, from all pairs."""
     sets = []
-    for t in texts():
+    for t in texts:
         w = (t or "").lower().split()
-        sets.append({tuple(w[i : i + 4]) for i in range(len(w) - 3)} if len(w) > 3 else {tuple(w)} - {()})
+        sets.append({tuple(w[i : i + n]) for i in range(len(w) - n + 1)} if len(w) >= n else {tuple(w)} - {()})
     group = list(range(len(sets)))
     for i, a in enumerate(sets):
         for j, b in enumerate(sets[:i]):
-            if a and b and 100 * len(a & b) >= 85 * len(a | b):
+            if a and b and 100 * len(a & b) >= percent * len(a | b):
                 group = [min(group[i], group[j]) if g in (group[i], group[j]) else g for g in group]
-    got = {r.doc_id: r for r in ngram_join.ngram_components(docs, 4, 85).collect()}
-    assert [(got[i].n_shingles, got[i].component_id) for i in got] == [(len(sets[i]), group[i]) for i in got]
+    return [(len(s), g) for s, g in zip(sets, group)]
+
+
+def test_ngram_groups_equal_brute_force(docs, nothing):
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_join.ngram_components(docs, 4, 85).collect()}
+    assert [got[i] for i in range(len(got))] == brute_force_groups(texts(), 4, 85)
     assert ngram_join.ngram_components(nothing).count() == 0
 
 
+@pytest.mark.parametrize("chunk", [ngram_join.CHUNK, 500])
+def test_ngram_groups_among_shared_passages(spark, monkeypatch, chunk):
+    """Texts put together from the same passages, with copies that drift apart word by word."""
+    monkeypatch.setattr(ngram_join, "CHUNK", chunk)
+    pick = random.Random(5)
+    passages = [words(100 + i, 40) for i in range(6)]
+    made = [" ".join(pick.sample(passages, pick.choice([2, 3, 5]))) for _ in range(40)]
+    drift = words(50, 100).split()
+    for i in range(30):
+        drift[pick.randrange(100)] = f"new{i}"
+        made += [" ".join(drift), " ".join(drift[: 100 - i])]
+    rows = spark.createDataFrame(list(enumerate(made)), "doc_id long, text string")
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_join.ngram_components(rows, 5, 80).collect()}
+    assert [got[i] for i in range(len(made))] == brute_force_groups(made, 5, 80)
+
+
 def test_vectors_link_by_cosine_and_label(spark):
     rows = [(1, [1.0, 0.0], 1), (2, [2.0, 0.01], 1), (3, [1.0, 0.0], 2), (4, [0.0, 0.0], 1), (5, None, 1), (6, [float("nan"), 1.0], 1),
             (7, [1.0, 0.0], None), (8, [1.0, 0.0], 1), (9, [0.0, 1.0], 1), (10, [None, 1.0], 1)]
