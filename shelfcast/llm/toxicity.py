@@ -1,20 +1,20 @@
-"""Toxicity from class-conditional Kneser-Ney models of letters.
+"""Toxicity from class-conditional Kneser-Ney models of words and their stems.
 
-Two models, of toxic and of ordinary labelled documents, give each letter of
-a word a probability from the up to five characters before it in the word.
-Both interpolate with one shared model, which knows two characters before and
-counts, over all documents, how many different characters each letter triple
-follows. An expression that neither class has seen often therefore gets
-nearly equal likelihoods from both, while the stem of a toxic word counts in
-all its inflections.
+Two models, of toxic and of ordinary labelled documents, give each expression
+(a word, or its first 4 to 10 bytes, so that the stem of a toxic word counts
+in all its inflections) the share of documents that hold it, less a discount.
+What the discount sets free goes back by shared counts, taken over all
+documents: an expression that neither class has seen often gets nearly equal
+likelihoods from both.
 
 A document's evidence is the difference of the two log-likelihoods per word,
 over its whole text and for its two most toxic words, so that an insult in a
 long text isn't diluted. A logistic curve, fitted on labelled documents that
 the models have not seen, turns the evidence into a score from 0 to 1.
 
-All counts are kept in tables of fixed size, so what tasks receive is as
-large for any corpus (about 13 MB).
+Only expressions in at least RARE of the toxic documents can be evidence. A
+document holds a limited number of words on average, so the expressions that
+common, which tasks receive, are limited too, however large the corpus is.
 """
 
 from __future__ import annotations
@@ -25,143 +25,153 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.storage import stored
-from shelfcast.llm.tokens import _rows
 from shelfcast.llm.words import find_words, mix, text_runs
 
-#: Letters of the longest context, and the discount of every count.
-CONTEXT, DISCOUNT = 5, 0.75
+#: Bytes of the shortest and longest stem, and the discount of every count.
+STEMS, DISCOUNT = (4, 10), 0.75
+#: Share of documents below which an expression is smoothed as if it had that share.
+RARE = 0.004
 #: Labelled documents that the models and the score curve are fitted on at most, taken in the order of a hash.
 FIT_ROWS = 200_000
 
-# name -> (size, whether tables are merged by bitwise or instead of a sum)
-_TABLES = {
-    "shared": (32**3, True),
-    "gram0": (1 << 20, False), "context0": (1 << 18, False), "after0": (1 << 18, True),
-    "gram1": (1 << 20, False), "context1": (1 << 18, False), "after1": (1 << 18, True),
-}
-_BLOCK = 1 << 14
 _RUN = 1 << 23
-_COUNTS = "name string, block int, counts binary"
+_COUNTS = "expression long, toxic long, ordinary long, docs long"
 _EVIDENCE = "doc_id long, text_evidence double, top_evidence double, next_evidence double"
 
-# Letters keep their lower-case byte; all else parts words.
-_LETTER = np.array([b + 32 * (65 <= b <= 90) if chr(b).isalpha() or b >= 128 else 0 for b in range(256)], np.uint64)
-_APART = _LETTER == 0
+# All but letters parts words.
+_APART = np.array([b < 128 and not chr(b).isalpha() for b in range(256)])
 
 
 class _Words:
-    """The distinct words of a run of texts and the table slots of their letters."""
+    """The distinct words of a run of texts and their expressions."""
 
     def __init__(self, data: np.ndarray, at: np.ndarray):
+        data = data | (32 * ((data >= 65) & (data <= 90))).astype(np.uint8)
+        accented = np.flatnonzero((data[:-1] == 0xC3) & (data[1:] >= 0x80) & (data[1:] < 0x9F)) + 1
+        data[accented] += 32  # capitals such as É
         h, start, end, self.bounds = find_words(data, at, _APART)
-        _, first, self.each = np.unique(h, return_index=True, return_inverse=True)
-        size = (end - start)[first]
-        self.start = np.cumsum(size) - size
-        self.word = np.repeat(np.arange(len(first)), size)
-        depth = np.arange(len(self.word)) - self.start[self.word]
-        letter = _LETTER[data[np.repeat(start[first] - self.start, size) + np.arange(len(self.word))]]
-        before = [np.where(k <= depth, np.concatenate((letter[:0], np.zeros(k, np.uint64), letter))[: len(letter)], 0).astype(np.uint64) for k in range(CONTEXT + 1)]
-        context = np.zeros(len(letter), np.uint64)
-        for x in before[1:]:
-            context = context * np.uint64(257) + x
-        self.context = (mix(context.copy()) >> np.uint64(46)).astype(np.int64)
-        self.gram = (mix(context * np.uint64(257) + letter) >> np.uint64(44)).astype(np.int64)
-        near = [(x & np.uint64(31)).astype(np.int64) for x in before[:4]]
-        self.short = near[2] << 10 | near[1] << 5 | near[0]
-        self.follows = np.uint32(1) << near[3].astype(np.uint32)
-        self.letter_bit = np.uint32(1) << near[0].astype(np.uint32)
-
-
-def _count(tables: dict[str, np.ndarray], words: _Words, toxic: np.ndarray) -> None:
-    """Add a run; toxic: 0 or 1 for each labelled text, else -1."""
-    np.bitwise_or.at(tables["shared"], words.short, words.follows)
-    per_word = np.repeat(toxic, np.diff(words.bounds))
-    for c in (0, 1):
-        times = np.bincount(words.each[per_word == c], minlength=len(words.start))[words.word]
-        seen = times > 0
-        tables[f"gram{c}"] += np.bincount(words.gram[seen], times[seen], 1 << 20).astype(np.int64)
-        tables[f"context{c}"] += np.bincount(words.context[seen], times[seen], 1 << 18).astype(np.int64)
-        np.bitwise_or.at(tables[f"after{c}"], words.context[seen], words.letter_bit[seen])
-
-
-def _empty() -> dict[str, np.ndarray]:
-    return {name: np.zeros(n, np.uint32 if bits else np.int64) for name, (n, bits) in _TABLES.items()}
-
-
-def letter_counts(docs: DataFrame, labelled: dict[int, int]) -> dict[str, np.ndarray]:
-    """The count tables of all documents; `labelled` has the class of at most FIT_ROWS doc_ids."""
-    ids = np.array(sorted(labelled), np.int64)
-    classes = np.array([labelled[i] for i in ids], np.int64)
-
-    def count(batches):
-        tables = _empty()
-        for batch in batches:
-            own = batch.column("doc_id").fill_null(-1).to_numpy(zero_copy_only=False)
-            known = batch.column("doc_id").is_valid().to_numpy(zero_copy_only=False)
-            toxic = np.full(len(own), -1)
-            if len(ids):
-                at = np.searchsorted(ids, own).clip(max=len(ids) - 1)
-                toxic = np.where(known & (ids[at] == own), classes[at], -1)
-            for first, data, offsets in text_runs(batch.column("text"), _RUN):
-                _count(tables, _Words(data, offsets), toxic[first : first + len(offsets) - 1])
-        for name, table in tables.items():
-            for a in range(0, len(table), _BLOCK):
-                if (part := table[a : a + _BLOCK]).any():
-                    yield _rows(_COUNTS, [(name, a // _BLOCK, part.tobytes())])
-
-    def merge(batches):
-        merged: dict[tuple, np.ndarray] = {}
-        for batch in batches:
-            for name, block, counts in zip(*(c.to_pylist() for c in batch.columns)):
-                bits = _TABLES[name][1]
-                part = np.frombuffer(counts, np.uint32 if bits else np.int64)
-                old = merged.get((name, block), np.zeros(len(part), part.dtype))
-                merged[name, block] = old | part if bits else old + part
-        yield _rows(_COUNTS, [(*key, part.tobytes()) for key, part in merged.items()])
-
-    out = _empty()
-    n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    for r in docs.select("doc_id", "text").mapInArrow(count, _COUNTS).repartition(n, "name", "block").mapInArrow(merge, _COUNTS).collect():
-        out[r.name][r.block * _BLOCK : (r.block + 1) * _BLOCK] = np.frombuffer(r.counts, out[r.name].dtype)
-    return out
-
-
-def _model(tables: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
-    follows = np.bitwise_count(tables["shared"]).reshape(32**2, 32).astype(np.float64) + 0.01
-    out = {"base": (follows / follows.sum(axis=1, keepdims=True)).ravel().astype(np.float32)}
-    for c in (0, 1):
-        out |= {f"n{c}": tables[f"gram{c}"].astype(np.float32), f"of{c}": tables[f"context{c}"].astype(np.float32)}
-        out[f"left{c}"] = (DISCOUNT * np.bitwise_count(tables[f"after{c}"])).astype(np.float32)
-    return out
-
-
-def _word_evidence(model: dict[str, np.ndarray], words: _Words) -> np.ndarray:
-    """Toxic minus ordinary log-likelihood of each distinct word."""
-    base, logs = model["base"][words.short], []
-    for c in (0, 1):
-        of = model[f"of{c}"][words.context]
-        held = np.maximum(model[f"n{c}"][words.gram] - DISCOUNT, 0) + model[f"left{c}"][words.context] * base
-        logs.append(np.log(np.where(of > 0, held / np.maximum(of, 1), base)))
-    return np.add.reduceat(logs[1] - logs[0], words.start) if len(words.start) else np.zeros(0)
-
-
-def evidence(docs: DataFrame, tables: dict[str, np.ndarray]) -> DataFrame:
+        whole, first, self.each = np.unique(h, return_index=True, return_inverse=True)
+        start, size = start[first], (end - start)[first]
+        owner, found = [np.arange(len(whole))], [whole]
+        long_enough, stem = owner[0], np.zeros(len(whole), np.uint64)
+        for k in range(STEMS[1]):
+            here = size[long_enough] > k
+            long_enough, stem = long_enough[here], stem[here] * np.uint64(257) + data[start[long_enough[here]] + k]
+            if k + 1 >= STEMS[0]:
+                owner.append(long_enough)
+                found.append(mix(stem + np.uint64(k)))
+        self.owner, self.expression = np.concatenate(owner), np.concatenate(found).view(np.int64)
+        self.n = len(whole)
+
+
+class _Lexicon:
+    """Places of known expressions in a sorted array."""
+
+    def __init__(self, expressions: np.ndarray):
+        self.known = expressions
+        self.flags = np.zeros(1 << 22, bool)
+        self.flags[expressions & (1 << 22) - 1] = True
+
+    def find(self, words: _Words) -> tuple[np.ndarray, np.ndarray]:
+        """(word, place) of each known expression of each distinct word."""
+        maybe = np.flatnonzero(self.flags[words.expression & (1 << 22) - 1])
+        wanted = words.expression[maybe]
+        place = np.searchsorted(self.known, wanted).clip(max=max(len(self.known) - 1, 0))
+        hit = self.known[place] == wanted if len(self.known) else np.zeros(0, bool)
+        return words.owner[maybe[hit]], place[hit]
+
+
+def _holders(words: _Words, word: np.ndarray, place: np.ndarray, chosen: np.ndarray, n: int) -> np.ndarray:
+    """How many of the chosen texts hold each of `n` expressions, given the (word, place) pairs."""
+    text = np.repeat(np.arange(len(words.bounds) - 1), np.diff(words.bounds))
+    own = chosen[text]
+    pairs = np.unique(text[own] * words.n + words.each[own])
+    order = np.argsort(word, kind="stable")
+    place, first = place[order], np.searchsorted(word[order], np.arange(words.n + 1))
+    size = np.diff(first)[pairs % max(words.n, 1)]
+    at = np.repeat(first[pairs % max(words.n, 1)] - (np.cumsum(size) - size), size) + np.arange(size.sum())
+    held = np.unique(np.repeat(pairs // max(words.n, 1), size) * n + place[at])
+    return np.bincount(held % max(n, 1), minlength=n)
+
+
+def _runs(batches, classes: dict[int, int]):
+    """Yields (words, class of each text or -1) for runs of texts."""
+    for batch in batches:
+        toxic = np.array([classes.get(i, -1) for i in batch.column("doc_id").to_pylist()], np.int64)
+        for first, data, at in text_runs(batch.column("text"), _RUN):
+            yield _Words(data, at), toxic[first : first + len(at) - 1]
+
+
+def _counted(expressions: np.ndarray, *counts: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch([pa.array(x, pa.int64()) for x in (expressions, *counts)], names=[x.split()[0] for x in _COUNTS.split(", ")])
+
+
+def expression_evidence(docs: DataFrame, classes: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
+    """Expressions, sorted, and the toxic minus ordinary log-likelihood of each; `classes` has the class of at most FIT_ROWS doc_ids."""
+    spark = docs.sparkSession
+    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    toxic_ids = spark.createDataFrame([(i,) for i, toxic in classes.items() if toxic], "doc_id long")
+    labelled = spark.sparkContext.broadcast(classes)
+
+    def count_toxic(batches):
+        for words, toxic in _runs(batches, labelled.value):
+            known, place = np.unique(words.expression, return_inverse=True)
+            n = _holders(words, words.owner, place, toxic == 1, len(known))
+            yield _counted(known, n, 0 * n, 0 * n)
+
+    least = max(2, RARE * toxic_ids.count())
+    common = docs.join(F.broadcast(toxic_ids), "doc_id").mapInArrow(count_toxic, _COUNTS)
+    common = common.groupBy("expression").agg(F.sum("toxic").alias("toxic")).filter(F.col("toxic") >= least).select("expression").toArrow()
+    lexicon = spark.sparkContext.broadcast(np.sort(common["expression"].to_numpy()))
+
+    def count_all(batches):
+        known = _Lexicon(lexicon.value)
+        total = np.zeros((3, len(known.known)), np.int64)
+        sizes = np.zeros(3, np.int64)
+        for words, toxic in _runs(batches, labelled.value):
+            found = known.find(words)
+            for row, chosen in enumerate((toxic == 1, toxic == 0, toxic == toxic)):
+                sizes[row] += chosen.sum()
+                if chosen.any():
+                    total[row] += _holders(words, *found, chosen, len(known.known))
+        seen = total[2] > 0
+        yield _counted(known.known[seen], *total[:, seen])
+        yield _counted(np.zeros(1, np.int64), *sizes[:, None])  # expression 0 stands for the documents themselves
+
+    sums = docs.mapInArrow(count_all, _COUNTS).groupBy("expression").agg(*(F.sum(c).alias(c) for c in ("toxic", "ordinary", "docs"))).orderBy("expression").toArrow()
+    expressions, *counts = (sums[c].to_numpy() for c in ("expression", "toxic", "ordinary", "docs"))
+    own = expressions != 0
+    sizes = [max(int(c[~own].sum()), 1) for c in counts]
+    toxic, ordinary, everywhere = (c[own] for c in counts)
+    shared = np.maximum(everywhere / sizes[2], RARE)
+    likelihoods = []
+    for n, size in ((toxic, sizes[0]), (ordinary, sizes[1])):
+        freed = DISCOUNT * (n > 0).sum() / max(n.sum(), 1) if n.any() else 1.0
+        likelihoods.append(np.maximum(n - DISCOUNT, 0) / size + freed * shared)
+    return expressions[own], np.log(likelihoods[0] / likelihoods[1])
+
+
+def evidence(docs: DataFrame, expressions: np.ndarray, weights: np.ndarray) -> DataFrame:
     """Per document: evidence per word of the whole text, and that of its two most toxic distinct words."""
-    model = docs.sparkSession.sparkContext.broadcast(_model(tables))
+    model = docs.sparkSession.sparkContext.broadcast((expressions, weights))
 
     def score(batches):
+        known, weights = _Lexicon(model.value[0]), model.value[1]
         for batch in batches:
             out = np.zeros((3, batch.num_rows))
-            for first, data, offsets in text_runs(batch.column("text"), _RUN):
-                words = _Words(data, offsets)
-                each = _word_evidence(model.value, words)[words.each]
+            for first, data, at in text_runs(batch.column("text"), _RUN):
+                words = _Words(data, at)
+                word, place = known.find(words)
+                best = np.full(words.n, -np.inf)
+                np.maximum.at(best, word, weights[place])  # a word is as toxic as its most toxic stem
+                each = np.where(np.isfinite(best), best, 0)[words.each]
                 some = np.flatnonzero(np.diff(words.bounds))
                 if not len(some):
                     continue
-                at, n = words.bounds[some], np.diff(words.bounds)[some]
-                top = np.maximum.reduceat(each, at)
+                start, n = words.bounds[some], np.diff(words.bounds)[some]
+                top = np.maximum.reduceat(each, start)
                 rest = np.where(each == np.repeat(top, n), np.minimum(each, 0), each)
-                out[:, first + some] = np.add.reduceat(each, at) / n, top, np.maximum.reduceat(rest, at)
+                out[:, first + some] = np.add.reduceat(each, start) / n, top, np.maximum.reduceat(rest, start)
             yield pa.record_batch([batch.column("doc_id").cast(pa.int64()), *map(pa.array, out)], names=[x.split()[0] for x in _EVIDENCE.split(", ")])
 
     return docs.select("doc_id", "text").mapInArrow(score, _EVIDENCE)
@@ -198,8 +208,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5
     usable = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("int"), fold.alias("fold")).filter("fold <> 0 and toxic in (0, 1)")
     sample = {r.doc_id: r for r in usable.orderBy(F.xxhash64("doc_id"), "toxic").limit(FIT_ROWS).collect()}
-    tables = letter_counts(docs, {i: r.toxic for i, r in sample.items() if r.fold < 4})
-    found = stored(evidence(docs, tables), "toxicity")
+    known = expression_evidence(docs, {i: r.toxic for i, r in sample.items() if r.fold < 4})
+    found = stored(evidence(docs, *known), "toxicity")
     features = found.columns[1:]
     curve = docs.sparkSession.createDataFrame([(i, r.toxic) for i, r in sample.items() if r.fold == 4], "doc_id long, toxic int")
     rows = np.array(found.join(F.broadcast(curve), "doc_id").select(*features, "toxic").limit(FIT_ROWS).collect(), float).reshape(-1, len(features) + 1)
