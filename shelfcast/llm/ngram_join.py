@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.components import connected_components
 from shelfcast.llm.storage import stored, whole_groups
-from shelfcast.llm.words import mix, shingle_hashes, word_hashes
+from shelfcast.llm.words import distinct, mix, shingle_hashes, word_hashes
 
 #: Grams in a chunk of sets (about 8 MB); a larger set is a chunk of its own.
 CHUNK = 1 << 20
@@ -46,7 +46,7 @@ def _sets(texts: pa.Array, n: int):
     for first, words, bounds in word_hashes(texts):
         grams, at = shingle_hashes(words, bounds, n)
         for i in range(len(at) - 1):
-            yield first + i, np.unique(grams[at[i] : at[i + 1]])
+            yield first + i, distinct(grams[at[i] : at[i + 1]])
 
 
 def _set_key(grams: np.ndarray) -> int:

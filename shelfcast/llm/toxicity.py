@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.storage import stored
-from shelfcast.llm.words import find_words, mix, text_runs
+from shelfcast.llm.words import distinct, find_words, mix, text_runs
 
 #: Bytes of the shortest and longest stem, and the discount of every count.
 STEMS, DISCOUNT = (4, 10), 0.75
@@ -34,7 +34,6 @@ RARE = 0.004
 #: Labelled documents that the models and the score curve are fitted on at most, taken in the order of a hash.
 FIT_ROWS = 200_000
 
-_RUN = 1 << 23
 _COUNTS = "expression long, toxic long, ordinary long, docs long"
 _EVIDENCE = "doc_id long, text_evidence double, top_evidence double, next_evidence double"
 
@@ -81,24 +80,25 @@ class _Lexicon:
         return words.owner[maybe[hit]], place[hit]
 
 
-def _holders(words: _Words, word: np.ndarray, place: np.ndarray, chosen: np.ndarray, n: int) -> np.ndarray:
-    """How many of the chosen texts hold each of `n` expressions, given the (word, place) pairs."""
+def _holders(words: _Words, word: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct (text, place) pairs of the texts' words, given the (word, place) pairs of the distinct words."""
+    if not len(word):
+        return word, place
     text = np.repeat(np.arange(len(words.bounds) - 1), np.diff(words.bounds))
-    own = chosen[text]
-    pairs = np.unique(text[own] * words.n + words.each[own])
+    text, own = np.divmod(distinct(text * words.n + words.each), words.n)
     order = np.argsort(word, kind="stable")
     place, first = place[order], np.searchsorted(word[order], np.arange(words.n + 1))
-    size = np.diff(first)[pairs % max(words.n, 1)]
-    at = np.repeat(first[pairs % max(words.n, 1)] - (np.cumsum(size) - size), size) + np.arange(size.sum())
-    held = np.unique(np.repeat(pairs // max(words.n, 1), size) * n + place[at])
-    return np.bincount(held % max(n, 1), minlength=n)
+    size = np.diff(first)[own]
+    at = np.repeat(first[own] - (np.cumsum(size) - size), size) + np.arange(size.sum())
+    width = int(place.max()) + 1
+    return np.divmod(distinct(np.repeat(text, size) * width + place[at]), width)
 
 
 def _runs(batches, classes: dict[int, int]):
     """Yields (words, class of each text or -1) for runs of texts."""
     for batch in batches:
         toxic = np.array([classes.get(i, -1) for i in batch.column("doc_id").to_pylist()], np.int64)
-        for first, data, at in text_runs(batch.column("text"), _RUN):
+        for first, data, at in text_runs(batch.column("text")):
             yield _Words(data, at), toxic[first : first + len(at) - 1]
 
 
@@ -114,9 +114,9 @@ def expression_evidence(docs: DataFrame, classes: dict[int, int]) -> tuple[np.nd
     labelled = spark.sparkContext.broadcast(classes)
 
     def count_toxic(batches):
-        for words, toxic in _runs(batches, labelled.value):
+        for words, _ in _runs(batches, labelled.value):
             known, place = np.unique(words.expression, return_inverse=True)
-            n = _holders(words, words.owner, place, toxic == 1, len(known))
+            n = np.bincount(_holders(words, words.owner, place)[1], minlength=len(known))
             yield _counted(known, n, 0 * n, 0 * n)
 
     least = max(2, RARE * toxic_ids.count())
@@ -129,11 +129,10 @@ def expression_evidence(docs: DataFrame, classes: dict[int, int]) -> tuple[np.nd
         total = np.zeros((3, len(known.known)), np.int64)
         sizes = np.zeros(3, np.int64)
         for words, toxic in _runs(batches, labelled.value):
-            found = known.find(words)
+            text, place = _holders(words, *known.find(words))
             for row, chosen in enumerate((toxic == 1, toxic == 0, toxic == toxic)):
                 sizes[row] += chosen.sum()
-                if chosen.any():
-                    total[row] += _holders(words, *found, chosen, len(known.known))
+                total[row] += np.bincount(place[chosen[text]], minlength=len(known.known))
         seen = total[2] > 0
         yield _counted(known.known[seen], *total[:, seen])
         yield _counted(np.zeros(1, np.int64), *sizes[:, None])  # expression 0 stands for the documents themselves
@@ -159,7 +158,7 @@ def evidence(docs: DataFrame, expressions: np.ndarray, weights: np.ndarray) -> D
         known, weights = _Lexicon(model.value[0]), model.value[1]
         for batch in batches:
             out = np.zeros((3, batch.num_rows))
-            for first, data, at in text_runs(batch.column("text"), _RUN):
+            for first, data, at in text_runs(batch.column("text")):
                 words = _Words(data, at)
                 word, place = known.find(words)
                 best = np.full(words.n, -np.inf)

@@ -51,6 +51,12 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h
 
 
+def distinct(x: np.ndarray) -> np.ndarray:
+    """Sorted distinct values; on many values several times as fast as np.unique, which hashes them."""
+    x = np.sort(x)
+    return x[np.concatenate(([True], x[1:] != x[:-1]))[: len(x)]]
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """(all bytes, offsets of each text) of a string column; null texts are empty."""
     texts = texts.combine_chunks() if isinstance(texts, pa.ChunkedArray) else texts
