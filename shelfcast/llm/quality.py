@@ -73,6 +73,10 @@ def views(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text", F.col("n_chars").cast("double"), *slots).mapInArrow(run, _SCHEMA)
 
 
+def _matrix(rows: pa.ChunkedArray, n: int, width: int = -1) -> np.ndarray:
+    return rows.combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(n, width)
+
+
 def _logits(x: np.ndarray, w: np.ndarray) -> np.ndarray:
     return np.clip(x @ w[:-1] + w[-1], -30, 30)
 
@@ -107,15 +111,15 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5
     found = stored(views(docs).withColumn("fold", fold), "quality")
     marked = labels.select(F.col("doc_id").cast("long"), F.col("quality").cast("int")).filter("doc_id is not null and quality in (0, 1)")
-    usable = found.join(marked, "doc_id").filter("fold <> 0").orderBy(F.xxhash64("doc_id")).limit(FIT_ROWS).collect()
-    pool = found.join(marked, "doc_id", "left_anti").filter("fold <> 0").orderBy(F.xxhash64("doc_id")).limit(POOL_ROWS).select("content", "page").collect()
+    usable = found.join(marked, "doc_id").filter("fold <> 0").orderBy(F.xxhash64("doc_id")).limit(FIT_ROWS).select("content", "page", "quality", "fold").toArrow()
+    pool = found.join(marked, "doc_id", "left_anti").filter("fold <> 0").orderBy(F.xxhash64("doc_id")).limit(POOL_ROWS).select("content", "page").toArrow()
 
-    y, last = np.array([r.quality for r in usable]), np.array([r.fold == 4 for r in usable])
+    y, last = usable["quality"].to_numpy(), usable["fold"].to_numpy() == 4
     share = float(y.mean()) if len(y) else 0.5
     if len(set(y[~last])) < 2 or len(set(y[last])) < 2:
         return found.select("doc_id", F.coalesce(F.col("fold") == 0, F.lit(False)).alias("held_out"), F.lit(share).alias("score"), F.lit(int(share >= 0.5)).alias("good"))
-    seen = [np.array([r[v] for r in usable]) for v in ("content", "page")]
-    rest = [np.array([r[v] for r in pool]).reshape(len(pool), x.shape[1]) for v, x in zip(("content", "page"), seen)]
+    seen = [_matrix(usable[v], len(usable)) for v in ("content", "page")]
+    rest = [_matrix(pool[v], len(pool), x.shape[1]) for v, x in zip(("content", "page"), seen)]
     weights = co_train([x[~last] for x in seen], y[~last], rest)
     joint = fit_logistic(np.column_stack([_logits(x[last], w) for x, w in zip(seen, weights)]), y[last].astype(float))
 
