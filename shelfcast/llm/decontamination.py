@@ -1,10 +1,12 @@
 """Benchmark items that documents contain, found by SimHash over item-sized windows.
 
 A window of a document as long as an item gets a 64-bit SimHash of its
-weighted shingles. Fingerprints are cut into blocks; two that differ in at
+shingles, each weighted by its count in the window. Fingerprints are cut into blocks; two that differ in at
 most RADIUS bits differ in few bits of at least one block, so looking up each
 block with that tolerance finds every item within the radius. Each candidate
 is then verified by the exact weighted Jaccard similarity of its shingles.
+Weights don't depend on the other items, so a passage that many items share
+is found as surely as any other.
 
 Windows without a single shingle of the items can't be similar to any, so
 only documents that hold one are fingerprinted, for the lengths of the items
@@ -35,21 +37,20 @@ LEAKS = "doc_id long, item_id long, similarity double, first_word long, n_words
 _APART = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
 
-def _weighted(grams: np.ndarray, weights: np.ndarray) -> np.ndarray:
+def _votes(grams: np.ndarray) -> np.ndarray:
     """Running sums of the 64 signed bit votes of the shingles."""
     bits = np.unpackbits(grams.astype("<u8").view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-    votes = np.where(bits, weights[:, None], -weights[:, None])
-    return np.concatenate((np.zeros((1, 64)), np.cumsum(votes, axis=0)))
+    return np.concatenate((np.zeros((1, 64), np.int64), np.cumsum(2 * bits.astype(np.int64) - 1, axis=0)))
 
 
 def _fingerprints(votes: np.ndarray) -> np.ndarray:
-    return np.packbits(votes > 1e-9, axis=1, bitorder="little").view("<u8").ravel()
+    return np.packbits(votes > 0, axis=1, bitorder="little").view("<u8").ravel()
 
 
-def _similarity(a: dict[int, int], b: dict[int, int], weight) -> float:
+def _similarity(a: dict[int, int], b: dict[int, int]) -> float:
     """Weighted Jaccard similarity of two multisets."""
-    both = sum(weight(g) * min(n, b[g]) for g, n in a.items() if g in b)
-    either = sum(weight(g) * n for g, n in a.items()) + sum(weight(g) * n for g, n in b.items()) - both
+    both = sum(min(n, b[g]) for g, n in a.items() if g in b)
+    either = sum(a.values()) + sum(b.values()) - both
     return both / either if either else 0.0
 
 
@@ -60,10 +61,10 @@ def _bag(grams: np.ndarray) -> dict[int, int]:
 class _Length:
     """Items of one length in words, with their multi-index of fingerprint blocks."""
 
-    def __init__(self, items: list[tuple], weigh):
+    def __init__(self, items: list[tuple]):
         self.ids = [i for i, _ in items]
         self.bags = [_bag(g) for _, g in items]
-        self.prints = _fingerprints(np.array([_weighted(g, weigh(g))[-1] for _, g in items]))
+        self.prints = _fingerprints(np.array([_votes(g)[-1] for _, g in items]))
         self.blocks = []
         for a, b in zip(CUTS[:-1], CUTS[1:]):
             own = (self.prints >> np.uint64(a)) & np.uint64(2 ** (b - a) - 1)
@@ -91,11 +92,7 @@ class Items:
             if len(words):
                 n = min(SHINGLE, len(words))
                 grams.setdefault(n, []).append((item_id, len(words), shingle_hashes(words, bounds, n)[0]))
-        held = np.concatenate([np.unique(g) for own in grams.values() for _, _, g in own] or [np.zeros(0, np.uint64)])
-        known, times = np.unique(held, return_counts=True)
-        self.weights = dict(zip(known.tolist(), np.log1p(len(items) / times).tolist()))
-        self.full = float(np.log1p(len(items)))  # a shingle that many items share says less
-        self.lengths = {n: {m: _Length([(i, g) for i, k, g in own if k == m], self.weigh) for m in {k for _, k, _ in own}} for n, own in grams.items()}
+        self.lengths = {n: {m: _Length([(i, g) for i, k, g in own if k == m]) for m in {k for _, k, _ in own}} for n, own in grams.items()}
         self.index = {}
         for n, own in grams.items():
             gram = np.concatenate([g for _, _, g in own])
@@ -105,9 +102,6 @@ class Items:
             flags[(gram >> np.uint64(44)).astype(np.int64)] = True
             self.index[n] = pairs[:, 0], pairs[:, 1].astype(np.int64), flags
 
-    def weigh(self, grams: np.ndarray) -> np.ndarray:
-        return np.array([self.weights.get(g, self.full) for g in grams.tolist()])
-
     def search(self, words: np.ndarray, bounds: np.ndarray, least: float):
         """Yields (text, item_id, similarity, first word, words) of the best window for each item found in each text."""
         for n, lengths in self.lengths.items():
@@ -126,10 +120,10 @@ class Items:
                     if bounds[text + 1] - bounds[text] < n or len(own) < 1:
                         continue
                     size = min(size, len(own))  # a text shorter than the item is one window
-                    votes = _weighted(own, self.weigh(own)) if votes is None else votes
+                    votes = _votes(own) if votes is None else votes
                     items = lengths[m]
                     for w, i in zip(*(x.tolist() for x in items.near(_fingerprints(votes[size:] - votes[:-size])))):
-                        score = _similarity(_bag(own[w : w + size]), items.bags[i], lambda g: self.weights.get(g, self.full))
+                        score = _similarity(_bag(own[w : w + size]), items.bags[i])
                         if score >= least and score > best.get((m, i), (0,))[0]:
                             best[m, i] = score, w, size + n - 1
                 for (m, i), (score, w, size) in best.items():

@@ -176,6 +176,17 @@ def test_benchmark_passages_are_found_and_clean_documents_left(spark, docs, noth
     assert decontamination.benchmark_leaks(nothing, bench).count() == 0
 
 
+def test_edited_copy_of_a_passage_that_many_items_share_is_found(spark):
+    item = words(70, 100)
+    edited = item.split()
+    edited[50] = "edited"
+    bench = [(i, item if i < 66 else words(i + 100, 30)) for i in range(200)]
+    docs = spark.createDataFrame([(1, " ".join(edited)), (2, words(71, 100))], "doc_id long, text string")
+    got = decontamination.benchmark_leaks(docs, spark.createDataFrame(bench, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in got} == {(1, i) for i in range(66)}
+    assert all(math.isclose(r.similarity, 91 / 101) for r in got)
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     rows = []
