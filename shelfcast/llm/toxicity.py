@@ -3,18 +3,20 @@
 Two models, of toxic and of ordinary labelled documents, give each expression
 (a word, or its first 4 to 10 bytes, so that the stem of a toxic word counts
 in all its inflections) the share of documents that hold it, less a discount.
-What the discount sets free goes back by shared counts, taken over all
-documents: an expression that neither class has seen often gets nearly equal
-likelihoods from both.
+Both back off to shared counts, taken over the documents of both classes. The
+shared counts weigh as much as BACKOFF documents that hold the expression, so
+a rare expression says little after one document and much after dozens,
+however many documents there are.
 
 A document's evidence is the difference of the two log-likelihoods per word,
 over its whole text and for its two most toxic words, so that an insult in a
 long text isn't diluted. A logistic curve, fitted on labelled documents that
 the models have not seen, turns the evidence into a score from 0 to 1.
 
-Only expressions in at least RARE of the toxic documents can be evidence. A
-document holds a limited number of words on average, so the expressions that
-common, which tasks receive, are limited too, however large the corpus is.
+Every expression of the labelled documents stays in a table that grows with
+them. Tasks receive the common ones, whose number is limited because a
+document holds a limited number of words on average; words with rarer
+expressions are joined to the table.
 """
 
 from __future__ import annotations
@@ -29,13 +31,16 @@ from shelfcast.llm.words import distinct, find_words, mix, text_runs
 
 #: Bytes of the shortest and longest stem, and the discount of every count.
 STEMS, DISCOUNT = (4, 10), 0.75
-#: Share of documents below which an expression is smoothed as if it had that share.
-RARE = 0.004
-#: Labelled documents that the models and the score curve are fitted on at most, taken in the order of a hash.
+#: Documents holding an expression that the shared counts add to each class.
+BACKOFF = 0.5
+#: Share of the labelled documents from which an expression is common: sent to the tasks instead of joined.
+COMMON = 3e-5
+#: Labelled documents that the score curve is fitted on at most, taken in the order of a hash.
 FIT_ROWS = 200_000
 
-_COUNTS = "expression long, toxic long, ordinary long, docs long"
-_EVIDENCE = "doc_id long, text_evidence double, top_evidence double, next_evidence double"
+_COUNTS = "expression long, toxic long, ordinary long"
+# Either the words of a text with common expressions only (word -1), or one rarer expression of one of its other words.
+_PARTS = "row long, word long, expression long, times long, top double, next double, total double, words long, doc_id long"
 
 # All but letters parts words.
 _APART = np.array([b < 128 and not chr(b).isalpha() for b in range(256)])
@@ -71,109 +76,131 @@ class _Lexicon:
         self.flags = np.zeros(1 << 22, bool)
         self.flags[expressions & (1 << 22) - 1] = True
 
-    def find(self, words: _Words) -> tuple[np.ndarray, np.ndarray]:
-        """(word, place) of each known expression of each distinct word."""
-        maybe = np.flatnonzero(self.flags[words.expression & (1 << 22) - 1])
-        wanted = words.expression[maybe]
+    def find(self, expressions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(index, place) of each of the expressions that is known."""
+        maybe = np.flatnonzero(self.flags[expressions & (1 << 22) - 1])
+        wanted = expressions[maybe]
         place = np.searchsorted(self.known, wanted).clip(max=max(len(self.known) - 1, 0))
         hit = self.known[place] == wanted if len(self.known) else np.zeros(0, bool)
-        return words.owner[maybe[hit]], place[hit]
+        return maybe[hit], place[hit]
 
 
-def _holders(words: _Words, word: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct (text, place) pairs of the texts' words, given the (word, place) pairs of the distinct words."""
-    if not len(word):
-        return word, place
-    text = np.repeat(np.arange(len(words.bounds) - 1), np.diff(words.bounds))
-    text, own = np.divmod(distinct(text * words.n + words.each), words.n)
-    order = np.argsort(word, kind="stable")
-    place, first = place[order], np.searchsorted(word[order], np.arange(words.n + 1))
-    size = np.diff(first)[own]
-    at = np.repeat(first[own] - (np.cumsum(size) - size), size) + np.arange(size.sum())
-    width = int(place.max()) + 1
-    return np.divmod(distinct(np.repeat(text, size) * width + place[at]), width)
+def _members(owner: np.ndarray, n: int, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(index in `wanted`, index in `owner`) of all members of the wanted owners, which are numbered below `n`."""
+    order = np.argsort(owner, kind="stable")
+    first = np.searchsorted(owner[order], np.arange(n + 1))
+    size = np.diff(first)[wanted]
+    at = np.repeat(first[wanted] - (np.cumsum(size) - size), size) + np.arange(size.sum())
+    return np.repeat(np.arange(len(wanted)), size), order[at]
 
 
-def _runs(batches, classes: dict[int, int]):
-    """Yields (words, class of each text or -1) for runs of texts."""
+def _batch(schema: str, *columns) -> pa.RecordBatch:
+    """Rows of the columns given; those left out, or None, are null."""
+    fields = [f.split() for f in schema.split(", ")]
+    types = [pa.float64() if t == "double" else pa.int64() for _, t in fields]
+    columns = [*columns, *[None] * (len(fields) - len(columns))]
+    return pa.record_batch([pa.nulls(len(columns[0]), t) if c is None else pa.array(c, t) for c, t in zip(columns, types)], names=[f for f, _ in fields])
+
+
+def _count(batches):
+    """Labelled documents of each class that hold each expression; expression 0 stands for the documents themselves."""
     for batch in batches:
-        toxic = np.array([classes.get(i, -1) for i in batch.column("doc_id").to_pylist()], np.int64)
+        classes = batch.column("toxic").to_numpy()
         for first, data, at in text_runs(batch.column("text")):
-            yield _Words(data, at), toxic[first : first + len(at) - 1]
+            words, toxic = _Words(data, at), classes[first : first + len(at) - 1] == 1
+            text = np.repeat(np.arange(len(toxic)), np.diff(words.bounds))
+            text, own = np.divmod(distinct(text * words.n + words.each), max(words.n, 1))
+            known, place = np.unique(words.expression, return_inverse=True)
+            pair, member = _members(words.owner, words.n, own)
+            text, place = np.divmod(distinct(text[pair] * len(known) + place[member]), max(len(known), 1))
+            held = [np.bincount(place[chosen[text]], minlength=len(known)) for chosen in (toxic, ~toxic)]
+            yield _batch(_COUNTS, known, *held)
+            yield _batch(_COUNTS, [0], [toxic.sum()], [(~toxic).sum()])
 
 
-def _counted(expressions: np.ndarray, *counts: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch([pa.array(x, pa.int64()) for x in (expressions, *counts)], names=[x.split()[0] for x in _COUNTS.split(", ")])
+def expression_evidence(docs: DataFrame, classes: DataFrame) -> DataFrame:
+    """Each expression of the labelled documents, its toxic minus ordinary log-likelihood (`weight`) and whether it is common.
 
+    classes: doc_id, each once, and toxic, 0 or 1.
+    """
+    labelled = docs.select(F.col("doc_id").cast("long"), "text").join(classes, "doc_id").select("text", "toxic")
+    counts = labelled.mapInArrow(_count, _COUNTS).groupBy("expression").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
+    counts = stored(counts, "toxicity-counts")
+    sizes = counts.filter("expression = 0").first() or {"toxic": 0, "ordinary": 0}
+    everyone = max(sizes["toxic"] + sizes["ordinary"], 1)
+    holders = F.col("toxic") + F.col("ordinary")
 
-def expression_evidence(docs: DataFrame, classes: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
-    """Expressions, sorted, and the toxic minus ordinary log-likelihood of each; `classes` has the class of at most FIT_ROWS doc_ids."""
-    spark = docs.sparkSession
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
-    toxic_ids = spark.createDataFrame([(i,) for i, toxic in classes.items() if toxic], "doc_id long")
-    labelled = spark.sparkContext.broadcast(classes)
+    def likelihood(c):
+        # The backoff adds BACKOFF documents among as many as hold that number by the shared counts.
+        return (F.greatest(F.col(c) - DISCOUNT, F.lit(0.0)) + BACKOFF) / (sizes[c] + BACKOFF * everyone / holders)
 
-    def count_toxic(batches):
-        for words, _ in _runs(batches, labelled.value):
-            known, place = np.unique(words.expression, return_inverse=True)
-            n = np.bincount(_holders(words, words.owner, place)[1], minlength=len(known))
-            yield _counted(known, n, 0 * n, 0 * n)
-
-    least = max(2, RARE * toxic_ids.count())
-    common = docs.join(F.broadcast(toxic_ids), "doc_id").mapInArrow(count_toxic, _COUNTS)
-    common = common.groupBy("expression").agg(F.sum("toxic").alias("toxic")).filter(F.col("toxic") >= least).select("expression").toArrow()
-    lexicon = spark.sparkContext.broadcast(np.sort(common["expression"].to_numpy()))
-
-    def count_all(batches):
-        known = _Lexicon(lexicon.value)
-        total = np.zeros((3, len(known.known)), np.int64)
-        sizes = np.zeros(3, np.int64)
-        for words, toxic in _runs(batches, labelled.value):
-            text, place = _holders(words, *known.find(words))
-            for row, chosen in enumerate((toxic == 1, toxic == 0, toxic == toxic)):
-                sizes[row] += chosen.sum()
-                total[row] += np.bincount(place[chosen[text]], minlength=len(known.known))
-        seen = total[2] > 0
-        yield _counted(known.known[seen], *total[:, seen])
-        yield _counted(np.zeros(1, np.int64), *sizes[:, None])  # expression 0 stands for the documents themselves
-
-    sums = docs.mapInArrow(count_all, _COUNTS).groupBy("expression").agg(*(F.sum(c).alias(c) for c in ("toxic", "ordinary", "docs"))).orderBy("expression").toArrow()
-    expressions, *counts = (sums[c].to_numpy() for c in ("expression", "toxic", "ordinary", "docs"))
-    own = expressions != 0
-    sizes = [max(int(c[~own].sum()), 1) for c in counts]
-    toxic, ordinary, everywhere = (c[own] for c in counts)
-    shared = np.maximum(everywhere / sizes[2], RARE)
-    likelihoods = []
-    for n, size in ((toxic, sizes[0]), (ordinary, sizes[1])):
-        freed = DISCOUNT * (n > 0).sum() / max(n.sum(), 1) if n.any() else 1.0
-        likelihoods.append(np.maximum(n - DISCOUNT, 0) / size + freed * shared)
-    return expressions[own], np.log(likelihoods[0] / likelihoods[1])
-
-
-def evidence(docs: DataFrame, expressions: np.ndarray, weights: np.ndarray) -> DataFrame:
+    weight = F.log(likelihood("toxic") / likelihood("ordinary"))
+    return counts.filter("expression <> 0").select("expression", weight.alias("weight"), (holders >= COMMON * everyone).alias("common"))
+
+
+def _parts(batches, known: _Lexicon, weights: np.ndarray):
+    for batch in batches:
+        ids, rows = batch.column("doc_id"), batch.column("row").to_numpy()
+        for first, data, at in text_runs(batch.column("text")):
+            words, n = _Words(data, at), len(at) - 1
+            hit, place = known.find(words.expression)
+            best = np.full(words.n, -np.inf)
+            np.maximum.at(best, words.owner[hit], weights[place])  # a word is as toxic as its most toxic stem
+            rare = np.ones(len(words.expression), bool)
+            rare[hit] = False
+            rare = np.flatnonzero(rare)
+            unclear = np.zeros(words.n, bool)
+            unclear[words.owner[rare]] = True
+            each, apart = best[words.each], unclear[words.each]
+            size = np.diff(words.bounds)
+            some = np.flatnonzero(size)
+            total, top, after = np.zeros((3, n))
+            if len(some):
+                start = words.bounds[some]
+                total[some] = np.add.reduceat(np.where(apart, 0, each), start)
+                each = np.where(apart, -np.inf, each)
+                top[some] = np.maximum.reduceat(each, start)
+                after[some] = np.maximum.reduceat(np.where(each == np.repeat(top[some], size[some]), np.minimum(each, 0), each), start)
+            own = rows[first : first + n]
+            yield _batch(_PARTS, own, np.full(n, -1), own, None, top, after, total, size, ids[first : first + n].cast(pa.int64()))
+            pairs, times = np.unique((np.repeat(np.arange(n), size) * words.n + words.each)[apart], return_counts=True)
+            text, word = np.divmod(pairs, max(words.n, 1))
+            number = np.arange(len(text)) - np.searchsorted(text, text)
+            pair, member = _members(words.owner[rare], words.n, word)
+            lead = np.diff(pair, prepend=-1) > 0  # one row of each word stays even if the table has none of its expressions
+            yield _batch(_PARTS, own[text[pair]], number[pair], words.expression[rare[member]], times[pair] * lead, best[word[pair]])
+
+
+def evidence(docs: DataFrame, expressions: DataFrame) -> DataFrame:
     """Per document: evidence per word of the whole text, and that of its two most toxic distinct words."""
-    model = docs.sparkSession.sparkContext.broadcast((expressions, weights))
-
-    def score(batches):
-        known, weights = _Lexicon(model.value[0]), model.value[1]
-        for batch in batches:
-            out = np.zeros((3, batch.num_rows))
-            for first, data, at in text_runs(batch.column("text")):
-                words = _Words(data, at)
-                word, place = known.find(words)
-                best = np.full(words.n, -np.inf)
-                np.maximum.at(best, word, weights[place])  # a word is as toxic as its most toxic stem
-                each = np.where(np.isfinite(best), best, 0)[words.each]
-                some = np.flatnonzero(np.diff(words.bounds))
-                if not len(some):
-                    continue
-                start, n = words.bounds[some], np.diff(words.bounds)[some]
-                top = np.maximum.reduceat(each, start)
-                rest = np.where(each == np.repeat(top, n), np.minimum(each, 0), each)
-                out[:, first + some] = np.add.reduceat(each, start) / n, top, np.maximum.reduceat(rest, start)
-            yield pa.record_batch([batch.column("doc_id").cast(pa.int64()), *map(pa.array, out)], names=[x.split()[0] for x in _EVIDENCE.split(", ")])
-
-    return docs.select("doc_id", "text").mapInArrow(score, _EVIDENCE)
+    common = expressions.filter("common").select("expression", "weight").toArrow()
+    order = np.argsort(common["expression"].to_numpy())
+    model = docs.sparkSession.sparkContext.broadcast([common[c].to_numpy()[order] for c in common.column_names])
+
+    def run(batches):
+        yield from _parts(batches, _Lexicon(model.value[0]), model.value[1])
+
+    parts = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row")).mapInArrow(run, _PARTS).alias("p")
+    rarer = expressions.filter("not common").select("expression", "weight").alias("e")
+    parts = parts.join(rarer, (F.col("p.expression") == F.col("e.expression")) & (F.col("word") >= 0), "left")
+    parts = parts.filter("word < 0 or times > 0 or weight is not null").drop("expression")
+    most = [F.max(c).alias(c) for c in ("times", "next", "total", "words", "doc_id")]
+    none = F.lit(float("-inf"))
+    each = parts.repartition("row").groupBy("row", "word").agg(F.greatest(F.max("top"), F.max("weight")).alias("top"), F.count("*").alias("copies"), *most)
+    each = each.withColumn("top", F.when((F.col("word") >= 0) & (F.col("top") == none), 0.0).otherwise(F.col("top")))
+    texts = each.groupBy("row").agg(
+        F.max("doc_id").alias("doc_id"),
+        F.max(F.when(F.col("word") < 0, F.col("copies"))).cast("int").alias("copies"),
+        (F.sum(F.coalesce("total", F.col("times") * F.col("top"))) / F.greatest(F.max("words"), F.lit(1))).alias("text_evidence"),
+        F.max("top").alias("top_evidence"),
+        F.max("next").alias("next"),
+        F.collect_set("top").alias("tops"),
+    )
+    top = F.col("top_evidence")
+    second = F.greatest(F.lit(0.0), "next", F.array_max(F.filter("tops", lambda x: x < top)))
+    texts = texts.withColumn("next_evidence", F.when(top <= 0, top).otherwise(second))
+    features = ["text_evidence", "top_evidence", "next_evidence"]
+    return texts.select("doc_id", *features, F.explode(F.array_repeat(F.lit(1), F.col("copies")))).select("doc_id", *features)
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1.0) -> np.ndarray:
@@ -206,11 +233,11 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """
     fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5
     usable = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("int"), fold.alias("fold")).filter("fold <> 0 and toxic in (0, 1)")
-    sample = {r.doc_id: r for r in usable.orderBy(F.xxhash64("doc_id"), "toxic").limit(FIT_ROWS).collect()}
-    known = expression_evidence(docs, {i: r.toxic for i, r in sample.items() if r.fold < 4})
-    found = stored(evidence(docs, *known), "toxicity")
+    classes = usable.groupBy("doc_id", "fold").agg(F.max("toxic").alias("toxic"))
+    known = expression_evidence(docs, classes.filter("fold < 4").select("doc_id", "toxic"))
+    found = stored(evidence(docs, known), "toxicity")
     features = found.columns[1:]
-    curve = docs.sparkSession.createDataFrame([(i, r.toxic) for i, r in sample.items() if r.fold == 4], "doc_id long, toxic int")
+    curve = classes.filter("fold = 4").orderBy(F.xxhash64("doc_id")).limit(FIT_ROWS).select("doc_id", "toxic")
     rows = np.array(found.join(F.broadcast(curve), "doc_id").select(*features, "toxic").limit(FIT_ROWS).collect(), float).reshape(-1, len(features) + 1)
     *weights, constant = map(float, fit_logistic(rows[:, :-1], rows[:, -1]))
     total = sum((F.col(f) * w for f, w in zip(features, weights)), F.lit(constant))

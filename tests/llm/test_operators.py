@@ -206,6 +206,24 @@ def test_classifiers_on_held_out_documents(labelled, docs, score, label, found):
     assert len(odd) == len(texts()) and all(0 <= r.score <= 1 for r in odd)
 
 
+def test_insults_of_a_few_toxic_documents_among_many_are_evidence(spark):
+    # Made-up insults, each in 15 of 6,000 toxic documents.
+    insults = ["".join("bcdfgjqwxz"[int(d)] for d in f"{i:04}") for i in range(400)]
+    rows = [(i, words(i, 8) + (" " + insults[i // 2 % 400] if i % 2 else ""), i % 2) for i in range(12_000)]
+    rows += [(20_000 + i, words(i, 8) + (" " + insults[i] if i % 2 else ""), None) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    got = toxicity.score_toxicity(docs, docs).filter("doc_id >= 20000").collect()
+    assert sum(r.predicted == r.doc_id % 2 for r in got) >= 0.95 * len(got) == 380
+
+
+def test_joined_expressions_count_like_those_sent_to_tasks(labelled, docs, monkeypatch):
+    both, scores = labelled.select("doc_id", "text").union(docs.select("doc_id", "text")), []
+    for common in (0, 0.05, 2):
+        monkeypatch.setattr(toxicity, "COMMON", common)
+        scores.append(sorted((r.doc_id, *(round(x, 6) for x in r[2:])) for r in toxicity.score_toxicity(both, labelled).collect()))
+    assert scores[0] == scores[1] == scores[2] and len(scores[0]) == 600 + len(texts())
+
+
 def test_token_totals_ignore_a_batch_sent_twice(spark, tmp_path):
     image = "struct<source:string,lang:string,tokenizer:string,tokens:long>"
     a, b, c = ("s", "en", "v1", 10), ("s", "en", "v1", 25), (None, "en", "v1", None)
