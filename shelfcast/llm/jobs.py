@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.llm import decontamination, mixing, ngram_join, quality, repeats, tokens, toxicity, vectors, warc
+from shelfcast.llm import collocations, decontamination, mixing, ngram_join, quality, repeats, tokens, toxicity, vectors, warc
 from shelfcast.llm.storage import table
 
 
@@ -54,3 +54,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes of each document that repeat a string of 100 bytes seen before, and what is left."""
     return repeats.remove_repeats(table(spark, folder, "documents"))
+
+
+def phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of two to four words that hold together most strongly, per language."""
+    return collocations.collocations(table(spark, folder, "documents"))

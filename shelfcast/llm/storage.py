@@ -33,9 +33,9 @@ def _open_at(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub(r"^file:/(?!/)", "file:///", uri) if ":/" in uri else f"file://{uri}")
 
 
-def new_file(folder: str, suffix: str):
-    """(uri, output stream) of a file that no other task attempt writes."""
-    uri = f"{folder}/{uuid.uuid4().hex}{suffix}"
+def new_file(folder: str, suffix: str, name: str | None = None):
+    """(uri, output stream) of a file that no other task attempt writes; a given `name` must be as unique."""
+    uri = f"{folder}/{name or uuid.uuid4().hex}{suffix}"
     system, path = _open_at(uri)
     system.create_dir(path.rpartition("/")[0], recursive=True)
     return uri, system.open_output_stream(path, compression=None)
