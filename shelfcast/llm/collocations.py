@@ -204,6 +204,8 @@ def _long_phrases(folder: str):
     def run(batches):
         for shard, rows in _each_shard(batches):
             pair = rows["slot"] < 0
+            if not pair.any():
+                continue
             slots, ids = rows["slot"][~pair], rows["a"][~pair]
             order = np.argsort(ids)
             slots, ids = slots[order], ids[order]
@@ -266,9 +268,7 @@ def phrase_counts(docs: DataFrame, least: int = 30) -> tuple[DataFrame, DataFram
     all_of = Window.partitionBy("a", "b")
     pairs = stored(pairs.withColumn("total", F.sum("n").over(all_of)).filter(F.col("total") >= least).drop("n"), "frequent-pairs")
     both = slots.withColumn("b", F.lit(0).cast("long")).unionByName(pairs.select("shard", F.lit(-1).alias("slot"), "a", "b"))
-    # A shard without a frequent pair has no longer phrase either.
-    both = both.join(pairs.select("shard").distinct(), "shard", "left_semi").repartition("shard").sortWithinPartitions("shard")
-    more = both.mapInArrow(_long_phrases(folder), "a long, b long, c long, d long, n long")
+    more = both.repartition("shard").sortWithinPartitions("shard").mapInArrow(_long_phrases(folder), "a long, b long, c long, d long, n long")
     more = more.groupBy("a", "b", "c", "d").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
     phrases = (
         words.select(F.array("id").alias("ids"), "n")
