@@ -16,7 +16,7 @@ from shelfcast.plans import catalog, commercial, customers, forecast, inventory,
 from shelfcast.session import cut_lineage, work_dir
 from shelfcast.sources import export, warehouse
 from shelfcast.sources.schema import SCHEMAS
-from shelfcast.sources.tables import load_tables, table_row_counts
+from shelfcast.sources.tables import load_tables, read_row_counts
 from shelfcast.streaming import marts as stream_marts
 from shelfcast.streaming import order_feed
 
@@ -28,8 +28,8 @@ def _t(spark: SparkSession, source: str):
 # --- loading, writing and data quality -------------------------------------
 
 def load_tables_job(spark: SparkSession, source: str) -> DataFrame:
-    """Rows read per table under the declared schemas."""
-    return table_row_counts(_t(spark, source))
+    """Rows read per table under the declared schemas, every file of a table checked."""
+    return read_row_counts(spark, source)
 
 
 def write_warehouse(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -95,7 +95,7 @@ def clean_replenishment_recommendation(spark: SparkSession, source: str, target:
 
 def register_marts(spark: SparkSession, source: str) -> DataFrame:
     """Register the six tables and nine mart views for ad hoc SQL; row count per name."""
-    return catalog.register_marts(_t(spark, source))
+    return catalog.register_marts(spark, source)
 
 
 def materialize_marts(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:

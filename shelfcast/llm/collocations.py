@@ -28,7 +28,7 @@ from shelfcast.llm.words import find_words, mix, text_bytes
 from shelfcast.session import work_dir
 
 #: Words of a shard; a task needs about 200 bytes for each.
-SHARD = 1 << 20
+SHARD = 1 << 21
 #: Bytes of text split at once; a longer piece is taken whole.
 CHUNK = 1 << 21
 #: Most words of a phrase.

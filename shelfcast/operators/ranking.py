@@ -19,8 +19,8 @@ from shelfcast.session import cut_lineage
 _LOCAL_BITS = 33
 
 
-def global_position(df: DataFrame, order: list[Column], out: str, ranges: int | None = None) -> DataFrame:
-    """Add `out` = 1-based position of each row under `order`.
+def global_position(df: DataFrame, order: list[Column], out: str, ranges: int | None = None, total: str | None = None) -> DataFrame:
+    """Add `out` = 1-based position of each row under `order`, and the number of all rows as `total`, if named.
 
     `order` should be a total order (end with a unique column) so positions
     are reproducible.
@@ -40,9 +40,7 @@ def global_position(df: DataFrame, order: list[Column], out: str, ranges: int |
         F.coalesce(
             F.sum("_size").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
         ).alias("_offset"),
+        F.sum("_size").over(Window.partitionBy()).alias("_total"),
     )
-    return (
-        fixed.join(F.broadcast(offsets), "_range")
-        .withColumn(out, (F.col("_offset") + F.col("_local") + 1).cast("int"))
-        .drop("_range", "_local", "_offset")
-    )
+    placed = fixed.join(F.broadcast(offsets), "_range").withColumn(out, F.col("_offset") + F.col("_local") + 1)
+    return (placed.withColumn(total, F.col("_total")) if total else placed).drop("_range", "_local", "_offset", "_total")

@@ -6,10 +6,10 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.plans import commercial, customers, forecast, inventory, reports
+from shelfcast.plans import commercial, customers, forecast, inventory, reports, views
 from shelfcast.session import cut_lineage
 from shelfcast.sources.schema import TABLE_NAMES
 from shelfcast.sources.tables import RetailTables
@@ -28,40 +28,17 @@ MARTS: dict[str, Callable[[RetailTables], DataFrame]] = {
 }
 
 
-def register_marts(t: RetailTables) -> DataFrame:
-    """Register the six tables and nine `mart_*` views for ad hoc SQL.
+def register_marts(spark: SparkSession, source: str) -> DataFrame:
+    """Register the six tables of the folder `source` and nine `mart_*` views for ad hoc SQL.
 
-    Views are temporary views over the lazy plans, so they read the tables
-    when queried; Spark keeps the file listing taken at registration, and
-    `refresh_marts` re-lists it after files are added. The RFM view reads
-    customer metrics materialised at registration (its quintile cut points
-    are computed from them), so it changes only on re-registration, which
-    replaces the previous names. Returns (name, row_count) for the fifteen
-    names, counted through `spark.sql`.
+    The views are SQL text over the files (see `views`): each query lists the
+    files anew and reads what they hold then. Registering again replaces the
+    names. Returns (name, row_count) for the fifteen names.
     """
-    spark = t.spark
-    names = []
-    for name, df in t.items():
-        df.createOrReplaceTempView(name)
-        names.append(name)
-    for name, build in MARTS.items():
-        build(t).createOrReplaceTempView(f"mart_{name}")
-        names.append(f"mart_{name}")
-    counts = [
-        spark.sql(f"select '{n}' as name, count(*) as row_count from {n}")
-        for n in names
-    ]
-    return reduce(lambda a, b: a.unionByName(b), counts)
-
-
-def registered_names() -> list[str]:
-    return [*TABLE_NAMES, *[f"mart_{name}" for name in MARTS]]
-
-
-def refresh_marts(spark) -> None:
-    """Re-list the files behind every registered table and mart view."""
-    for name in registered_names():
-        spark.catalog.refreshTable(name)
+    texts = {name: views.table_view(source, name) for name in TABLE_NAMES} | {f"mart_{name}": text for name, text in views.MARTS.items()}
+    for name, text in texts.items():
+        spark.sql(f"create or replace temporary view {name} as {text}")
+    return reduce(DataFrame.unionByName, [spark.sql(f"select '{name}' as name, count(*) as row_count from {name}") for name in texts])
 
 
 def sales_reconciliation(t: RetailTables) -> DataFrame:

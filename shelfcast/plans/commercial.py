@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.columns import line_measures, ratio
+from shelfcast.operators.spread import spread_join
 from shelfcast.sources.tables import RetailTables
 
 MONEY = ("gross_sales_minor", "net_sales_minor", "cogs_minor", "gross_margin_minor")
@@ -102,7 +103,7 @@ def product_daily_approx_orders(t: RetailTables) -> DataFrame:
 
 def promotion_margin_from_pairs(pairs: DataFrame, products: DataFrame) -> DataFrame:
     """Aggregate economics pairs to (promotion code, category), in two levels."""
-    labelled = pairs.join(products.select("product_id", "category"), "product_id")
+    labelled = spread_join(pairs, products.select("product_id", "category"), "product_id", by="order_id")
     code = F.coalesce(F.col("promotion_code"), F.lit("NO_PROMOTION")).alias("promotion_code")
     per_order = _order_grain(labelled, [code, "category"], F.col("order_id"))
     return (

@@ -33,14 +33,28 @@ def order_date_bounds(t: RetailTables) -> DataFrame:
     )
 
 
+def orders_between(t: RetailTables, first: Column | None, last: Column | None = None) -> DataFrame:
+    """(order_id, order_date) from `first` to `last`, each a constant, a scalar subquery or None.
+
+    Spark works a subquery out first and hands its value to the scan, which
+    then skips row groups by their date statistics. It would merge two
+    subqueries over one table into a struct, which no scan takes, so give one.
+    """
+    orders = t.fact_order.select("order_id", "order_date")
+    orders = orders if first is None else orders.where(F.col("order_date") >= first)
+    return orders if last is None else orders.where(F.col("order_date") <= last)
+
+
 def history_summary(t: RetailTables) -> DataFrame:
     """One row: history_start, history_end, history_days, products and sku_days
     (days x products, the row count of the dense history, without building it)."""
     products = t.dim_product.agg(F.count(F.lit(1)).alias("products"))
-    days = F.coalesce(F.datediff("last_day", "first_day") + 1, F.lit(0)).cast("bigint")
+    # Without products there is no history, whatever the orders.
+    first, last = (F.when(F.col("products") > 0, F.col(c)) for c in ("first_day", "last_day"))
+    days = F.coalesce(F.datediff(last, first) + 1, F.lit(0)).cast("bigint")
     return order_date_bounds(t).crossJoin(products).select(
-        F.col("first_day").alias("history_start"),
-        F.col("last_day").alias("history_end"),
+        first.alias("history_start"),
+        last.alias("history_end"),
         days.alias("history_days"),
         "products",
         (days * F.col("products")).alias("sku_days"),
@@ -90,21 +104,22 @@ def demand_series(
     """
     bounds = order_date_bounds(t)
     lo, hi = F.col("first_day"), F.col("last_day")
+    first = None
     if tail_days is not None:
         start_col = F.date_sub(hi, tail_days - 1)
+        first = bounds.select(F.date_sub("last_day", tail_days - 1 + lookback)).scalar()
+    elif start is not None:
+        start_col = _as_date(start)
+        first = F.date_sub(start_col, lookback)
     else:
-        start_col = _as_date(start) if start is not None else lo
+        start_col = lo
     end_col = F.least(hi, _as_date(end)) if end is not None else hi
     span = bounds.select(
         F.greatest(lo, F.date_sub(start_col, lookback)).alias("_grid_from"),
         start_col.alias("_from"),
         end_col.alias("_to"),
     )
-    orders = (
-        t.fact_order.select("order_id", "order_date")
-        .crossJoin(F.broadcast(span))
-        .where(F.col("order_date").between(F.col("_grid_from"), F.col("_to")))
-    )
+    orders = orders_between(t, first, _as_date(end))
     seeds = t.dim_product.select("product_id", *labels).crossJoin(F.broadcast(span))
     series = dense_daily(
         seeds,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.columns import URGENT_ACTIONS, reorder_gap, stock_action
 from shelfcast.operators.latest import latest_snapshot
 from shelfcast.operators.series import MEAN_DAYS, STD_DAYS, sample_stddev
-from shelfcast.plans.forecast import daily_net_units, order_date_bounds
+from shelfcast.plans.forecast import daily_net_units, order_date_bounds, orders_between
 from shelfcast.sources.tables import RetailTables
 
 TARGET_SERVICE_LEVEL = 0.95
@@ -169,16 +169,8 @@ def policy_demand(t: RetailTables, latest: DataFrame | None = None) -> DataFrame
         .withColumn("policy_demand_date", F.least(F.col("snapshot_date"), F.col("last_day")))
     )
     # Only the facts of the 28 days before the earliest policy day onwards matter.
-    window = policy.agg(
-        F.date_sub(F.min("policy_demand_date"), STD_DAYS).alias("_from"),
-        F.max("policy_demand_date").alias("_to"),
-    )
-    orders = (
-        t.fact_order.select("order_id", "order_date")
-        .crossJoin(F.broadcast(window))
-        .where(F.col("order_date").between(F.col("_from"), F.col("_to")))
-    )
-    facts = daily_net_units(t, orders)
+    earliest = policy.agg(F.date_sub(F.min("policy_demand_date"), STD_DAYS).alias("_from"))
+    facts = daily_net_units(t, orders_between(t, earliest.scalar()))
     d = F.col("policy_demand_date")
     joined = policy.join(
         facts,

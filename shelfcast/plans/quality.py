@@ -19,6 +19,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.operators.spread import spread_join
+from shelfcast.session import cut_lineage
 from shelfcast.sources.schema import (
     KEYS,
     REFERENCES,
@@ -178,7 +180,10 @@ def classify(raw: DataFrame, table: str, parents: dict[str, DataFrame]) -> DataF
             parents[ref.parent].select(F.col(KEYS[ref.parent][0]).alias(ref.column)).distinct()
             .withColumn(flag, F.lit(True))
         )
-        rows = rows.join(parent_keys, ref.column, "left")
+        if ref.parent.startswith("dim_"):  # a product may be on a large share of all lines, an order is not
+            rows = spread_join(rows, parent_keys, ref.column, by=keys[0], how="left")
+        else:
+            rows = rows.join(parent_keys, ref.column, "left")
         missing = missing | F.col(flag).isNull()
     reason = (
         F.when(~F.col("_valid"), F.lit("rule"))
@@ -241,10 +246,11 @@ def validated_append(t: RetailTables, table: str, batch: DataFrame) -> RetailTab
     the declared key unique across old and new rows, and reference only keys
     present in the current parent tables. Existing violations among the old
     rows do not block a clean batch. On any violation nothing changes and
-    ConstraintViolation names the first violated constraint. The checks run
-    as one aggregate over the batch plus a key-collision and an orphan count.
+    ConstraintViolation names the violated constraints. The batch is stored
+    before it is checked, and the rows added are the stored ones, so a source
+    that changes in between can't slip rows past the checks.
     """
-    new = conform(table, batch)
+    new = cut_lineage(conform(table, batch))
     old = t.table(table)
     problems: list[str] = []
     checks = _row_constraints(table, nulls=True, rules=True)

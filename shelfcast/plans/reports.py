@@ -129,6 +129,7 @@ def replenishment_queue_full(recs: DataFrame, evaluation: DataFrame) -> DataFram
     from a distributed global sort (see `global_position`).
     """
     ranked = global_position(_queue_rows(recs, evaluation), _queue_order(), "queue_position")
+    ranked = ranked.withColumn("queue_position", F.col("queue_position").cast("int"))
     return ranked.select(*QUEUE_COLUMNS).orderBy("queue_position")
 
 
@@ -169,7 +170,7 @@ def evaluation_report(evaluation: DataFrame) -> DataFrame:
     )
     ranked = global_position(rounded, order, "report_position")
     return ranked.select(
-        "report_position", "evaluation_grain", "category", "product_id", "baseline", "holdout_start",
+        F.col("report_position").cast("int"), "evaluation_grain", "category", "product_id", "baseline", "holdout_start",
         "holdout_end", "evaluated_sku_days", "actual_units", "mae_units", "wape", "mean_error_units",
     ).orderBy("report_position")
 

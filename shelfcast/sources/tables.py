@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, fields, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.session import cut_lineage
 from shelfcast.sources.schema import SCHEMAS, TABLE_NAMES
 
 
@@ -57,12 +59,35 @@ def table_path(source: str, name: str) -> str:
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     """Read one table from `<source>/<name>.parquet` under its declared schema.
 
-    The file's own footer schema is read first so that a missing column is
-    an error rather than a column of nulls. A table with zero rows is fine.
+    The first file's own columns are read first, so that a missing column is
+    an error rather than a column of nulls; `read_row_counts` checks every
+    file. A table with zero rows is fine.
     """
     return conform(name, spark.read.parquet(table_path(source, name)))
 
 
+def read_row_counts(spark: SparkSession, source: str) -> DataFrame:
+    """Rows of each table of `source`, after reading every declared value of every file.
+
+    A value that can't be read as its declared type fails. So does a file
+    without a declared column, which Spark would read as nulls: files in which
+    a column has no value at all are found on the way, and only their own
+    columns are looked up. Returns table_name and row_count.
+    """
+    def per_file(name: str) -> DataFrame:
+        df = read_table(spark, source, name).withColumn("file", F.col("_metadata.file_path"))
+        empty = F.array_compact(F.array(*[F.when(F.count(c) == 0, F.lit(c)) for c in df.columns if c != "file"]))
+        return df.groupBy("file").agg(F.count(F.lit(1)).alias("rows"), empty.alias("empty")).select(F.lit(name).alias("table_name"), "*")
+
+    files = cut_lineage(reduce(DataFrame.unionByName, map(per_file, TABLE_NAMES)))
+    for row in files.filter(F.size("empty") > 0).toLocalIterator():
+        if missing := set(row["empty"]) - set(spark.read.parquet(row["file"]).columns):
+            raise ValueError(f"{row['table_name']}: {row['file']} lacks the columns {sorted(missing)}")
+    counts = files.groupBy("table_name").agg(F.sum("rows").alias("rows"))
+    names = spark.createDataFrame([(n,) for n in TABLE_NAMES], "table_name string")
+    return names.join(F.broadcast(counts), "table_name", "left").select("table_name", F.coalesce("rows", F.lit(0)).cast("long").alias("row_count"))
+
+
 def load_tables(spark: SparkSession, source: str) -> RetailTables:
     """Read the six tables of the warehouse directory `source`."""
     return RetailTables(**{name: read_table(spark, source, name) for name in TABLE_NAMES})

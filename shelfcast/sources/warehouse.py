@@ -124,8 +124,8 @@ def stage_split(target: str) -> Callable[[str, DataFrame], tuple[DataFrame, Data
 
     The rows are written partitioned by `reason` into a staging folder; the
     `reason=accepted` part is then moved to `<staging>/accepted/<table>.parquet`
-    and the rest becomes `<staging>/rejected/<table>.parquet` (read back with
-    `reason` as a column). Both are read back so later tables build on
+    and the rest, usually few rows, written to `<staging>/rejected/<table>.parquet`
+    with its table_name and reason. Both are read back so later tables build on
     stored rows. Call `publish()` on the returned function to rename the
     staging folder to `target` once every table is written.
     """
@@ -142,9 +142,12 @@ def stage_split(target: str) -> Callable[[str, DataFrame], tuple[DataFrame, Data
             _rename(spark, f"{split}/reason=accepted", acc_path)
         else:
             spark.createDataFrame([], classified.drop("reason").schema).write.parquet(acc_path)
-        _rename(spark, split, rej_path)
+        rejected = spark.read.schema(classified.schema).parquet(split) if _list_names(spark, split) else classified.limit(0)
+        rejected.withColumn("table_name", F.lit(table)).write.parquet(rej_path)
+        fs, left = _fs(spark, split)
+        fs.delete(left, True)  # written above; both parts are stored by now
         accepted = spark.read.parquet(acc_path).select(*columns)
-        rejected = spark.read.schema(classified.schema).parquet(rej_path)
+        rejected = spark.read.parquet(rej_path)
         return accepted, rejected
 
     def publish(spark: SparkSession) -> None:

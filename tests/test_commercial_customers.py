@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from small_tables import make_tables
-from shelfcast.operators.quantiles import ntile_column
+from shelfcast.operators.quantiles import ntile_columns
 from shelfcast.plans import commercial, customers
 
 D = dt.date
@@ -69,7 +69,7 @@ def test_distributed_ntile_matches_ntile_sizes_and_order(spark):
         F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id") % 101).cast("bigint").alias("v"),
     )
     df = df.repartition(7)
-    got = ntile_column(df, "customer_id", "v", "b", cut_count=16, tie_splits=4).collect()
+    got = ntile_columns(df, "customer_id", {"v": "b"}).collect()
     sizes = {}
     for r in got:
         sizes[r.b] = sizes.get(r.b, 0) + 1
@@ -119,13 +119,13 @@ def test_cohort_counts_lineless_first_orders(spark):
     assert rows[1].active_customers == 1
 
 
-def test_distributed_ntile_with_many_cut_points(spark):
+def test_distributed_ntile_with_many_distinct_values(spark):
     # Made-up values spread over many distinct amounts, with one heavy tie.
     df = spark.range(0, 20011).select(
         F.format_string("C%06d", "id").alias("customer_id"),
         F.when(F.col("id") % 4 == 0, F.lit(500)).otherwise((F.col("id") * 7919) % 10007).cast("bigint").alias("v"),
     ).repartition(5)
-    got = ntile_column(df, "customer_id", "v", "b", cut_count=200, tie_splits=8).collect()
+    got = ntile_columns(df, "customer_id", {"v": "b"}).collect()
     sizes = {}
     for r in got:
         sizes[r.b] = sizes.get(r.b, 0) + 1
@@ -133,3 +133,14 @@ def test_distributed_ntile_with_many_cut_points(spark):
     assert sizes == {b: q + (1 if b <= rem else 0) for b in range(1, 6)}
     ordered = sorted(got, key=lambda r: (r.v, r.b))
     assert all(a.b <= b.b for a, b in zip(ordered, ordered[1:]))
+
+
+def test_segments_follow_the_scores_in_order(spark):
+    """The first rule that fits names the segment; all 125 combinations of scores."""
+    scores = spark.range(125).select(*[(F.floor(F.col("id") / 5**i) % 5 + 1).alias(c) for i, c in enumerate(("recency_score", "frequency_score", "monetary_score"))])
+    got = {tuple(r)[:3]: r[3] for r in scores.select("*", customers._segment()).collect()}
+    picked = {(5, 5, 5): "champions", (4, 4, 4): "champions", (4, 4, 3): "loyal", (2, 3, 5): "at_risk", (1, 5, 1): "at_risk", (3, 4, 1): "loyal",
+              (3, 3, 4): "big_spenders", (1, 2, 4): "big_spenders", (5, 2, 3): "new_or_promising", (4, 1, 1): "new_or_promising", (4, 3, 3): "standard", (3, 1, 1): "standard", (1, 1, 1): "standard"}
+    assert len(got) == 125 and {k: got[k] for k in picked} == picked
+    sizes = {s: list(got.values()).count(s) for s in customers.SEGMENTS}
+    assert sizes == {"champions": 8, "at_risk": 30, "loyal": 22, "big_spenders": 26, "new_or_promising": 12, "standard": 27}

@@ -8,7 +8,7 @@ import re
 import pytest
 
 from shelfcast.operators.latest import latest_snapshot
-from shelfcast.plans import commercial, customers, forecast
+from shelfcast.plans import commercial, customers, forecast, inventory
 from shelfcast.sources.tables import load_tables
 
 
@@ -40,12 +40,34 @@ def test_latest_row_is_limited_before_the_shuffle(tables):
     assert plan.count("WindowGroupLimit") == 2
 
 
-def test_quintiles_have_no_single_partition_window_over_customers(spark, tables):
-    scored = customers.rfm_quintile_scores(tables)
-    plan = _plan(scored)
-    lines = [line for line in plan.splitlines() if "Window [" in line and "WindowGroupLimit" not in line]
-    assert lines
-    for line in lines:
-        # Ranking windows are partitioned by value range and split; any other
-        # window may only run over the small table of range counts.
-        assert "windowspecdefinition(_range" in line or "_count" in line, line
+def test_quintiles_have_no_single_partition_window_over_customers(tables):
+    plan = _plan(customers.rfm_quintile_scores(tables))
+    lines = [line for line in plan.splitlines() if "Window [" in line]
+    # Positions come from a distributed sort; the only window adds up the sizes of its ranges.
+    assert all("_size" in line for line in lines), lines
+
+
+@pytest.mark.parametrize("build, bounds", [
+    (forecast.forecast_evaluation, 1),
+    (inventory.replenishment_recommendation, 1),
+    (lambda t: forecast.demand_daily(t, start="2025-06-01", end="2025-06-10"), 2),
+])
+def test_order_scans_get_the_date_bounds(tables, build, bounds):
+    scans = [line for line in _plan(build(tables)).splitlines() if "fact_order.parquet" in line and "order_id" in line]
+    assert scans
+    for line in scans:
+        assert [f"{side}ThanOrEqual(order_date" in line for side in ("Greater", "Less")] == [True, bounds == 2], line
+
+
+@pytest.mark.parametrize("build, key", [
+    (commercial.promotion_margin, "product_id"), (customers.customer_cohort, "customer_id"), (customers.customer_cohort_approx, "customer_id"),
+])
+def test_common_keys_are_spread_over_tasks(spark, tables, build, key):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joins = [line for line in _plan(build(tables)).splitlines() if "SortMergeJoin" in line]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert any(key in line for line in joins)
+    assert all("_part" in line for line in joins if key in line), joins

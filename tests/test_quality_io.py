@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from small_tables import make_tables
 from shelfcast.plans import quality
 from shelfcast.sources import export, warehouse
+from shelfcast.sources.schema import SCHEMAS
 from shelfcast.sources.tables import load_tables
 
 D = dt.date
@@ -167,24 +168,75 @@ def test_export_keeps_nulls_and_rejects_nan(spark, tmp_path):
     assert not (tmp_path / "bad").exists()
 
 
-def test_registered_views_see_added_files_after_refresh(spark, tmp_path):
+def test_views_show_files_that_arrive_later(spark, tmp_path):
     from shelfcast.plans import catalog
 
-    t = make_tables(spark, **CLEAN)
-    target = str(tmp_path / "wh")
-    warehouse.write_warehouse(t, target)
-    counts = {r.name: r.row_count for r in catalog.register_marts(load_tables(spark, target)).collect()}
-    assert len(counts) == 15 and counts["fact_order_line"] == 1
-    extra = spark.createDataFrame([("O1", 2, "P1", 1, 0, 200, 100)], t.fact_order_line.schema)
-    extra.write.mode("append").parquet(f"{target}/fact_order_line.parquet")
-    catalog.refresh_marts(spark)
-    assert spark.sql("select count(*) from fact_order_line").first()[0] == 2
-    assert spark.sql("select sum(units_ordered) from mart_product_daily").first()[0] == 3
-    catalog.register_marts(load_tables(spark, target))
+    target = str(tmp_path / "it's a `warehouse`")
+    warehouse.write_warehouse(make_tables(spark, **CLEAN), target)
+    counts = {r.name: r.row_count for r in catalog.register_marts(spark, target).collect()}
+    assert len(counts) == 15 and counts["fact_order_line"] == 1 and counts["mart_customer_rfm"] == 1
+    before = {name: spark.table(name).collect() for name in counts}
+
+    def arrive(table, *rows):
+        spark.createDataFrame(rows, SCHEMAS[table]).write.mode("append").parquet(f"{target}/{table}.parquet")
+
+    # Two weeks of orders by a second customer, a new product and supplier, and its count and purchase.
+    days = [dt.date(2025, 3, 1) + dt.timedelta(days=i) for i in range(14)]
+    arrive("dim_supplier", ("S9", "Later", 4))
+    arrive("dim_product", ("P9", "Nine", "garden", "S9", 100, 200))
+    arrive("fact_order", *[(f"N{i}", day, "C9", "LATE") for i, day in enumerate(days)])
+    arrive("fact_order_line", *[(f"N{i}", 1, "P9", 2 + i % 3, 0, 200, 100) for i in range(14)])
+    arrive("fact_inventory_snapshot", (days[-1], "P9", 5, 0, 9, 4))
+    arrive("fact_purchase_order", ("PO9", "S9", "P9", days[0], days[4], days[6], 10))
+    after = {name: spark.table(name).collect() for name in counts}
+    assert [name for name in counts if sorted(map(str, after[name])) == sorted(map(str, before[name]))] == []
+    assert spark.sql("select sum(units_ordered) from mart_product_daily where product_id = 'P9'").first()[0] == sum(2 + i % 3 for i in range(14))
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+def test_mart_views_equal_the_jobs(spark, data_dir, folder):
+    from frames import difference
+    from shelfcast.plans import catalog
+
+    source = f"{data_dir}/{folder}"
+    catalog.register_marts(spark, source)
+    tables = load_tables(spark, source)
+    for name, build in catalog.MARTS.items():
+        view, job = spark.table(f"mart_{name}"), build(tables)
+        assert view.dtypes == job.dtypes, name
+        assert difference(view.toPandas(), job.toPandas()) is None, name
+
+
+def test_every_file_needs_the_declared_columns(spark, tmp_path):
+    from shelfcast.sources.tables import read_row_counts
+
+    folder = str(tmp_path / "feed")
+    for name, df in make_tables(spark, **CLEAN).items():
+        df.write.parquet(f"{folder}/{name}.parquet")
+    counts = {r.table_name: r.row_count for r in read_row_counts(spark, folder).collect()}
+    assert set(counts) == set(SCHEMAS) and counts["fact_order_line"] == 1
+    # All promotion codes are null here, which is fine as long as the column is there.
+    orders = f"{folder}/fact_order.parquet"
+    late = spark.createDataFrame([("O7", dt.date(2025, 1, 2), "C1")], "order_id string, order_date date, customer_id string")
+    late.write.mode("append").parquet(orders)
+    with pytest.raises(ValueError, match="fact_order.*promotion_code"):
+        read_row_counts(spark, folder)
+
+
+def test_unreadable_values_fail_the_load(spark, tmp_path):
+    from shelfcast.sources.tables import read_row_counts
+
+    folder = str(tmp_path / "feed")
+    for name, df in make_tables(spark, **CLEAN).items():
+        if name == "dim_supplier":  # made up: a lead time that is no number
+            df = spark.createDataFrame([("S1", "One", "5"), ("S2", "Two", "soon")], "supplier_id string, supplier_name string, lead_time_days string")
+        df.write.parquet(f"{folder}/{name}.parquet")
+    with pytest.raises(Exception, match="soon"):
+        read_row_counts(spark, folder).collect()
 
 
 def test_loader_enforces_declared_columns_and_types(spark, tmp_path):
-    from shelfcast.sources.schema import SCHEMAS, TABLE_NAMES
+    from shelfcast.sources.schema import TABLE_NAMES
     from shelfcast.sources.tables import read_table
 
     folder = str(tmp_path / "feed")
