@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators.latest import latest_snapshot
-from shelfcast.plans import catalog, commercial, customers, forecast, inventory, quality, reports
+from shelfcast.plans import assortment, catalog, commercial, customers, demand_model, forecast, inventory, quality, reports, stock_counts
 from shelfcast.session import cut_lineage, work_dir
 from shelfcast.sources import export, warehouse
 from shelfcast.sources.schema import SCHEMAS
@@ -433,3 +433,23 @@ def open_purchase_order_exposure(spark: SparkSession, source: str) -> DataFrame:
 def category_demand_calendar(spark: SparkSession, source: str) -> DataFrame:
     """Dense daily net units per category with prior-only statistics."""
     return forecast.category_demand_calendar(_t(spark, source))
+
+
+def products_bought_together(spark: SparkSession, source: str) -> DataFrame:
+    """Pairs of products that share ten orders or more, and how much more often than by chance."""
+    return assortment.products_bought_together(_t(spark, source))
+
+
+def product_abc_classes(spark: SparkSession, source: str) -> DataFrame:
+    """Every product's class A, B or C by its share of sales, beside its stock value."""
+    return assortment.product_abc_classes(_t(spark, source))
+
+
+def stock_count_reconciliation(spark: SparkSession, source: str) -> DataFrame:
+    """Each stock count against the count before it, the deliveries and the sales in between."""
+    return stock_counts.stock_count_reconciliation(_t(spark, source))
+
+
+def demand_model_forecast(spark: SparkSession, source: str) -> DataFrame:
+    """The scored week's demand per product and day, predicted by one model for all products."""
+    return demand_model.demand_model_forecast(_t(spark, source))

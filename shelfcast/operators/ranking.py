@@ -44,3 +44,21 @@ def global_position(df: DataFrame, order: list[Column], out: str, ranges: int |
     )
     placed = fixed.join(F.broadcast(offsets), "_range").withColumn(out, F.col("_offset") + F.col("_local") + 1)
     return (placed.withColumn(total, F.col("_total")) if total else placed).drop("_range", "_local", "_offset", "_total")
+
+
+def running_total(df: DataFrame, order: list[Column], value: str, out: str) -> DataFrame:
+    """Add `out` = the sum of `value` over all rows before each row under `order` (0 for the first).
+
+    Rows are dealt into ranges as for `global_position`, summed within each
+    range, and moved up by the totals of the ranges before it.
+    """
+    n_ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fixed = cut_lineage(df.repartitionByRange(n_ranges, *order).withColumn("_range", F.spark_partition_id()))
+
+    def before(total: Column, window: Window) -> Column:
+        return F.coalesce(F.sum(total).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    totals = fixed.groupBy("_range").agg(F.sum(value).alias("_total"))
+    offsets = totals.select("_range", before(F.col("_total"), Window.orderBy("_range")).alias("_offset"))
+    within = before(F.col(value), Window.partitionBy("_range").orderBy(*order))
+    return fixed.withColumn(out, within).join(F.broadcast(offsets), "_range").withColumn(out, F.col(out) + F.col("_offset")).drop("_range", "_offset")

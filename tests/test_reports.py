@@ -116,3 +116,48 @@ def test_dashboard_outputs_equal_their_own_reports(spark):
     ]
     for got, want in pairs:
         assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_summaries_without_products(spark):
+    """Orders alone make no history: dates are null and counts 0."""
+    from shelfcast.sources import export
+
+    t = make_tables(spark, fact_order=[("O1", D(2025, 1, 1), "C", None), ("O2", D(2025, 1, 9), "C", None)])
+    evaluation = forecast.forecast_evaluation(t)
+    (s,) = reports.evidence_summary(t, inventory.replenishment_recommendation(t), evaluation).collect()
+    assert tuple(s) == (None, None, 0, 0, 0, None, None)
+    (meta,) = export.evaluation_metadata(reports.evaluation_report(evaluation), forecast.history_summary(t), "x").collect()
+    assert "2025-01" not in str(meta)
+
+
+def test_headline_figures_ranking_and_mix_by_hand(spark):
+    """Made-up recommendations and suppliers with every figure worked out by hand."""
+    recs = spark.createDataFrame(
+        [("reorder", 5), ("healthy", 0), ("stockout", 7), ("healthy", 0), ("watch", 0), ("reorder", 1)], "recommended_action string, recommended_reorder_qty int"
+    )
+    suppliers = spark.createDataFrame(
+        [("S1", "Bo", 5, 4.0, 0.5, 1.0, 2), ("S2", "Al", 5, 6.0, 1.0, 0.0, 1), ("S3", "Cy", 5, None, None, None, 3), ("S4", "Al", 5, 7.0, 0.5, 2.0, 4), ("S0", "Al", 5, 7.0, 0.5, 2.0, 4)],
+        "supplier_id string, supplier_name string, contracted_lead_time_days int, actual_lead_time_days double, on_time_delivery_rate double, average_late_days double, purchase_orders long",
+    )
+    assert tuple(reports.inventory_kpis(recs, suppliers).first()) == (6, 3, 13, 0.625)
+    assert [tuple(r) for r in reports.action_mix(recs).select("position", "recommended_action", "skus").collect()] == [
+        (1, "healthy", 2), (2, "reorder", 2), (3, "stockout", 1), (4, "watch", 1)
+    ]
+    assert [(r.position, r.supplier_id) for r in reports.supplier_ranking(suppliers).collect()] == [(1, "S3"), (2, "S0"), (3, "S4"), (4, "S1"), (5, "S2")]
+
+
+def test_category_comparison_by_hand(spark):
+    """Demand 2 for a week, then 4: the mean lags by 2, 12/7, ... and last week's value by 2 every day."""
+    rows = reports.category_forecast_comparison(forecast.forecast_evaluation(series_tables(spark, STEP))).collect()
+    naive, mean = rows
+    assert (naive.category, naive.baseline, naive.evaluated_sku_days, naive.mae_units, naive.wape, naive.mean_error_units) == ("home", "seasonal_naive_7d", 7, 2.0, 0.5, -2.0)
+    assert (mean.baseline, round(mean.mae_units, 12), round(mean.wape, 12), round(mean.mean_error_units, 12)) == ("trailing_mean_7d", round(8 / 7, 12), round(2 / 7, 12), round(-8 / 7, 12))
+    assert {(r.holdout_start, r.holdout_end) for r in rows} == {(D(2026, 7, 8), D(2026, 7, 14))}
+
+
+def test_units_to_reorder_by_supplier_by_hand(spark):
+    recs = spark.createDataFrame([("S1", "reorder", 5), ("S1", "healthy", 0), ("S2", "stockout", 9)], "supplier_id string, recommended_action string, recommended_reorder_qty int")
+    t = make_tables(spark, dim_supplier=[("S1", "One", 5), ("S2", "Two", 6), ("S3", "Idle", 7)],
+                    fact_purchase_order=[("A", "S1", "P", D(2025, 1, 1), D(2025, 1, 6), D(2025, 1, 5), 10)])
+    got = inventory.reorder_units_by_supplier(t, recs).orderBy("supplier_id").collect()
+    assert [tuple(r) for r in got] == [("S1", "One", 2, 1, 5, 5, 4.0, 1.0), ("S2", "Two", 1, 1, 9, 6, None, None)]
