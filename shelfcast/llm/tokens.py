@@ -39,6 +39,8 @@ FILES = "part int, file_no int, path string, n_docs long, n_ids long"
 
 # What \s matches in the tokenizer's split pattern.
 _WHITE = "\t-\r \x85\xa0  -     　"
+# White space other than spaces and newlines, and the NUL that marks a first word.
+_ODD = re.compile("[\0\t\v-\r\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 _WORD = re.compile(f"[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+")
 
 
@@ -63,7 +65,8 @@ class Encoder(dict):
 
     The tokenizer splits a text into words before it merges bytes, and never
     across the start of white space. So each distinct word is encoded once
-    and remembered, which gives the ids of the whole text.
+    and remembered, which gives the ids of the whole text. A text that holds
+    the name of one of the tokenizer's added tokens is encoded in one piece.
     """
 
     def __init__(self, path: str):
@@ -71,7 +74,7 @@ class Encoder(dict):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.vocabulary = self.tokenizer.get_vocab_size()
 
     def __missing__(self, word: str) -> bytes:
@@ -83,7 +86,9 @@ class Encoder(dict):
 
     def encode(self, text: str) -> bytes:
         """A key is a word that follows a space, or starts with a newline, or, after a NUL, stands as it is."""
-        if len(text.split()) == text.count(" ") + text.count("\n") + 1 and "\0" not in text:  # single spaces and newlines between words only
+        if any(name in text for name in self.added):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        if len(text.split()) == text.count(" ") + text.count("\n") + 1 and not _ODD.search(text):  # single spaces and newlines between words only
             first, *rest = text.replace("\n", " \n").split(" ")
             return self["\0" + first] + b"".join(map(self.__getitem__, rest))
         return b"".join(self["\0" + w] for w in _WORD.findall(text))

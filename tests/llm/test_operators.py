@@ -82,6 +82,17 @@ def test_words_give_the_ids_of_the_whole_text(tokenizer, text):
     assert np.frombuffer(tool.encode(text), "<u4").tolist() == tool.tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_random_texts_get_the_ids_of_the_tokenizer(tokenizer):
+    from tokenizers import Tokenizer
+
+    tool, pick = Tokenizer.from_file(tokenizer), random.Random(5)
+    parts = ["name", "age", "city", "Don't", "x1", "é", "日本", "...", "<|endoftext|>", "<|endof", "\0", "🙂", "'s"]
+    white = [" "] * 6 + ["\n"] * 3 + ["\t", "  ", "\n\n", "\r\n", "\u3000", "\xa0", "\x1c", "\u2028", "\x85", ""]
+    texts = ["name\tage\tcity\n\n"] + ["".join(pick.choice(parts) + pick.choice(white) for _ in range(pick.randint(1, 9))) for _ in range(5000)]
+    for text in texts:
+        assert np.frombuffer(tokens.encoder(tokenizer).encode(text), "<u4").tolist() == tool.encode(text, add_special_tokens=False).ids, repr(text)
+
+
 @pytest.mark.parametrize("bits", [1, 7, 16, 17, 32])
 def test_packing_round_trip(bits):
     ids = np.random.default_rng(bits).integers(0, 2**bits, 1001, dtype=np.uint32)
