@@ -27,7 +27,7 @@ from shelfcast.llm.storage import new_file, open_file, stored, whole_groups
 from shelfcast.llm.words import find_words, mix, text_bytes
 from shelfcast.session import work_dir
 
-#: Words of a shard; a task needs about 200 bytes for each.
+#: Words of a shard; a task needs about 350 bytes for each.
 SHARD = 1 << 21
 #: Bytes of text split at once; a longer piece is taken whole.
 CHUNK = 1 << 21
