@@ -15,7 +15,7 @@ from shelfcast.operators.latest import latest_snapshot
 from shelfcast.plans import assortment, catalog, commercial, customers, demand_model, forecast, inventory, quality, reports, stock_counts
 from shelfcast.session import cut_lineage, work_dir
 from shelfcast.sources import export, warehouse
-from shelfcast.sources.schema import SCHEMAS
+from shelfcast.sources.schema import KEYS
 from shelfcast.sources.tables import load_tables, read_row_counts
 from shelfcast.streaming import marts as stream_marts
 from shelfcast.streaming import order_feed
@@ -346,78 +346,55 @@ def inventory_dashboard(spark: SparkSession, source: str, root: str | None = Non
 
 # --- streams and incremental maintenance -----------------------------------
 
-def _stream_dirs(spark: SparkSession, purpose: str, target: str | None) -> tuple[str, str]:
+def _kept_current(spark: SparkSession, source: str, table: str, purpose: str, target: str | None, result) -> DataFrame:
+    """`result(stream, folder)` after every file of `table` has arrived."""
     root = target or work_dir(spark, purpose)
-    return f"{root}/table", f"{root}/checkpoint"
+    stream = stream_marts.table_stream(spark, source, table)
+    return result(stream, f"{root}/batches").catch_up(stream, f"{root}/checkpoint").read(spark)
 
 
 def product_daily_stream(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Per-SKU daily margin maintained while order lines arrive as a stream."""
-    table_dir, checkpoint = _stream_dirs(spark, "product_daily_stream", target)
-    stream = stream_marts.table_stream(spark, source, "fact_order_line")
-    table = stream_marts.product_daily_stream(stream, _t(spark, source), table_dir, checkpoint)
-    return stream_marts.stream_result(table, spark, stream_marts.PRODUCT_DAILY_SCHEMA).select(
-        *commercial.PRODUCT_DAILY_COLUMNS
-    )
+    t = _t(spark, source)
+    return _kept_current(spark, source, "fact_order_line", "product-daily", target, lambda s, to: stream_marts.product_daily(s, t, to))
 
 
 def promotion_margin_stream(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Promotion and category margin maintained while order lines arrive as a stream."""
-    table_dir, checkpoint = _stream_dirs(spark, "promotion_margin_stream", target)
-    stream = stream_marts.table_stream(spark, source, "fact_order_line")
-    table = stream_marts.promotion_margin_stream(stream, _t(spark, source), table_dir, checkpoint)
-    return stream_marts.stream_result(table, spark, stream_marts.PROMOTION_SCHEMA).select(
-        *stream_marts.PROMOTION_COLUMNS
-    )
+    t = _t(spark, source)
+    return _kept_current(spark, source, "fact_order_line", "promotion-margin", target, lambda s, to: stream_marts.promotion_margin(s, t, to))
 
 
 def supplier_reliability_stream(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Supplier punctuality maintained while purchase orders arrive as a stream."""
-    table_dir, checkpoint = _stream_dirs(spark, "supplier_reliability_stream", target)
-    stream = stream_marts.table_stream(spark, source, "fact_purchase_order")
-    table = stream_marts.supplier_reliability_stream(stream, table_dir, checkpoint)
-    return stream_marts.supplier_reliability_result(table, _t(spark, source))
+    suppliers = _t(spark, source).dim_supplier
+    return _kept_current(spark, source, "fact_purchase_order", "supplier-reliability", target, lambda s, to: stream_marts.supplier_reliability(s, suppliers, to))
 
 
 def latest_inventory_stream(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Each SKU's newest stock count maintained while counts arrive as a stream."""
-    table_dir, checkpoint = _stream_dirs(spark, "latest_inventory_stream", target)
-    stream = stream_marts.table_stream(spark, source, "fact_inventory_snapshot")
-    table = stream_marts.latest_inventory_stream(stream, table_dir, checkpoint)
-    return stream_marts.stream_result(table, spark, SCHEMAS["fact_inventory_snapshot"]).select(
-        *stream_marts.LATEST_COLUMNS
-    )
+    return _kept_current(spark, source, "fact_inventory_snapshot", "latest-inventory", target, stream_marts.latest_inventory)
+
+
+def _last_write(spark: SparkSession, source: str, table: str, target: str | None) -> DataFrame:
+    return _kept_current(spark, source, table, f"last-{table}", target, lambda s, to: stream_marts.last_write(s, table, list(KEYS[table]), to))
 
 
 def purchase_order_upsert(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """One current row per purchase order, the last arrival winning."""
-    table_dir, checkpoint = _stream_dirs(spark, "purchase_order_upsert", target)
-    stream = stream_marts.table_stream(spark, source, "fact_purchase_order")
-    table = stream_marts.last_write_upsert(
-        stream, "fact_purchase_order", ["purchase_order_id"], table_dir, checkpoint
-    )
-    cols = [f.name for f in SCHEMAS["fact_purchase_order"].fields]
-    return stream_marts.stream_result(table, spark, SCHEMAS["fact_purchase_order"]).select(*cols)
+    return _last_write(spark, source, "fact_purchase_order", target)
 
 
 def inventory_snapshot_upsert(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """One row per (day, SKU) stock count, a later recount replacing an earlier one."""
-    table_dir, checkpoint = _stream_dirs(spark, "inventory_snapshot_upsert", target)
-    stream = stream_marts.table_stream(spark, source, "fact_inventory_snapshot")
-    table = stream_marts.last_write_upsert(
-        stream, "fact_inventory_snapshot", ["snapshot_date", "product_id"], table_dir, checkpoint
-    )
-    cols = [f.name for f in SCHEMAS["fact_inventory_snapshot"].fields]
-    return stream_marts.stream_result(table, spark, SCHEMAS["fact_inventory_snapshot"]).select(*cols)
+    return _last_write(spark, source, "fact_inventory_snapshot", target)
 
 
 def order_feed_stream_load(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Load orders and lines arriving as file streams, quarantining bad rows."""
-    root = target or work_dir(spark, "order_feed")
-    orders = stream_marts.table_stream(spark, source, "fact_order")
-    lines = stream_marts.table_stream(spark, source, "fact_order_line")
-    loader = order_feed.load_order_feed(orders, lines, _t(spark, source).dim_product, f"{root}/state", f"{root}/checkpoint")
-    return loader.summary(spark)
+    root = target or work_dir(spark, "order-feed")
+    orders, lines = (stream_marts.table_stream(spark, source, name) for name in ("fact_order", "fact_order_line"))
+    return order_feed.feed_summary(order_feed.load_order_feed(orders, lines, _t(spark, source).dim_product, f"{root}/feed", f"{root}/checkpoint"))
 
 
 def supplier_lead_time_drift(spark: SparkSession, source: str) -> DataFrame:

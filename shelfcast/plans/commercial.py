@@ -62,19 +62,26 @@ def _merged_sums() -> list:
     ]
 
 
-def product_daily_from_pairs(pairs: DataFrame, products: DataFrame, order_key=None) -> DataFrame:
-    """Aggregate economics pairs to (order day, SKU) and attach product labels.
+def merged_orders(parts: DataFrame, keys: list[str]) -> DataFrame:
+    """Order-grain sums of several batches, with one row per key and order again."""
+    return parts.groupBy(*keys, "_order").agg(*[F.sum(c).alias(c) for c in parts.columns if c not in (*keys, "_order")])
 
-    Two levels: pairs to (day, SKU, order), then to (day, SKU), where the
-    distinct order count is the row count. Aggregation runs on keys only;
-    the labels are joined to the much smaller aggregate afterwards, and the
-    inner join to the product table drops unknown and null products.
-    """
+
+def daily_orders(pairs: DataFrame, order_key=None) -> DataFrame:
+    """Economics pairs summed to (order day, SKU, order); undated pairs and null products drop."""
     order_key = F.col("order_id") if order_key is None else order_key
     dated = pairs.where(F.col("order_date").isNotNull() & F.col("product_id").isNotNull())
-    daily = _order_grain(dated, [F.col("order_date").alias("metric_date"), "product_id"], order_key).groupBy(
-        "metric_date", "product_id"
-    ).agg(*_merged_sums())
+    return _order_grain(dated, [F.col("order_date").alias("metric_date"), "product_id"], order_key)
+
+
+def product_daily_from_orders(per_order: DataFrame, products: DataFrame) -> DataFrame:
+    """(order day, SKU) figures with product labels from sums per order.
+
+    The distinct order count is the row count. Aggregation runs on keys only;
+    the labels are joined to the much smaller aggregate afterwards, and the
+    inner join to the product table drops unknown products.
+    """
+    daily = per_order.groupBy("metric_date", "product_id").agg(*_merged_sums())
     labels = products.select("product_id", "product_name", "category", "supplier_id")
     return daily.join(labels, "product_id").select(
         "metric_date", "product_id", "product_name", "category", "supplier_id",
@@ -86,7 +93,7 @@ def product_daily_from_pairs(pairs: DataFrame, products: DataFrame, order_key=No
 
 def product_daily(t: RetailTables) -> DataFrame:
     """Units, returns, sales, cost of goods and margin per (order day, SKU)."""
-    return product_daily_from_pairs(line_economics(t), t.dim_product)
+    return product_daily_from_orders(daily_orders(line_economics(t)), t.dim_product)
 
 
 def product_daily_approx_orders(t: RetailTables) -> DataFrame:
@@ -98,14 +105,18 @@ def product_daily_approx_orders(t: RetailTables) -> DataFrame:
     (probability about k^2 / 2^65 for k orders in a group). Every other
     column is exact.
     """
-    return product_daily_from_pairs(line_economics(t), t.dim_product, F.xxhash64("order_id"))
+    return product_daily_from_orders(daily_orders(line_economics(t), F.xxhash64("order_id")), t.dim_product)
 
 
-def promotion_margin_from_pairs(pairs: DataFrame, products: DataFrame) -> DataFrame:
-    """Aggregate economics pairs to (promotion code, category), in two levels."""
+def promotion_orders(pairs: DataFrame, products: DataFrame) -> DataFrame:
+    """Economics pairs summed to (promotion code, category, order)."""
     labelled = spread_join(pairs, products.select("product_id", "category"), "product_id", by="order_id")
     code = F.coalesce(F.col("promotion_code"), F.lit("NO_PROMOTION")).alias("promotion_code")
-    per_order = _order_grain(labelled, [code, "category"], F.col("order_id"))
+    return _order_grain(labelled, [code, "category"], F.col("order_id"))
+
+
+def promotion_margin_from_orders(per_order: DataFrame) -> DataFrame:
+    """(promotion code, category) figures from sums per order."""
     return (
         per_order.groupBy("promotion_code", "category")
         .agg(*_merged_sums(), F.sum("_price_total").alias("_price_total"), F.sum("_pairs").alias("_pairs"))
@@ -125,4 +136,4 @@ def promotion_margin(t: RetailTables) -> DataFrame:
     Descriptive only: an order counts once in every category it touches, and
     the average price is a plain mean per line, not weighted by quantity.
     """
-    return promotion_margin_from_pairs(line_economics(t), t.dim_product)
+    return promotion_margin_from_orders(promotion_orders(line_economics(t), t.dim_product))

@@ -1,25 +1,8 @@
-"""Structured Streaming jobs that keep marts and tables current as rows arrive.
+"""Marts and tables kept current while the rows of one table arrive as files.
 
-Every job reads new Parquet files of one table as a stream (with the other
-tables as they stand), and keeps its result as a `KeyedTable` upserted once
-per micro-batch. A restart from the same checkpoint folder resumes after
-the last committed batch: Spark's checkpoint remembers which files were
-read and holds any aggregation state, and the keyed table's batch markers
-make a replayed batch a no-op.
-
-Two shapes are used:
-
-* Aggregates whose state is a fixed set of sums or a maximum (supplier
-  punctuality, newest stock count, last write per key) use Spark's
-  stateful streaming aggregation in update mode; each batch emits only the
-  keys it changed, which are upserted.
-* Aggregates with an exact distinct count (orders per SKU-day, per
-  promotion and category) cannot keep that count as streaming state, so
-  each batch stores its rows reduced to order grain as partials and
-  recomputes only the keys it touched from all partials.
-
-Late rows for earlier days simply update the keys they belong to; nothing
-is dropped for lateness.
+The other tables are taken as they stand. Late rows for earlier days count
+like any other; nothing is dropped for lateness. Each function returns a
+`BatchedResult`, to which batches are applied by hand or from a stream.
 """
 
 from __future__ import annotations
@@ -27,13 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.functions.columns import line_measures, ratio
-from shelfcast.plans.commercial import MONEY, PRODUCT_DAILY_COLUMNS
+from shelfcast.functions.columns import ratio
+from shelfcast.plans import commercial
 from shelfcast.sources.schema import SCHEMAS
 from shelfcast.sources.tables import RetailTables, table_path
-from shelfcast.sources.warehouse import _list_names, _read_text, is_directory, path_exists
-from shelfcast.streaming.keyed import KeyedTable, attempt_folder, commit_marker
+from shelfcast.sources.warehouse import is_directory, path_exists
+from shelfcast.streaming.batches import BatchedResult
 
+#: Place of a row in its feed: file time, file name, row in the file.
 ARRIVAL = ("_arrival_time", "_arrival_file", "_arrival_row")
 
 
@@ -63,339 +47,68 @@ def table_stream(spark: SparkSession, source: str, table: str, files_per_batch:
     )
 
 
-def run_until_caught_up(stream: DataFrame, process, checkpoint: str, output_mode: str = "append") -> None:
-    """Process everything available now through `process(batch, batch_id)`, then stop.
-
-    A long-running deployment would use a processing-time trigger instead;
-    the checkpoint folder makes either resumable.
-    """
-    query = (
-        stream.writeStream.outputMode(output_mode)
-        .foreachBatch(process)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-
-
-# --- newest stock count per SKU ------------------------------------------
-
-LATEST_COLUMNS = ("snapshot_date", "product_id", "on_hand_qty", "on_order_qty", "reorder_point_qty", "safety_stock_qty")
-
-
-def latest_inventory_stream(stream: DataFrame, target: str, checkpoint: str) -> KeyedTable:
-    """Keep each SKU's newest count: the greatest (date, on hand, on order,
-    reorder point, safety stock), null lowest, as streaming state. A late,
-    older count never replaces a newer one because the state is a maximum."""
-    latest = stream.groupBy("product_id").agg(
-        F.max(F.struct(*[c for c in LATEST_COLUMNS if c != "product_id"])).alias("m")
-    ).select("product_id", "m.*")
-    table = KeyedTable(target, ["product_id"])
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch.select(*LATEST_COLUMNS), batch_id)
-
-    run_until_caught_up(latest, process, checkpoint, "update")
-    return table
-
-
-# --- last write per key in arrival order ----------------------------------
-
-def last_write_upsert(stream: DataFrame, table_name: str, keys: list[str], target: str, checkpoint: str) -> KeyedTable:
-    """Collapse a feed into one row per key, the last row in arrival order winning.
-
-    Arrival order is (file time, file name, row in file); the streaming state
-    keeps, per key, the row with the greatest arrival position.
-    """
-    cols = [f.name for f in SCHEMAS[table_name].fields]
-    rest = [c for c in cols if c not in keys]
-    last = stream.groupBy(*keys).agg(
-        F.max(F.struct(*[F.col(c) for c in ARRIVAL], *[F.col(c) for c in rest])).alias("m")
-    ).select(*keys, *[F.col(f"m.{c}").alias(c) for c in rest])
-    table = KeyedTable(target, keys)
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch.select(*cols), batch_id)
-
-    run_until_caught_up(last, process, checkpoint, "update")
-    return table
-
-
-# --- supplier punctuality -------------------------------------------------
-
-SUPPLIER_COLUMNS = (
-    "supplier_id", "supplier_name", "contracted_lead_time_days", "purchase_orders",
-    "actual_lead_time_days", "on_time_delivery_rate", "average_late_days", "units_ordered",
-)
-
-
-def supplier_reliability_stream(stream: DataFrame, target: str, checkpoint: str) -> KeyedTable:
-    """Supplier punctuality as streaming sums and means per supplier_id.
-
-    Names and lead times may change between runs, so they are no part of the
-    state; `supplier_reliability_result` joins the current ones.
-    """
-    received = F.col("received_date").isNotNull()
-    agg = stream.where("supplier_id is not null").groupBy("supplier_id").agg(
-        F.count(F.lit(1)).alias("purchase_orders"),
-        F.avg(F.datediff("received_date", "ordered_date").cast("double")).alias("actual_lead_time_days"),
-        F.avg(F.when(received, (F.col("received_date") <= F.col("expected_date")).cast("double"))).alias(
-            "on_time_delivery_rate"
-        ),
-        F.avg(
-            F.when(received, F.greatest(F.datediff("received_date", "expected_date"), F.lit(0)).cast("double"))
-        ).alias("average_late_days"),
-        F.sum("quantity").cast("bigint").alias("units_ordered"),
-    )
-    table = KeyedTable(target, ["supplier_id"], buckets=8)
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch.select("supplier_id", *SUPPLIER_COLUMNS[3:]), batch_id)
-
-    run_until_caught_up(agg, process, checkpoint, "update")
-    return table
-
-
-def supplier_reliability_result(table: KeyedTable, t: RetailTables) -> DataFrame:
-    """The stream's figures beside each supplier's current name and lead time."""
-    suppliers = t.dim_supplier.select(
-        "supplier_id", "supplier_name", F.col("lead_time_days").alias("contracted_lead_time_days")
-    )
-    figures = table.read(t.spark)
-    if figures is None:
-        return t.spark.createDataFrame([], SUPPLIER_SCHEMA).select(*SUPPLIER_COLUMNS)
-    return figures.join(suppliers, "supplier_id").select(*SUPPLIER_COLUMNS)
-
-
-# --- margin marts with exact distinct order counts ------------------------
-
-class Partials:
-    """Per-batch partial aggregates, stored once per batch and never rewritten.
-
-    A batch's partials go to a new attempt folder and a marker records it; a
-    replayed batch reuses the recorded folder (its rows are the same, since
-    the stream replays the same files), so history reads only recorded
-    folders and an unfinished attempt is never read. Every `compact_every`
-    batches the history is folded into one snapshot folder, so a read lists
-    the snapshot plus the batches after it.
-    """
-
-    def __init__(self, root: str, compact_every: int = 100):
-        self.root = root.rstrip("/")
-        self.compact_every = compact_every
-
-    def _marker(self, batch_id: int) -> str:
-        return f"{self.root}/_batches/{batch_id:012d}"
-
-    def _batches(self, spark: SparkSession) -> list[int]:
-        return sorted(int(n) for n in _list_names(spark, f"{self.root}/_batches") if n.isdigit())
-
-    def _snapshot(self, spark: SparkSession, up_to: int) -> tuple[int, str | None]:
-        """(last batch folded in, folder) of the newest snapshot covering at most `up_to`."""
-        names = [int(n) for n in _list_names(spark, f"{self.root}/_snapshots") if n.isdigit() and int(n) <= up_to]
-        if not names:
-            return -1, None
-        through = max(names)
-        return through, _read_text(spark, f"{self.root}/_snapshots/{through:012d}").strip()
-
-    def write(self, spark: SparkSession, rows: DataFrame, batch_id: int, sort_by: list[str] | None = None) -> str:
-        """Store a batch's partials, sorted by `sort_by` so Parquet statistics
-        let later reads skip row groups outside a filter on those columns."""
-        marker = self._marker(batch_id)
-        if path_exists(spark, marker):
-            return _read_text(spark, marker).strip()
-        folder = attempt_folder(f"{self.root}/batch-{batch_id}")
-        if sort_by:
-            rows = rows.sortWithinPartitions(*sort_by)
-        rows.write.mode("errorifexists").parquet(folder)
-        commit_marker(spark, marker, folder)
-        through, _ = self._snapshot(spark, batch_id - 1)
-        if sum(1 for b in self._batches(spark) if through < b < batch_id) >= self.compact_every:
-            self.compact(spark, batch_id - 1, sort_by)
-        return folder
+def latest_inventory(incoming: DataFrame, target: str) -> BatchedResult:
+    """Each SKU's newest count, ties going to the highest figures, so that a
+    late, older count never replaces a newer one."""
+    figures = [f.name for f in SCHEMAS["fact_inventory_snapshot"].fields if f.name != "product_id"]
 
-    def folders(self, spark: SparkSession, up_to: int) -> list[str]:
-        """Folders holding the partials of batches up to and including `up_to`."""
-        through, snapshot = self._snapshot(spark, up_to)
-        later = [_read_text(spark, self._marker(b)).strip() for b in self._batches(spark) if through < b <= up_to]
-        return ([snapshot] if snapshot else []) + later
+    def newest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("product_id").agg(F.max(F.struct(*figures)).alias("m")).select("m.snapshot_date", "product_id", *[f"m.{c}" for c in figures[1:]])
 
-    def compact(self, spark: SparkSession, up_to: int, sort_by: list[str] | None = None) -> None:
-        """Fold the partials of batches up to `up_to` into one snapshot folder.
-
-        Earlier folders are left in place; nothing is deleted.
-        """
-        folders = self.folders(spark, up_to)
-        if len(folders) < 2:
-            return
-        rows = spark.read.parquet(*folders)
-        if sort_by:
-            rows = rows.sortWithinPartitions(*sort_by)
-        folder = attempt_folder(f"{self.root}/snapshots/through-{up_to}")
-        rows.write.mode("errorifexists").parquet(folder)
-        commit_marker(spark, f"{self.root}/_snapshots/{up_to:012d}", folder)
-
-
-def _pairs(batch: DataFrame, t: RetailTables) -> DataFrame:
-    orders = t.fact_order.select("order_id", "order_date", "promotion_code")
-    measures = line_measures()
-    return batch.join(orders, "order_id").select(
-        "order_id", "order_date", "promotion_code", "product_id", "quantity", "returned_qty",
-        "unit_price_minor", *[c.alias(n) for n, c in measures.items()],
-    )
+    return BatchedResult(target, incoming, newest, newest)
 
 
-def _partial_sums() -> list:
-    return [
-        F.sum("quantity").alias("units_ordered"),
-        F.sum("returned_qty").alias("returned_units"),
-        F.sum("net_units").alias("net_units"),
-        *[F.sum(m).alias(m) for m in MONEY],
-    ]
+def last_write(incoming: DataFrame, table: str, keys: list[str], target: str) -> BatchedResult:
+    """One row per key of a feed that sends rows again: the last in arrival order."""
+    columns = [f.name for f in SCHEMAS[table].fields]
+    rest = [*ARRIVAL, *[c for c in columns if c not in keys]]
 
+    def last(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).agg(F.max(F.struct(*rest)).alias("m")).select(*keys, "m.*")
 
-def _merge_sums() -> list:
-    return [F.sum(c).cast("bigint").alias(c) for c in ("units_ordered", "returned_units", "net_units", *MONEY)]
+    return BatchedResult(target, incoming, last, lambda kept: last(kept).select(*columns))
 
 
-class ProductDailyStore:
-    """A stored product_daily table kept current batch by batch.
+def supplier_reliability(incoming: DataFrame, suppliers: DataFrame, target: str) -> BatchedResult:
+    """Supplier punctuality from sums per supplier id; names and contracted
+    lead times are the current ones, whenever the orders arrived."""
+    here = F.col("received_date").isNotNull()
+    means = {
+        "actual_lead_time_days": F.datediff("received_date", "ordered_date"),
+        "on_time_delivery_rate": F.when(here, (F.col("received_date") <= F.col("expected_date")).cast("int")),
+        "average_late_days": F.when(here, F.greatest(F.datediff("received_date", "expected_date"), F.lit(0))),
+    }
 
-    Each batch of order lines is paired with the order table and stored at
-    (day, SKU, order) grain under `partials/batch-<id>/attempt-<id>`, sorted
-    by month; the batch's (day, SKU) keys are then recomputed from the
-    partials of their months only (row-group statistics let the scan skip
-    the rest) and upserted. Nothing rescans the full line table, and a batch
-    id is applied once however often it is retried.
-    """
-
-    def __init__(self, target: str, t: RetailTables):
-        self.t = t
-        self.table = KeyedTable(target, ["metric_date", "product_id"])
-        self.partials = Partials(f"{target.rstrip('/')}/partials")
-        self.labels = t.dim_product.select("product_id", "product_name", "category", "supplier_id")
-
-    def apply(self, lines: DataFrame, batch_id: int) -> None:
-        spark = lines.sparkSession
-        if self.table.committed(spark, batch_id):
-            return
-        partial = (
-            _pairs(lines, self.t)
-            .where(F.col("order_date").isNotNull() & F.col("product_id").isNotNull())
-            .groupBy(F.col("order_date").alias("metric_date"), "product_id", "order_id")
-            .agg(*_partial_sums())
-            .withColumn("_month", F.trunc("metric_date", "month"))
-        )
-        path = self.partials.write(spark, partial, batch_id, ["_month"])
-        stored = spark.read.parquet(path)
-        touched = stored.select("metric_date", "product_id").distinct()
-        # Months of history touched by one batch: a bounded, small list.
-        months = [r[0] for r in stored.select("_month").distinct().collect()]
-        if not months:
-            self.table.upsert(spark.createDataFrame([], PRODUCT_DAILY_SCHEMA), batch_id)
-            return
-        history = spark.read.parquet(*self.partials.folders(spark, batch_id)).where(F.col("_month").isin(months))
-        rows = (
-            history.join(touched, ["metric_date", "product_id"], "left_semi")
-            .groupBy("metric_date", "product_id")
-            .agg(*_merge_sums(), F.countDistinct("order_id").alias("orders"))
-            .join(self.labels, "product_id")
-            .withColumn("gross_margin_rate", ratio("gross_margin_minor", "net_sales_minor"))
-            .select(*PRODUCT_DAILY_COLUMNS)
+    def sums(orders: DataFrame) -> DataFrame:
+        return orders.groupBy("supplier_id").agg(
+            F.count(F.lit(1)).alias("purchase_orders"), F.sum("quantity").alias("units_ordered"),
+            *[F.sum(value).alias(name) for name, value in means.items()], *[F.count(value).alias(f"{name}_of") for name, value in means.items()],
         )
-        self.table.upsert(rows, batch_id)
-
-
-def product_daily_stream(stream: DataFrame, t: RetailTables, target: str, checkpoint: str) -> KeyedTable:
-    """Per-SKU daily margin kept current as order lines arrive (see `ProductDailyStore`)."""
-    store = ProductDailyStore(target, t)
-    run_until_caught_up(stream, store.apply, checkpoint)
-    return store.table
-
-
-PROMOTION_COLUMNS = (
-    "promotion_code", "category", "orders", "units_ordered", "returned_units", "net_units",
-    *MONEY, "gross_margin_rate", "unit_return_rate", "average_realized_unit_price_minor",
-)
 
-
-def promotion_margin_stream(stream: DataFrame, t: RetailTables, target: str, checkpoint: str) -> KeyedTable:
-    """Promotion and category margin kept current as order lines arrive.
-
-    Partials are kept at (promotion, category, order) grain with the line
-    price total and pair count, so the distinct order count and the plain
-    per-line mean price can be recomputed exactly for the touched keys.
-    """
-    keys = ["promotion_code", "category"]
-    table = KeyedTable(target, keys, buckets=16)
-    partials = Partials(f"{target.rstrip('/')}/partials")
-    categories = t.dim_product.select("product_id", "category")
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if table.committed(spark, batch_id):
-            return
-        partial = (
-            _pairs(batch, t)
-            .join(categories, "product_id")
-            .groupBy(
-                F.coalesce(F.col("promotion_code"), F.lit("NO_PROMOTION")).alias("promotion_code"),
-                "category",
-                "order_id",
-            )
-            .agg(
-                *_partial_sums(),
-                F.sum("unit_price_minor").alias("price_total"),
-                F.count(F.lit(1)).alias("pairs"),
-            )
+    def figures(kept: DataFrame) -> DataFrame:
+        total = kept.groupBy("supplier_id").agg(*[F.sum(c).alias(c) for c in kept.columns if c != "supplier_id"])
+        current = suppliers.select("supplier_id", "supplier_name", F.col("lead_time_days").alias("contracted_lead_time_days"))
+        return total.join(current, "supplier_id").select(
+            "supplier_id", "supplier_name", "contracted_lead_time_days", "purchase_orders", *[ratio(name, f"{name}_of").alias(name) for name in means], "units_ordered"
         )
-        path = partials.write(spark, partial, batch_id)
-        touched = spark.read.parquet(path).select(*keys).distinct()
-        history = spark.read.parquet(*partials.folders(spark, batch_id))
-        rows = (
-            history.join(touched, keys, "left_semi")
-            .groupBy(*keys)
-            .agg(
-                F.countDistinct("order_id").alias("orders"),
-                *_merge_sums(),
-                F.sum("price_total").alias("_price_total"),
-                F.sum("pairs").alias("_pairs"),
-            )
-            .withColumns(
-                {
-                    "gross_margin_rate": ratio("gross_margin_minor", "net_sales_minor"),
-                    "unit_return_rate": ratio("returned_units", "units_ordered"),
-                    "average_realized_unit_price_minor": ratio("_price_total", "_pairs"),
-                }
-            )
-            .select(*PROMOTION_COLUMNS)
-        )
-        table.upsert(rows, batch_id)
 
-    run_until_caught_up(stream, process, checkpoint)
-    return table
+    return BatchedResult(target, incoming, sums, figures)
 
 
-PRODUCT_DAILY_SCHEMA = (
-    "metric_date date, product_id string, product_name string, category string, supplier_id string, "
-    "units_ordered bigint, returned_units bigint, net_units bigint, gross_sales_minor bigint, "
-    "net_sales_minor bigint, cogs_minor bigint, gross_margin_minor bigint, gross_margin_rate double, "
-    "orders bigint"
-)
-PROMOTION_SCHEMA = (
-    "promotion_code string, category string, orders bigint, units_ordered bigint, returned_units bigint, "
-    "net_units bigint, gross_sales_minor bigint, net_sales_minor bigint, cogs_minor bigint, "
-    "gross_margin_minor bigint, gross_margin_rate double, unit_return_rate double, "
-    "average_realized_unit_price_minor double"
-)
-SUPPLIER_SCHEMA = (
-    "supplier_id string, supplier_name string, contracted_lead_time_days int, purchase_orders bigint, "
-    "actual_lead_time_days double, on_time_delivery_rate double, average_late_days double, units_ordered bigint"
-)
+def product_daily(incoming: DataFrame, t: RetailTables, target: str) -> BatchedResult:
+    """Per-SKU daily margin of order lines as they arrive; kept per day, SKU and
+    order, since the lines of one order may come in several batches."""
+    return BatchedResult(
+        target, incoming,
+        lambda lines: commercial.daily_orders(commercial.line_economics(t.with_table("fact_order_line", lines))),
+        lambda kept: commercial.product_daily_from_orders(commercial.merged_orders(kept, ["metric_date", "product_id"]), t.dim_product),
+    )
 
 
-def stream_result(table: KeyedTable, spark: SparkSession, schema) -> DataFrame:
-    """The table's current rows, or an empty frame of `schema` before any batch."""
-    current = table.read(spark)
-    return current if current is not None else spark.createDataFrame([], schema)
+def promotion_margin(incoming: DataFrame, t: RetailTables, target: str) -> BatchedResult:
+    """Promotion and category margin of order lines as they arrive, kept per order as well."""
+    return BatchedResult(
+        target, incoming,
+        lambda lines: commercial.promotion_orders(commercial.line_economics(t.with_table("fact_order_line", lines)), t.dim_product),
+        lambda kept: commercial.promotion_margin_from_orders(commercial.merged_orders(kept, ["promotion_code", "category"])),
+    )

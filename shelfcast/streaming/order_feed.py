@@ -1,239 +1,86 @@
 """Loading orders and order lines that arrive as file streams, with quarantine.
 
-Both feeds are read as one stream (orders and lines in a common envelope),
-so a micro-batch sees whatever arrived of either. Per batch:
-
-* An order row is loaded if its required columns are present and its id was
-  not loaded before (the first arrival wins); otherwise it is quarantined
-  ('rule' or 'key').
-* A line that misses a column or fails a row rule is quarantined for 'rule'.
-  The others wait until their order has loaded. Then, per (order_id, line_no),
-  the first one whose product is known loads, later ones are 'key', and
-  earlier ones 'reference'. So the outcome doesn't depend on how the feed was
-  cut into batches. Lines whose order never loads end as 'reference'.
-
-Every batch writes its outputs into a new attempt folder and then a commit
-marker naming it; state is read only through committed markers, so a batch
-replayed after a stop writes a fresh folder, the unfinished one is never
-read, nothing is deleted, and nothing is lost or doubled.
+Batches are stored as they arrive. What becomes of a row depends on rows that
+may come later (a line can precede its order), so outcomes are worked out
+over everything that has arrived, and the result doesn't depend on how the
+feed was cut into batches:
+
+* An order loads if its required columns are present and no earlier such row
+  has its id; otherwise its outcome is `rule` or `key`.
+* A line that misses a column or fails a row rule is `rule`. Of the others
+  with one (order_id, line_no), the first whose order loads and whose product
+  is known is loaded, later ones are `key` and the rest `reference`.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.operators.spread import spread_join
 from shelfcast.plans.quality import row_is_valid
-from shelfcast.sources.schema import KEYS, SCHEMAS
-from shelfcast.sources.warehouse import _list_names, _read_text, path_exists
-from shelfcast.streaming.keyed import attempt_folder, commit_marker
-from shelfcast.streaming.marts import ARRIVAL, run_until_caught_up
+from shelfcast.sources.schema import SCHEMAS
+from shelfcast.sources.warehouse import current_table_set, publish_table_set
+from shelfcast.streaming.batches import BatchedResult
+from shelfcast.streaming.marts import ARRIVAL
 
-ORDER_COLS = [f.name for f in SCHEMAS["fact_order"].fields]
-LINE_COLS = [f.name for f in SCHEMAS["fact_order_line"].fields]
-ENVELOPE = list(dict.fromkeys(ORDER_COLS + LINE_COLS))
-PARTS = ("loaded_order", "quarantine_order", "loaded_line", "held_line", "quarantine_line")
 
+def _columns(table: str) -> list[str]:
+    return [f.name for f in SCHEMAS[table].fields]
 
-def envelope(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """Union the two streams into one with a `kind` column and all columns."""
-    def wrap(df: DataFrame, kind: str, cols: list[str]) -> DataFrame:
-        return df.select(
-            F.lit(kind).alias("kind"),
-            *[F.col(c) if c in cols else F.lit(None).cast(_type_of(c)).alias(c) for c in ENVELOPE],
-            *[F.col(c) for c in ARRIVAL],
-        )
 
-    return wrap(orders, "order", ORDER_COLS).unionByName(wrap(lines, "line", LINE_COLS))
+def _first(valid: Column, *keys: str) -> Column:
+    """Place of the first valid row with the same keys."""
+    return F.min(F.when(valid, F.struct(*ARRIVAL))).over(Window.partitionBy(*keys))
 
 
-def _type_of(column: str):
-    for table in ("fact_order", "fact_order_line"):
-        for f in SCHEMAS[table].fields:
-            if f.name == column:
-                return f.dataType
-    raise KeyError(column)
+def order_outcomes(orders: DataFrame) -> DataFrame:
+    """Orders with `outcome`: loaded, rule or key."""
+    rows = orders.withColumn("_valid", row_is_valid("fact_order"))
+    rows = rows.withColumn("_first", _first(F.col("_valid"), "order_id", "_valid"))
+    loaded = F.when(F.struct(*ARRIVAL) == F.col("_first"), "loaded").otherwise("key")
+    return rows.withColumn("outcome", F.when(F.col("_valid"), loaded).otherwise("rule")).drop("_valid", "_first")
 
 
-#: Batch in which a line arrived.
-BATCH = "arrival_batch"
+def line_outcomes(lines: DataFrame, loaded_orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Lines with `outcome`: loaded, rule, key or reference."""
+    known = products.select("product_id", F.lit(True).alias("_product")).distinct()
+    rows = spread_join(lines.withColumn("_valid", row_is_valid("fact_order_line")), known, "product_id", by="order_id", how="left")
+    rows = rows.join(loaded_orders.select("order_id", F.lit(True).alias("_order")), "order_id", "left")
+    fit = F.col("_valid") & F.col("_product").isNotNull() & F.col("_order").isNotNull()
+    rows = rows.withColumn("_first", _first(fit, "order_id", "line_no", "_valid"))
+    place = F.struct(*ARRIVAL)
+    outcome = F.when(~F.col("_valid"), "rule").when(place == F.col("_first"), "loaded").when(place > F.col("_first"), "key").otherwise("reference")
+    return rows.withColumn("outcome", outcome).drop("_valid", "_product", "_order", "_first")
 
 
-def _mark_first(rows: DataFrame) -> DataFrame:
-    """Flag `_first`: the valid row with the earliest arrival for its `_key`.
+def load_order_feed(orders: DataFrame, lines: DataFrame, products: DataFrame, root: str, checkpoint: str) -> dict[str, DataFrame]:
+    """Take in all that both streams have now, then publish the tables that follow from it.
 
-    The earliest arrival per key is an aggregate (combined map-side) joined
-    back, so a key repeated on many rows is never gathered into one task.
-    Arrival positions are unique, so exactly one valid row per key is first.
+    Returns the stored fact_order, fact_order_line (loaded rows) and
+    quarantined_fact_order, quarantined_fact_order_line (the others, with
+    their outcome). A later call resumes from `checkpoint` and publishes a
+    new set, so lines whose order has come by then move to the loaded ones.
     """
-    arrival = F.struct(*[F.col(c) for c in ARRIVAL])
-    earliest = rows.where(F.col("_valid")).groupBy("_key").agg(F.min(arrival).alias("_earliest"))
-    return rows.join(earliest, "_key", "left").withColumn(
-        "_first", F.coalesce(F.col("_valid") & (arrival == F.col("_earliest")), F.lit(False))
-    )
-
-
-class OrderFeedLoader:
-    """State and outputs of the order-feed load under `root`."""
-
-    def __init__(self, root: str, products: DataFrame, compact_every: int = 100):
-        self.root = root.rstrip("/")
-        self.products = products.select("product_id").distinct()
-        self.compact_every = compact_every
-
-    def _marker(self, batch_id: int) -> str:
-        return f"{self.root}/_batches/{batch_id:012d}"
-
-    def committed(self, spark: SparkSession) -> list[int]:
-        return [int(n) for n in _list_names(spark, f"{self.root}/_batches") if n.isdigit()]
-
-    def _folder(self, spark: SparkSession, batch_id: int) -> str:
-        return _read_text(spark, self._marker(batch_id)).strip()
-
-    def _snapshot(self, spark: SparkSession, before: int | None) -> tuple[int, str | None]:
-        """(last batch folded in, folder) of the newest snapshot older than `before`."""
-        names = [int(n) for n in _list_names(spark, f"{self.root}/_snapshots") if n.isdigit()]
-        names = [n for n in names if before is None or n < before]
-        if not names:
-            return -1, None
-        through = max(names)
-        return through, _read_text(spark, f"{self.root}/_snapshots/{through:012d}").strip()
-
-    def _part_paths(self, spark: SparkSession, part: str, before: int | None = None) -> list[str]:
-        through, snapshot = self._snapshot(spark, before)
-        ids = [b for b in self.committed(spark) if through < b and (before is None or b < before)]
-        paths = ([f"{snapshot}/{part}"] if snapshot else []) + [f"{self._folder(spark, b)}/{part}" for b in ids]
-        return [p for p in paths if path_exists(spark, p)]
-
-    def _history(self, spark: SparkSession, part: str, before: int | None = None) -> DataFrame | None:
-        paths = self._part_paths(spark, part, before)
-        return spark.read.parquet(*paths) if paths else None
-
-    def compact(self, spark: SparkSession) -> None:
-        """Fold every committed batch's outputs into one snapshot folder.
-
-        Later batches then read the snapshot plus the batches after it.
-        Earlier folders are left in place; nothing is deleted.
-        """
-        committed = self.committed(spark)
-        through, _ = self._snapshot(spark, None)
-        if not committed or max(committed) <= through:
-            return
-        last = max(committed)
-        folder = attempt_folder(f"{self.root}/snapshots/through-{last}")
-        for part in PARTS:
-            paths = self._part_paths(spark, part, last + 1)
-            if paths:
-                spark.read.parquet(*paths).write.mode("errorifexists").parquet(f"{folder}/{part}")
-        commit_marker(spark, f"{self.root}/_snapshots/{last:012d}", folder)
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if path_exists(spark, self._marker(batch_id)):
-            return
-        out = attempt_folder(f"{self.root}/batch-{batch_id}")
-
-        # Orders.
-        orders = batch.where(F.col("kind") == "order").select(*ORDER_COLS, *ARRIVAL)
-        valid_o = row_is_valid("fact_order")
-        loaded_before = self._history(spark, "loaded_order", before=batch_id)
-        o = orders.withColumn("_valid", valid_o).withColumn("_key", F.col("order_id"))
-        o = _mark_first(o)
-        if loaded_before is not None:
-            seen = loaded_before.select(F.col("order_id").alias("_seen")).distinct()
-            o = o.join(seen, o["order_id"] == seen["_seen"], "left").withColumn("_dup", F.col("_seen").isNotNull())
-        else:
-            o = o.withColumn("_dup", F.lit(False))
-        o_outcome = (
-            F.when(~F.col("_valid"), F.lit("rule"))
-            .when(~F.col("_first") | F.col("_dup"), F.lit("key"))
-            .otherwise(F.lit("loaded"))
-        )
-        o = o.withColumn("outcome", o_outcome)
-        o.where(F.col("outcome") == "loaded").select(*ORDER_COLS).write.parquet(f"{out}/loaded_order")
-        o.where(F.col("outcome") != "loaded").select(*ORDER_COLS, "outcome").write.parquet(f"{out}/quarantine_order")
-        earlier = self._part_paths(spark, "loaded_order", batch_id)
-        all_orders = spark.read.parquet(*earlier, f"{out}/loaded_order").select("order_id").distinct()
-
-        # Lines: those whose order has loaded are settled together with the lines held for it; the rest wait.
-        lines = batch.where(F.col("kind") == "line").select(*LINE_COLS, *ARRIVAL, F.lit(batch_id).cast("bigint").alias(BATCH))
-        checked = lines.withColumn("_valid", row_is_valid("fact_order_line"))
-        waiting = checked.where("_valid").drop("_valid")
-        held = self._still_held(spark, batch_id)
-        if held is not None:
-            waiting = waiting.unionByName(held)
-        waiting.where(F.col(BATCH) == batch_id).join(all_orders, "order_id", "left_anti").write.parquet(f"{out}/held_line")
-        settled = self._settle(spark, waiting.join(all_orders, "order_id", "left_semi"), batch_id)
-        settled.where(F.col("outcome") == "loaded").select(*LINE_COLS).write.parquet(f"{out}/loaded_line")
-        ruled_out = checked.where("not _valid").withColumn("outcome", F.lit("rule"))
-        settled.where(F.col("outcome") != "loaded").select(*LINE_COLS, "outcome").unionByName(
-            ruled_out.select(*LINE_COLS, "outcome")
-        ).write.parquet(f"{out}/quarantine_line")
-        commit_marker(spark, self._marker(batch_id), out)
-        through, _ = self._snapshot(spark, None)
-        if sum(1 for b in self.committed(spark) if b > through) >= self.compact_every:
-            self.compact(spark)
-
-    def _settle(self, spark: SparkSession, lines: DataFrame, batch_id: int) -> DataFrame:
-        """Outcome of valid lines whose order has loaded.
-
-        Per key, the first line with a known product loads. Only a loaded line
-        makes later ones 'key'; lines before it lack their product: 'reference'.
-        """
-        keys = list(KEYS["fact_order_line"])
-        arrival = F.struct(BATCH, *ARRIVAL)
-        known = lines.join(self.products.withColumn("_known", F.lit(True)), "product_id", "left")
-        first = known.where("_known").groupBy(*keys).agg(F.min(arrival).alias("_first"))
-        known = known.join(first, keys, "left")
-        loaded = self._history(spark, "loaded_line", batch_id)
-        if loaded is None:
-            known = known.withColumn("_loaded", F.lit(None).cast("boolean"))
-        else:
-            known = known.join(loaded.select(*keys).distinct().withColumn("_loaded", F.lit(True)), keys, "left")
-        outcome = (
-            F.when(F.col("_loaded").isNotNull() | (arrival > F.col("_first")), "key")
-            .when(arrival == F.col("_first"), "loaded")
-            .otherwise("reference")
-        )
-        return known.withColumn("outcome", outcome)
-
-    def _still_held(self, spark: SparkSession, before: int | None) -> DataFrame | None:
-        """Lines whose order had not loaded before batch `before`."""
-        held, orders = (self._history(spark, part, before) for part in ("held_line", "loaded_order"))
-        if held is None or orders is None:
-            return held
-        return held.join(orders.select("order_id").distinct(), "order_id", "left_anti")
-
-    def summary(self, spark: SparkSession) -> DataFrame:
-        """Final outcome counts over the whole feed read so far; lines still
-        held count as 'reference'."""
-        parts = []
-        orders = self._history(spark, "loaded_order")
-        if orders is not None:
-            parts.append(orders.select(F.lit("fact_order").alias("table_name"), F.lit("loaded").alias("outcome")))
-        q_orders = self._history(spark, "quarantine_order")
-        if q_orders is not None:
-            parts.append(q_orders.select(F.lit("fact_order").alias("table_name"), "outcome"))
-        lines = self._history(spark, "loaded_line")
-        if lines is not None:
-            parts.append(lines.select(F.lit("fact_order_line").alias("table_name"), F.lit("loaded").alias("outcome")))
-        q_lines = self._history(spark, "quarantine_line")
-        if q_lines is not None:
-            parts.append(q_lines.select(F.lit("fact_order_line").alias("table_name"), "outcome"))
-        held = self._still_held(spark, None)
-        if held is not None:
-            parts.append(held.select(F.lit("fact_order_line").alias("table_name"), F.lit("reference").alias("outcome")))
-        if not parts:
-            return spark.createDataFrame([], "table_name string, outcome string, rows bigint")
-        rows = reduce(lambda a, b: a.unionByName(b), parts)
-        return rows.groupBy("table_name", "outcome").agg(F.count(F.lit(1)).alias("rows"))
-
-
-def load_order_feed(orders: DataFrame, lines: DataFrame, products: DataFrame, root: str, checkpoint: str,
-                    compact_every: int = 100) -> OrderFeedLoader:
-    """Run the feed load over everything available now; resumable from `checkpoint`."""
-    loader = OrderFeedLoader(root, products, compact_every)
-    run_until_caught_up(envelope(orders, lines), loader.process, checkpoint)
-    return loader
+    def stored(stream: DataFrame, table: str) -> DataFrame:
+        arrived = BatchedResult(f"{root}/{table}", stream, lambda rows: rows, lambda rows: rows)
+        return arrived.catch_up(stream, f"{checkpoint}/{table}").read(stream.sparkSession)
+
+    known_orders = order_outcomes(stored(orders, "fact_order"))
+    outcomes = {"fact_order": known_orders, "fact_order_line": line_outcomes(stored(lines, "fact_order_line"), known_orders.where("outcome = 'loaded'"), products)}
+    tables = {name: rows.where("outcome = 'loaded'").select(*_columns(name)) for name, rows in outcomes.items()}
+    tables |= {f"quarantined_{name}": rows.where("outcome <> 'loaded'").select(*_columns(name), "outcome") for name, rows in outcomes.items()}
+    publish_table_set(tables, f"{root}/tables")
+    return current_table_set(products.sparkSession, f"{root}/tables")
+
+
+def feed_summary(tables: dict[str, DataFrame]) -> DataFrame:
+    """(table_name, outcome, rows) of the tables that load_order_feed returns."""
+    parts = [
+        tables[f"{prefix}{name}"].groupBy(outcome.alias("outcome")).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "outcome", "rows")
+        for name in ("fact_order", "fact_order_line") for prefix, outcome in (("", F.lit("loaded")), ("quarantined_", F.col("outcome")))
+    ]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out

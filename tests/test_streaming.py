@@ -4,14 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-import pytest
-
 from small_tables import make_tables
 from shelfcast.plans import commercial, inventory
 from shelfcast.operators.latest import latest_snapshot
 from shelfcast.streaming import marts
-from shelfcast.streaming.incremental import merge_order_lines, store_product_daily
-from shelfcast.streaming.order_feed import load_order_feed
+from shelfcast.streaming.order_feed import feed_summary, load_order_feed
 
 D = dt.date
 SUP = [("S1", "Supplier", 5), ("S2", "Other", 3)]
@@ -29,170 +26,100 @@ def _write_chunks(spark, rows, schema, folder, chunks):
             spark.createDataFrame(part, schema).coalesce(1).write.mode("append").parquet(folder)
 
 
-def test_product_daily_stream_over_batches_with_restart(spark, tmp_path):
+def _stream(spark, folder, table):
+    return marts.table_stream(spark, str(folder), table, files_per_batch=1)
+
+
+def test_product_daily_over_batches_with_restart(spark, tmp_path):
     t = make_tables(spark, dim_supplier=SUP, dim_product=PROD, fact_order=ORDERS, fact_order_line=LINES)
-    landing = str(tmp_path / "lines")
+    landing, target, checkpoint = (str(tmp_path / name) for name in ("lines", "pd", "ck"))
     # Later days first, then rows for earlier days arrive late.
     late_first = sorted(LINES, key=lambda r: -int(r[0][1:]) % 5)
-    _write_chunks(spark, late_first[:12], t.fact_order_line.schema, landing, 3)
-    target, ck = str(tmp_path / "pd"), str(tmp_path / "ck")
-    stream = marts.table_stream(spark, landing, "fact_order_line", files_per_batch=1)
-    table = marts.product_daily_stream(stream, t, target, ck)
-    assert len(table.applied_batches(spark)) == 3
-    _write_chunks(spark, late_first[12:], t.fact_order_line.schema, landing, 2)
-    stream = marts.table_stream(spark, landing, "fact_order_line", files_per_batch=1)
-    table = marts.product_daily_stream(stream, t, target, ck)
-    assert len(table.applied_batches(spark)) == 5
-    got = table.read(spark).select(*commercial.PRODUCT_DAILY_COLUMNS)
-    want = commercial.product_daily(t)
-    assert sorted(got.collect()) == sorted(want.collect())
+    for rows, chunks, batches in ((late_first[:12], 3, 3), (late_first[12:], 2, 5)):
+        _write_chunks(spark, rows, t.fact_order_line.schema, landing, chunks)
+        stream = _stream(spark, landing, "fact_order_line")
+        table = marts.product_daily(stream, t, target).catch_up(stream, checkpoint)
+        assert table.kept(spark).select("batch").distinct().count() == batches
+    # A batch keeps no more rows than it brought.
+    assert table.kept(spark).count() <= len(LINES)
+    assert table.read(spark).columns == list(commercial.PRODUCT_DAILY_COLUMNS)
+    assert sorted(table.read(spark).collect()) == sorted(commercial.product_daily(t).collect())
+
+
+def test_replayed_batch_counts_once(spark, tmp_path):
+    t = make_tables(spark, dim_supplier=SUP, dim_product=PROD, fact_order=ORDERS, fact_order_line=LINES)
+    first, batch = (spark.createDataFrame(rows, t.fact_order_line.schema) for rows in (LINES[:13], LINES[13:]))
+    table = marts.product_daily(first, t, str(tmp_path / "pd"))
+    assert table.read(spark).count() == 0
+    for rows, batch_id in ((first, 0), (batch.limit(2), 1), (batch, 1), (batch, 1)):
+        table.apply(rows, batch_id)
+    assert sorted(table.read(spark).collect()) == sorted(commercial.product_daily(t).collect())
 
 
 def test_promotion_and_supplier_streams_equal_batch_marts(spark, tmp_path):
     pos = [(f"PO{i}", "S1" if i % 3 else "S2", "P1", D(2025, 1, 1), D(2025, 1, 6),
             None if i % 4 == 0 else D(2025, 1, 4 + i % 5), 10 + i) for i in range(12)]
-    t = make_tables(spark, dim_supplier=SUP, dim_product=PROD, fact_order=ORDERS, fact_order_line=LINES,
-                    fact_purchase_order=pos)
-    lines_dir, po_dir = str(tmp_path / "lines"), str(tmp_path / "po")
-    _write_chunks(spark, LINES, t.fact_order_line.schema, lines_dir, 4)
-    _write_chunks(spark, pos, t.fact_purchase_order.schema, po_dir, 3)
-    promo = marts.promotion_margin_stream(
-        marts.table_stream(spark, lines_dir, "fact_order_line", files_per_batch=1), t,
-        str(tmp_path / "pm"), str(tmp_path / "ck1"))
-    got = promo.read(spark).select(*marts.PROMOTION_COLUMNS)
-    assert sorted(got.collect()) == sorted(commercial.promotion_margin(t).collect())
-    sup = marts.supplier_reliability_stream(
-        marts.table_stream(spark, po_dir, "fact_purchase_order", files_per_batch=1),
-        str(tmp_path / "sr"), str(tmp_path / "ck2"))
+    t = make_tables(spark, dim_supplier=SUP, dim_product=PROD, fact_order=ORDERS, fact_order_line=LINES, fact_purchase_order=pos)
+    _write_chunks(spark, LINES, t.fact_order_line.schema, str(tmp_path / "lines"), 4)
+    _write_chunks(spark, pos, t.fact_purchase_order.schema, str(tmp_path / "po"), 3)
+    stream = _stream(spark, tmp_path / "lines", "fact_order_line")
+    promotions = marts.promotion_margin(stream, t, str(tmp_path / "pm")).catch_up(stream, str(tmp_path / "ck1")).read(spark)
+    assert sorted(promotions.collect()) == sorted(commercial.promotion_margin(t).collect())
+
+    def suppliers(t):
+        stream = _stream(spark, tmp_path / "po", "fact_purchase_order")
+        return marts.supplier_reliability(stream, t.dim_supplier, str(tmp_path / "sr")).catch_up(stream, str(tmp_path / "ck2")).read(spark)
+
+    assert sorted(suppliers(t).collect()) == sorted(inventory.supplier_reliability(t).collect())
     # The lead time changes, then one more order arrives.
     later = ("PO99", "S1", "P1", D(2025, 2, 1), D(2025, 2, 6), D(2025, 2, 4), 5)
-    changed = [(SUP[0][0], SUP[0][1], SUP[0][2] + 3), *SUP[1:]]
-    t = make_tables(spark, dim_supplier=changed, dim_product=PROD, fact_order=ORDERS, fact_order_line=LINES,
-                    fact_purchase_order=[*pos, later])
-    spark.createDataFrame([later], t.fact_purchase_order.schema).coalesce(1).write.mode("append").parquet(po_dir)
-    sup = marts.supplier_reliability_stream(
-        marts.table_stream(spark, po_dir, "fact_purchase_order", files_per_batch=1),
-        str(tmp_path / "sr"), str(tmp_path / "ck2"))
-    got = {r.supplier_id: r for r in marts.supplier_reliability_result(sup, t).collect()}
-    for w in inventory.supplier_reliability(t).collect():
-        g = got[w.supplier_id]
-        assert (g.purchase_orders, g.units_ordered, g.contracted_lead_time_days) == (
-            w.purchase_orders, w.units_ordered, w.contracted_lead_time_days)
-        assert abs(g.on_time_delivery_rate - w.on_time_delivery_rate) < 1e-12
+    _write_chunks(spark, [later], t.fact_purchase_order.schema, str(tmp_path / "po"), 1)
+    t = make_tables(spark, dim_supplier=[("S1", "Supplier", 8), SUP[1]], dim_product=PROD, fact_purchase_order=[*pos, later])
+    assert sorted(suppliers(t).collect()) == sorted(inventory.supplier_reliability(t).collect())
 
 
 def test_late_older_count_never_replaces_newer(spark, tmp_path):
     schema = make_tables(spark).fact_inventory_snapshot.schema
-    folder = str(tmp_path / "snap")
     rows = [(D(2025, 1, 5), "P1", 7, 0, 4, 2), (D(2025, 1, 9), "P2", 3, 1, 4, 2),
             (D(2025, 1, 1), "P1", 99, 0, 4, 2), (D(2025, 1, 5), "P1", 8, 0, 4, 2)]
-    _write_chunks(spark, rows, schema, folder, 4)
-    table = marts.latest_inventory_stream(
-        marts.table_stream(spark, folder, "fact_inventory_snapshot", files_per_batch=1),
-        str(tmp_path / "t"), str(tmp_path / "ck"))
-    got = sorted(table.read(spark).select(*marts.LATEST_COLUMNS).collect())
-    want = sorted(latest_snapshot(spark.createDataFrame(rows, schema)).collect())
-    assert got == want
+    _write_chunks(spark, rows, schema, str(tmp_path / "snap"), 4)
+    stream = _stream(spark, tmp_path / "snap", "fact_inventory_snapshot")
+    got = marts.latest_inventory(stream, str(tmp_path / "t")).catch_up(stream, str(tmp_path / "ck")).read(spark).collect()
+    assert sorted(got) == sorted(latest_snapshot(spark.createDataFrame(rows, schema)).collect())
     assert {r.product_id: r.on_hand_qty for r in got} == {"P1": 8, "P2": 3}
 
 
 def test_last_write_wins_in_arrival_order(spark, tmp_path):
     schema = make_tables(spark).fact_purchase_order.schema
-    folder = str(tmp_path / "po")
     rows = [("PO1", "S1", "P1", D(2025, 1, 1), D(2025, 1, 6), None, 10),
             ("PO2", "S1", "P1", D(2025, 1, 1), D(2025, 1, 6), None, 5),
             ("PO1", "S1", "P1", D(2025, 1, 1), D(2025, 1, 6), D(2025, 1, 5), 10)]
-    _write_chunks(spark, rows, schema, folder, 3)
-    table = marts.last_write_upsert(
-        marts.table_stream(spark, folder, "fact_purchase_order", files_per_batch=1),
-        "fact_purchase_order", ["purchase_order_id"], str(tmp_path / "t"), str(tmp_path / "ck"))
-    got = {r.purchase_order_id: r.received_date for r in table.read(spark).collect()}
-    assert got == {"PO1": D(2025, 1, 5), "PO2": None}
-
-
-def test_incremental_merge_applies_a_batch_once(spark, tmp_path):
-    t = make_tables(spark, dim_supplier=SUP, dim_product=PROD, fact_order=ORDERS, fact_order_line=LINES[:14])
-    batch = spark.createDataFrame(LINES[14:], t.fact_order_line.schema)
-    store = store_product_daily(t, str(tmp_path / "pd"))
-    table = merge_order_lines(store, batch, 1)
-    merge_order_lines(store, batch, 1)
-    full = t.with_table("fact_order_line", t.fact_order_line.unionByName(batch))
-    got = table.read(spark).select(*commercial.PRODUCT_DAILY_COLUMNS)
-    assert sorted(got.collect()) == sorted(commercial.product_daily(full).collect())
-
-
-@pytest.mark.parametrize("compact_every", [100, 1])
-def test_order_feed_holds_lines_until_their_order_arrives(spark, tmp_path, compact_every):
+    _write_chunks(spark, rows, schema, str(tmp_path / "po"), 3)
+    stream = _stream(spark, tmp_path / "po", "fact_purchase_order")
+    table = marts.last_write(stream, "fact_purchase_order", ["purchase_order_id"], str(tmp_path / "t")).catch_up(stream, str(tmp_path / "ck"))
+    assert table.read(spark).schema == schema
+    assert {r.purchase_order_id: r.received_date for r in table.read(spark).collect()} == {"PO1": D(2025, 1, 5), "PO2": None}
+
+
+def test_order_feed_holds_lines_until_their_order_arrives(spark, tmp_path):
     t = make_tables(spark, dim_supplier=SUP, dim_product=PROD)
-    orders_dir, lines_dir = str(tmp_path / "o"), str(tmp_path / "l")
-    order_schema = make_tables(spark).fact_order.schema
-    line_schema = t.fact_order_line.schema
-    # Batch 1: lines for O1 (order not yet there), a repeated key and an unknown product.
-    spark.createDataFrame([("O0", D(2025, 1, 1), "C", None)], order_schema).write.mode("append").parquet(orders_dir)
-    spark.createDataFrame(
-        [("O1", 1, "P1", 1, 0, 10, 5), ("O0", 1, "P1", 1, 0, 10, 5), ("O0", 1, "P2", 1, 0, 10, 5),
-         ("O0", 2, "PX", 1, 0, 10, 5), ("O0", 3, "P1", 0, 0, 10, 5)], line_schema
-    ).coalesce(1).write.mode("append").parquet(lines_dir)
-    loader = load_order_feed(
-        marts.table_stream(spark, orders_dir, "fact_order"), marts.table_stream(spark, lines_dir, "fact_order_line"),
-        t.dim_product, str(tmp_path / "state"), str(tmp_path / "ck"), compact_every)
-    # Batch 2: the order of the held line arrives, plus a repeated order id.
-    spark.createDataFrame([("O1", D(2025, 1, 2), "C", None), ("O0", D(2025, 1, 3), "C", None)],
-                          order_schema).coalesce(1).write.mode("append").parquet(orders_dir)
-    spark.createDataFrame([("O7", 1, "P1", 1, 0, 10, 5)], line_schema).write.mode("append").parquet(lines_dir)
-    loader = load_order_feed(
-        marts.table_stream(spark, orders_dir, "fact_order"), marts.table_stream(spark, lines_dir, "fact_order_line"),
-        t.dim_product, str(tmp_path / "state"), str(tmp_path / "ck"), compact_every)
-    got = {(r.table_name, r.outcome): r.rows for r in loader.summary(spark).collect()}
-    assert got == {
-        ("fact_order", "loaded"): 2,
-        ("fact_order", "key"): 1,
-        ("fact_order_line", "loaded"): 2,
-        ("fact_order_line", "key"): 1,
-        ("fact_order_line", "rule"): 1,
-        ("fact_order_line", "reference"): 2,
-    }
-
-
-def test_keyed_table_replay_is_harmless(spark, tmp_path):
-    from shelfcast.streaming.keyed import KeyedTable
-
-    table = KeyedTable(str(tmp_path / "kt"), ["k"], buckets=4)
-    first = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int")
-    second = spark.createDataFrame([("b", 20), ("c", 30)], "k string, v int")
-    table.upsert(first, 0)
-    table.upsert(second, 1)
-    table.upsert(second.withColumn("v", second.v * 0), 1)
-    assert sorted(table.read(spark).select("k", "v").collect()) == [("a", 1), ("b", 20), ("c", 30)]
-    # A batch that wrote its rows but stopped before its commit marker is
-    # applied again on restart and gives the same table; the test removes
-    # the marker file it made to stand for such a stop.
-    (tmp_path / "kt" / "_batches" / f"{1:012d}").unlink()
-    table.upsert(second, 1)
-    assert sorted(table.read(spark).select("k", "v").collect()) == [("a", 1), ("b", 20), ("c", 30)]
-
-
-def test_compacted_keyed_table_reads_the_same_rows(spark, tmp_path):
-    from shelfcast.streaming.keyed import KeyedTable
-
-    table = KeyedTable(str(tmp_path / "kt"), ["k"], buckets=4)
-    for i in range(3):
-        table.upsert(spark.createDataFrame([(f"k{j}", i) for j in range(i, i + 3)], "k string, v int"), i)
-    before = sorted(table.read(spark).select("k", "v").collect())
-    table.compact(spark)
-    assert sorted(table.read(spark).select("k", "v").collect()) == before
-    table.upsert(spark.createDataFrame([("k0", 9), ("k9", 9)], "k string, v int"), 3)
-    after = {r.k: r.v for r in table.read(spark).collect()}
-    assert after["k0"] == 9 and after["k9"] == 9 and after["k4"] == 2 and len(after) == 6
-
-
-def test_partials_compaction_keeps_history(spark, tmp_path):
-    from shelfcast.streaming.marts import Partials
-
-    parts = Partials(str(tmp_path / "p"), compact_every=2)
-    for i in range(5):
-        parts.write(spark, spark.createDataFrame([(i, i * 10)], "b int, v int"), i)
-    folders = parts.folders(spark, 4)
-    assert len(folders) < 5
-    assert sorted(r.b for r in spark.read.parquet(*folders).collect()) == [0, 1, 2, 3, 4]
-    assert sorted(r.b for r in spark.read.parquet(*parts.folders(spark, 1)).collect()) == [0, 1]
+
+    def arrive(orders, lines):
+        _write_chunks(spark, orders, t.fact_order.schema, str(tmp_path / "o"), 1)
+        _write_chunks(spark, lines, t.fact_order_line.schema, str(tmp_path / "l"), 1)
+        tables = load_order_feed(_stream(spark, tmp_path / "o", "fact_order"), _stream(spark, tmp_path / "l", "fact_order_line"),
+                                 t.dim_product, str(tmp_path / "feed"), str(tmp_path / "ck"))
+        return tables, {(r.table_name, r.outcome): r.rows for r in feed_summary(tables).collect()}
+
+    # Lines for O1 (order not yet there), a repeated key, an unknown product and a quantity of 0.
+    _, got = arrive([("O0", D(2025, 1, 1), "C", None)], [
+        ("O1", 1, "P1", 1, 0, 10, 5), ("O0", 1, "PX", 1, 0, 10, 5), ("O0", 1, "P1", 1, 0, 10, 5), ("O0", 1, "P2", 1, 0, 10, 5),
+        ("O0", 2, "PX", 1, 0, 10, 5), ("O0", 3, "P1", 0, 0, 10, 5)])
+    assert got == {("fact_order", "loaded"): 1, ("fact_order_line", "loaded"): 1, ("fact_order_line", "key"): 1,
+                   ("fact_order_line", "rule"): 1, ("fact_order_line", "reference"): 3}
+    # The order of the held line arrives, with a repeated order id, one without a date, and a line of no order.
+    tables, got = arrive([("O1", D(2025, 1, 2), "C", None), ("O0", D(2025, 1, 3), "C", None), ("O5", None, "C", None)], [("O7", 1, "P1", 1, 0, 10, 5)])
+    assert got == {("fact_order", "loaded"): 2, ("fact_order", "key"): 1, ("fact_order", "rule"): 1, ("fact_order_line", "loaded"): 2,
+                   ("fact_order_line", "key"): 1, ("fact_order_line", "rule"): 1, ("fact_order_line", "reference"): 3}
+    assert {(r.order_id, r.product_id) for r in tables["fact_order_line"].collect()} == {("O0", "P1"), ("O1", "P1")}
+    assert {r.order_date for r in tables["fact_order"].collect()} == {D(2025, 1, 1), D(2025, 1, 2)}
