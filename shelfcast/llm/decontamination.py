@@ -30,6 +30,8 @@ RADIUS = 20
 #: First bits of the seven blocks; one of them differs in at most RADIUS // 7 bits.
 CUTS = [0, 9, 18, 27, 36, 45, 54, 64]
 ITEMS = 20_000
+#: Windows times items compared at once (about 50 MB).
+WINDOWS = 1 << 23
 
 LEAKS = "doc_id long, item_id long, similarity double, first_word long, n_words long"
 
@@ -81,6 +83,18 @@ class _Length:
         return window[within], item[within]
 
 
+def _near_windows(grams: np.ndarray, starts: np.ndarray, size: int, items: _Length):
+    """(start, item) of the windows of `size` shingles whose fingerprint is near an item's, a stretch of windows at a time."""
+    stretch = max(64, WINDOWS // len(items.ids))
+    while len(starts):
+        part = starts[: np.searchsorted(starts, starts[0] + stretch)]
+        votes = _votes(grams[part[0] : part[-1] + size])
+        at = part - part[0]
+        window, item = items.near(_fingerprints(votes[at + size] - votes[at]))
+        yield from zip(part[window].tolist(), item.tolist())
+        starts = starts[len(part) :]
+
+
 class Items:
     """A block of benchmark items, ready to be searched for."""
 
@@ -112,17 +126,19 @@ class Items:
             hits, lo, hi = hits[hi > lo], lo[hi > lo], hi[hi > lo]
             texts = np.searchsorted(at, hits, "right") - 1
             for text in np.unique(texts):
-                own, votes, best = grams[at[text] : at[text + 1]], None, {}
+                own, best = grams[at[text] : at[text + 1]], {}
                 here = texts == text
+                held = np.concatenate(([0], np.cumsum(np.bincount(hits[here] - at[text], minlength=len(own)))))
                 concerned = {int(m) for a, b in set(zip(lo[here].tolist(), hi[here].tolist())) for m in length[a:b]}
                 for m in concerned:
                     size = m - n + 1
                     if bounds[text + 1] - bounds[text] < n or len(own) < 1:
                         continue
                     size = min(size, len(own))  # a text shorter than the item is one window
-                    votes = _votes(own) if votes is None else votes
+                    # A similar window holds at least this many shingles of items.
+                    starts = np.flatnonzero(held[size:] - held[:-size] >= least * size)
                     items = lengths[m]
-                    for w, i in zip(*(x.tolist() for x in items.near(_fingerprints(votes[size:] - votes[:-size])))):
+                    for w, i in _near_windows(own, starts, size, items):
                         score = _similarity(_bag(own[w : w + size]), items.bags[i])
                         if score >= least and score > best.get((m, i), (0,))[0]:
                             best[m, i] = score, w, size + n - 1
