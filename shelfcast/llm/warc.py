@@ -122,16 +122,19 @@ class _Source:
         return self.size
 
 
-def _member(source: _Source, at: int) -> tuple[bytes, int]:
-    """(content, length) of the gzip member at `at`; fails unless its checksum holds."""
+def _member(source: _Source, at: int) -> tuple[bytes, int, str | None]:
+    """(content, length, what is wrong) of the gzip member at `at`; a damaged one gives its content up to the damage."""
     tool, parts, used = zlib.decompressobj(wbits=31), [], 0
     while not tool.eof:
         data = source.get(at + used, 1 << 16)
         if not data:
-            raise ValueError("cut short")
-        parts.append(tool.decompress(data))
+            return b"".join(parts), used, "cut short"
+        try:
+            parts.append(tool.decompress(data))
+        except zlib.error as e:
+            return b"".join(parts), used, str(e)
         used += len(data) - len(tool.unused_data)
-    return b"".join(parts), used
+    return b"".join(parts), used, None
 
 
 def _parse(source, at: int) -> tuple[dict, bytes, int]:
@@ -179,35 +182,61 @@ def _describe(headers: dict, block: bytes) -> tuple:
     return kind, page("warc-record-id"), headers.get("warc-target-uri"), page("warc-refers-to"), size, digest, payload
 
 
+def _inside(content: bytes, sound: bool) -> Iterator[tuple | str]:
+    """Records of a member's content, and what is wrong where some can't be read.
+
+    Without a valid checksum (`sound`), a record counts only if its payload has the digest it states.
+    """
+    held, at, wrong = _Held(content), 0, None
+    while at < held.size:
+        try:
+            headers, block, n = _parse(held, at)
+            record = _describe(headers, block)
+            if not sound and (record[0] == "revisit" or not headers.get("warc-payload-digest", "").endswith(record[5])):
+                raise ValueError("no digest to prove it")
+        except ValueError as e:
+            wrong = wrong or str(e)
+            ahead = VERSION.search(content, at + 1)
+            at = ahead.start() if ahead else held.size
+            continue
+        if wrong:
+            yield wrong
+            wrong = None
+        yield record
+        at += n
+    if wrong:
+        yield wrong
+
+
 def salvage(file) -> Iterator[tuple]:
     """(offset, length, description or None, reason) of each record and each gap of an archive, in order.
 
     A gap has no description. Offsets and lengths count bytes of the file as
-    stored; records that share a gzip member share its offset.
+    stored; records and gaps that share a gzip member share its place. Records
+    before the damage in a member that can't be unpacked to its end come before
+    the gap that begins with it.
     """
     source, at, gap, reason = _Source(file), 0, None, None
     begins = re.compile(re.escape(GZIP) + b"|" + VERSION.pattern)
     while at < source.size:
-        try:
-            if source.get(at, 3) == GZIP:
-                content, length = _member(source, at)
-                held, inner, found = _Held(content), 0, []
-                while inner < held.size:
-                    headers, block, n = _parse(held, inner)
-                    found.append(_describe(headers, block))
-                    inner += n
-            else:
+        if source.get(at, 3) == GZIP:
+            content, length, wrong = _member(source, at)
+            found = list(_inside(content, wrong is None))
+        else:
+            try:
                 headers, block, length = _parse(source, at)
-                found = [_describe(headers, block)]
-        except (ValueError, zlib.error) as e:
-            gap, reason = (at, str(e)) if gap is None else (gap, reason)
+                found, wrong = [_describe(headers, block)], None
+            except ValueError as e:
+                found, wrong = [], str(e)
+        if wrong:
+            yield from ((at, length, x, None) for x in found if isinstance(x, tuple))
+            gap, reason = (at, wrong) if gap is None else (gap, reason)
             at = source.find(begins, at + 1)
             continue
         if gap is not None:
             yield gap, at - gap, None, reason
             gap = None
-        for x in found:
-            yield at, length, x, None
+        yield from ((at, length, x, None) if isinstance(x, tuple) else (at, length, None, x) for x in found)
         at += length
     if gap is not None:
         yield gap, source.size - gap, None, reason

@@ -176,6 +176,46 @@ def test_warc_salvage_skips_damaged_records_only(spark, tmp_path):
     assert [(r.offset, r.length) for r in after if r.kind == "gap"] == [(hurt.offset, hurt.length)]
 
 
+@pytest.mark.parametrize("hurt", ["length", "text", "stream"])
+def test_warc_keeps_the_sound_records_of_a_damaged_member(tmp_path, hurt):
+    """Three records in one gzip member, the middle one or the stream itself damaged for the test."""
+    pages = [words(i, 400).encode() for i in range(3)]
+    records = [warc._record(i, f"http://x/{i}", page, hashlib.sha256(page).hexdigest(), None, "1970-01-01T00:00:00Z") for i, page in enumerate(pages)]
+    if hurt == "length":
+        records[1] = records[1].replace(b"Content-Length: ", b"Content-Length: 9", 1)
+    if hurt == "text":
+        records[1] = records[1].replace(pages[1][50:60], b"0123456789")
+    tool = zlib.compressobj(6, wbits=31)
+    data = bytearray(tool.compress(b"".join(records)) + tool.flush())
+    if hurt == "stream":
+        data = data[: len(data) * 3 // 4]
+    path = tmp_path / "one.warc.gz"
+    path.write_bytes(data)
+    with open(path, "rb") as raw:
+        import pyarrow as pa
+
+        got = list(warc.salvage(pa.PythonFile(raw)))
+    kinds = [x[1] if x else "gap" for _, _, x, _ in got]
+    assert kinds == ([0, 1, "gap"] if hurt == "stream" else [0, "gap", 2])
+
+
+def test_very_long_text_against_many_items_of_one_length():
+    """A million words and 2,000 items: little memory, and the one copied passage is found."""
+    import tracemalloc
+
+    items = [(i, words(i + 5000, 40)) for i in range(2000)]
+    text = " ".join([words(1, 500_000), items[77][1], words(2, 500_000)])
+    data = np.frombuffer(text.encode(), np.uint8)
+    found, _, _, bounds = decontamination.find_words(data, np.array([0, len(data)]), decontamination._APART)
+    wanted = decontamination.Items(items)
+    tracemalloc.start()
+    got = list(wanted.search(found, bounds, 0.8))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [(i, score, first, n) for _, i, score, first, n in got] == [(77, 1.0, 500_000, 40)]
+    assert peak < 500 << 20
+
+
 def test_benchmark_passages_are_found_and_clean_documents_left(spark, docs, nothing):
     item = words(50, 40)
     changed = item.split()
