@@ -18,11 +18,15 @@ have a partner at all, and a prefix tree then finds the true links.
    required overlap. A chunk returns only the links that connect its sets.
 5. Clusters of more than two chunks are compared chunk by chunk, only as far as
    they aren't connected yet.
+
+Sets move as compressed text, a third of the size of their hashes, and become
+sets again in the task that compares them.
 """
 
 from __future__ import annotations
 
 import math
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +34,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.components import connected_components
+from shelfcast.llm.sieve import likely_in
 from shelfcast.llm.storage import stored, whole_groups
 from shelfcast.llm.words import distinct, mix, shingle_hashes, word_hashes
 
@@ -49,6 +54,11 @@ def _sets(texts: pa.Array, n: int):
             yield first + i, distinct(grams[at[i] : at[i + 1]])
 
 
+def _unpacked(texts: pa.Array | pa.ChunkedArray, n: int) -> list[np.ndarray]:
+    """The set of each compressed text."""
+    return [s for _, s in _sets(pa.array([zlib.decompress(t) for t in texts.to_pylist()], pa.large_string()), n)]
+
+
 def _set_key(grams: np.ndarray) -> int:
     return int(mix(np.array([mix(grams ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64) + np.uint64(len(grams))])).view(np.int64)[0])
 
@@ -132,22 +142,22 @@ def known_grams(docs: DataFrame, n: int, percent: int) -> DataFrame:
     return rows.mapInArrow(gather, _KNOWN).select("set_key", "known")
 
 
-def _common_grams(full: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+def _common_grams(full: DataFrame, n: int) -> tuple[np.ndarray, np.ndarray]:
     """Grams in so many sets that at most COMMON can be, in order, and the number of sets of each."""
 
     def count(batches):
         for batch in batches:
-            grams = b"".join(batch.column("grams").to_pylist())
-            gram, times = np.unique(np.frombuffer(grams, np.int64), return_counts=True)
+            grams = [np.zeros(0, np.uint64), *_unpacked(batch.column("packed"), n)]
+            gram, times = np.unique(np.concatenate(grams).view(np.int64), return_counts=True)
             yield pa.record_batch([pa.array(gram), pa.array(times, pa.int64())], names=["gram", "times"])
 
     total = full.agg(F.sum("n")).first()[0] or 0
-    counts = full.select("grams").mapInArrow(count, "gram long, times long").groupBy("gram").agg(F.sum("times").alias("times"))
+    counts = full.select("packed").mapInArrow(count, "gram long, times long").groupBy("gram").agg(F.sum("times").alias("times"))
     rows = counts.filter(F.col("times") > max(2, total // COMMON)).toPandas().sort_values("gram")
     return rows["gram"].to_numpy(np.int64), rows["times"].to_numpy(np.int64)
 
 
-def _clusters(full: DataFrame, percent: int) -> DataFrame:
+def _clusters(full: DataFrame, n: int, percent: int) -> DataFrame:
     """(set_key, cluster): sets of about equal size that share one of their rarest grams; a set can be in several.
 
     Similar sets share one of the first grams of any common order. Here common
@@ -155,15 +165,15 @@ def _clusters(full: DataFrame, percent: int) -> DataFrame:
     A cluster bears the smallest key of its sets, which makes the many grams
     that near copies share one cluster.
     """
-    common, times = _common_grams(full)
+    common, times = _common_grams(full, n)
     # A little wider than the ratio of similar sizes, so that these are never two bands apart.
     width = (math.log(100 / percent) or 1.0) * (1 + 1e-9)
 
     def send(batches):
         for batch in batches:
             tie, key, own = [], [], []
-            for k, grams in zip(batch.column("set_key").to_pylist(), batch.column("grams")):
-                gram = np.frombuffer(grams.as_py(), np.int64)
+            for k, grams in zip(batch.column("set_key").to_pylist(), _unpacked(batch.column("packed"), n)):
+                gram = grams.view(np.int64)
                 weight = np.zeros(len(gram), np.int64)
                 if len(common):
                     at = np.minimum(np.searchsorted(common, gram), len(common) - 1)
@@ -177,7 +187,7 @@ def _clusters(full: DataFrame, percent: int) -> DataFrame:
             if tie:
                 yield pa.record_batch([pa.array(np.concatenate(c)) for c in (tie, key, own)], names=["tie", "set_key", "own"])
 
-    ties = stored(full.select("set_key", "grams").mapInArrow(send, "tie long, set_key long, own boolean"), "gram-ties")
+    ties = stored(full.select("set_key", "packed").mapInArrow(send, "tie long, set_key long, own boolean"), "gram-ties")
     leaders = ties.groupBy("tie").agg(F.min("set_key").alias("cluster"), F.max("set_key").alias("last"), F.max("own").alias("own"), F.count(F.lit(1)).alias("sets"))
     leaders = stored(leaders.filter("own and cluster <> last").select("tie", "cluster", "sets"), "gram-leaders")
     # Ties of very many sets are few, so they are sent to the sets; the others meet theirs by a shuffle.
@@ -261,19 +271,18 @@ def _links(sets: list[np.ndarray], labels: np.ndarray, percent: int) -> list[tup
     return found
 
 
-def _joined(tasks: DataFrame, percent: int) -> DataFrame:
-    """tasks: rows (task, node, label, grams); returns the links (node, other) of each task."""
+def _joined(tasks: DataFrame, n: int, percent: int) -> DataFrame:
+    """tasks: rows (task, node, label, packed); returns the links (node, other) of each task."""
 
     def run(batches):
         for rows in whole_groups(batches, "task"):
             task, node, label = (rows[c].to_numpy() for c in ("task", "node", "label"))
-            grams = rows["grams"]
             cuts = np.append(_firsts(task), len(task))
             out = []
             for a, b in zip(cuts[:-1], cuts[1:]):
                 if b - a > 1:
-                    sets = [np.frombuffer(g.as_py(), np.uint64) for g in grams[a:b]]
-                    out += [(int(node[a + i]), int(node[a + j])) for i, j in _links(sets, label[a:b], percent)]
+                    links = _links(_unpacked(rows["packed"][a:b], n), label[a:b], percent)
+                    out += [(int(node[a + i]), int(node[a + j])) for i, j in links]
             left, right = zip(*out) if out else ((), ())
             yield pa.record_batch([pa.array(left, pa.int64()), pa.array(right, pa.int64())], names=["node", "other"])
 
@@ -300,14 +309,14 @@ def ngram_components(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFram
     known = known_grams(docs, n, percent).groupBy("set_key").agg(F.sum("known").alias("known"))
     able = stored(sets.join(known, "set_key").filter(F.col("known") >= F.expr(_needed(percent))).select("set_key", "node", "n"), "gram-able")
 
-    def whole(batches):
+    def pack(batches):
         for batch in batches:
-            grams = [s.tobytes() for _, s in _sets(batch.column("text"), n)]
-            yield pa.record_batch([batch.column("node"), batch.column("set_key"), batch.column("n"), pa.array(grams, pa.binary())], names=["node", "set_key", "n", "grams"])
+            packed = [zlib.compress((t or "").encode(), 1) for t in batch.column("text").to_pylist()]
+            yield pa.record_batch([batch.column("node"), pa.array(packed, pa.binary())], names=["node", "packed"])
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text").join(able, "node")
-    full = stored(texts.select("node", "set_key", "n", "text").mapInArrow(whole, "node long, set_key long, n long, grams binary"), "gram-sets")
-    near = stored(_clusters(full, percent), "gram-clusters")
+    texts = likely_in(docs.select(F.col("doc_id").cast("long").alias("node"), "text"), "node", able.select("node"))
+    full = stored(texts.mapInArrow(pack, "node long, packed binary").join(able, "node"), "gram-texts")
+    near = stored(_clusters(full, n, percent), "gram-clusters")
     weight = near.join(able, "set_key").groupBy("cluster").agg(F.sum("n").alias("grams"))
     near = near.join(weight.select("cluster", F.ceil(F.col("grams") / CHUNK).cast("int").alias("chunks")), "cluster")
     full = full.join(near, "set_key")
@@ -315,18 +324,18 @@ def ngram_components(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFram
 
     def dealt(rows: DataFrame, partners) -> DataFrame:
         pairs = rows.withColumn("with", F.explode(partners))
-        return pairs.select(F.xxhash64("cluster", F.least("own", "with"), F.greatest("own", "with")).alias("task"), "node", "label", "grams")
+        return pairs.select(F.xxhash64("cluster", F.least("own", "with"), F.greatest("own", "with")).alias("task"), "node", "label", "packed")
 
     every = F.sequence(F.lit(0), F.col("chunks") - 1)
     # A chunk with itself and with the first one; the first one with each.
-    links = stored(_joined(dealt(full, F.when(F.col("own") == 0, every).otherwise(F.array(F.lit(0), "own"))), percent), "gram-links")
+    links = stored(_joined(dealt(full, F.when(F.col("own") == 0, every).otherwise(F.array(F.lit(0), "own"))), n, percent), "gram-links")
     component = stored(connected_components(links), "gram-groups")
     apart = full.filter("chunks > 2").drop("label").join(component.withColumnRenamed("id", "node"), "node", "left").withColumn("label", F.coalesce("component", "node")).drop("component")
     split = apart.groupBy("cluster").agg(F.min("label").alias("a"), F.max("label").alias("b")).filter("a <> b").select("cluster")
     rest = apart.join(split, "cluster").filter("own > 0")
     if rest.limit(1).count():
         others = F.filter(every, lambda c: (c > 0) & (c != F.col("own")))
-        component = connected_components(links.union(_joined(dealt(rest, others), percent)))
+        component = connected_components(links.union(_joined(dealt(rest, others), n, percent)))
 
     groups = sets.join(component.withColumnRenamed("id", "node"), "node", "left").select("set_key", F.coalesce("component", "node").alias("component_id"))
     return own.join(groups, "set_key", "left").select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"))
