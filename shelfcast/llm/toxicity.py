@@ -16,7 +16,8 @@ the models have not seen, turns the evidence into a score from 0 to 1.
 Every expression of the labelled documents stays in a table that grows with
 them. Tasks receive the common ones, whose number is limited because a
 document holds a limited number of words on average; words with rarer
-expressions are joined to the table.
+expressions are joined to the table, after a filter of fixed size has told
+those that aren't in it.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.llm.sieve import filter_words, may_hold
 from shelfcast.llm.storage import stored
 from shelfcast.llm.words import distinct, find_words, mix, text_runs
 
@@ -138,7 +140,7 @@ def expression_evidence(docs: DataFrame, classes: DataFrame) -> DataFrame:
     return counts.filter("expression <> 0").select("expression", weight.alias("weight"), (holders >= COMMON * everyone).alias("common"))
 
 
-def _parts(batches, known: _Lexicon, weights: np.ndarray):
+def _parts(batches, known: _Lexicon, weights: np.ndarray, rarer: np.ndarray):
     for batch in batches:
         ids, rows = batch.column("doc_id"), batch.column("row").to_numpy()
         for first, data, at in text_runs(batch.column("text")):
@@ -149,8 +151,10 @@ def _parts(batches, known: _Lexicon, weights: np.ndarray):
             rare = np.ones(len(words.expression), bool)
             rare[hit] = False
             rare = np.flatnonzero(rare)
+            rare = rare[may_hold(rarer, words.expression[rare])]
             unclear = np.zeros(words.n, bool)
             unclear[words.owner[rare]] = True
+            best[~unclear & np.isinf(best)] = 0  # a word without any known expression says nothing
             each, apart = best[words.each], unclear[words.each]
             size = np.diff(words.bounds)
             some = np.flatnonzero(size)
@@ -175,14 +179,15 @@ def evidence(docs: DataFrame, expressions: DataFrame) -> DataFrame:
     """Per document: evidence per word of the whole text, and that of its two most toxic distinct words."""
     common = expressions.filter("common").select("expression", "weight").toArrow()
     order = np.argsort(common["expression"].to_numpy())
-    model = docs.sparkSession.sparkContext.broadcast([common[c].to_numpy()[order] for c in common.column_names])
+    rarer = expressions.filter("not common").select("expression", "weight")
+    model = docs.sparkSession.sparkContext.broadcast([*(common[c].to_numpy()[order] for c in common.column_names), filter_words(rarer, "expression")])
 
     def run(batches):
-        yield from _parts(batches, _Lexicon(model.value[0]), model.value[1])
+        known, *rest = model.value
+        yield from _parts(batches, _Lexicon(known), *rest)
 
     parts = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row")).mapInArrow(run, _PARTS).alias("p")
-    rarer = expressions.filter("not common").select("expression", "weight").alias("e")
-    parts = parts.join(rarer, (F.col("p.expression") == F.col("e.expression")) & (F.col("word") >= 0), "left")
+    parts = parts.join(rarer.alias("e"), (F.col("p.expression") == F.col("e.expression")) & (F.col("word") >= 0), "left")
     parts = parts.filter("word < 0 or times > 0 or weight is not null").drop("expression")
     most = [F.max(c).alias(c) for c in ("times", "next", "total", "words", "doc_id")]
     none = F.lit(float("-inf"))
