@@ -4,6 +4,11 @@ Toxic documents go, one document of each near-duplicate group stays,
 documents that contain benchmark items go, sources are mixed to their target
 weights, and the rest is written as packed token ids. Each stage reads what
 the one before it wrote.
+
+Documents with a null or empty text pass every filter and are kept once by the
+mix. A null doc_id is never removed. Identical rows stay or go together. Empty
+tables give empty results, and columns beside those of `documents` are carried
+along up to the token ids.
 """
 
 from __future__ import annotations
