@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm import decontamination, mixing, ngram_join, tokens, toxicity
-from shelfcast.llm.storage import stored, table
+from shelfcast.llm.storage import table
+from shelfcast.session import stored
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

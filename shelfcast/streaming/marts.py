@@ -101,7 +101,9 @@ def product_daily(incoming: DataFrame, t: RetailTables, target: str) -> BatchedR
     return BatchedResult(
         target, incoming,
         lambda lines: commercial.daily_orders(commercial.line_economics(t.with_table("fact_order_line", lines))),
-        lambda kept: commercial.product_daily_from_orders(commercial.merged_orders(kept, ["metric_date", "product_id"]), t.dim_product),
+        lambda kept: commercial.product_daily_from_orders(
+            commercial.merged_orders(kept, ["metric_date", "product_id"]), t.dim_product
+        ),
     )
 
 
@@ -109,6 +111,6 @@ def promotion_margin(incoming: DataFrame, t: RetailTables, target: str) -> Batch
     """Promotion and category margin of order lines as they arrive, kept per order as well."""
     return BatchedResult(
         target, incoming,
-        lambda lines: commercial.promotion_orders(commercial.line_economics(t.with_table("fact_order_line", lines)), t.dim_product),
+        lambda lines: commercial.promotion_orders(t.with_table("fact_order_line", lines)),
         lambda kept: commercial.promotion_margin_from_orders(commercial.merged_orders(kept, ["promotion_code", "category"])),
     )

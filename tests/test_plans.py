@@ -8,7 +8,7 @@ import re
 import pytest
 
 from shelfcast.operators.latest import latest_snapshot
-from shelfcast.plans import commercial, customers, forecast, inventory
+from shelfcast.plans import catalog, commercial, customers, forecast, inventory
 from shelfcast.sources.tables import load_tables
 
 
@@ -71,3 +71,10 @@ def test_common_keys_are_spread_over_tasks(spark, tables, build, key):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     assert any(key in line for line in joins)
     assert all("_part" in line for line in joins if key in line), joins
+
+
+@pytest.mark.parametrize("build", [
+    catalog.sales_reconciliation,
+])
+def test_orders_are_never_sent_whole_to_every_task(tables, build):
+    assert not re.search(r"BroadcastHashJoin \[order_id", _plan(build(tables)))
