@@ -78,3 +78,14 @@ def test_common_keys_are_spread_over_tasks(spark, tables, build, key):
 ])
 def test_orders_are_never_sent_whole_to_every_task(tables, build):
     assert not re.search(r"BroadcastHashJoin \[order_id", _plan(build(tables)))
+
+
+def test_views_never_send_the_orders_whole_to_every_task(spark):
+    catalog.register_marts(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    assert not re.search(r"BroadcastHashJoin \[order_id", _plan(spark.table("mart_product_daily")))
+
+
+def test_the_demand_view_has_as_many_tasks_as_its_rows_need(spark, tables, monkeypatch):
+    monkeypatch.setattr(forecast, "TASK_ROWS", 1000)
+    catalog.register_marts(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    assert f", {forecast.history_tasks(tables)}), REPARTITION_BY_NUM" in _plan(spark.table("mart_demand_daily"))
