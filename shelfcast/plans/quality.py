@@ -16,10 +16,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.operators.spread import spread_join
+from shelfcast.operators.references import mark_missing
 from shelfcast.session import cut_lineage
 from shelfcast.sources.schema import (
     KEYS,
@@ -161,33 +161,26 @@ class QuarantineResult:
 def classify(raw: DataFrame, table: str, parents: dict[str, DataFrame]) -> DataFrame:
     """The distinct rows of `raw` with `reason`: 'accepted', 'rule', 'key' or 'reference'.
 
-    One shuffle removes exact repeats, one window over the key counts the
-    valid rows sharing it, and one left join per reference flags keys
-    missing from the parent's accepted rows.
+    One shuffle by the key's id serves to remove exact repeats, to count the
+    valid rows sharing a key and to look up a line's order among the accepted
+    ones. Suppliers and products are looked up as `mark_missing` says.
     """
     keys = list(KEYS[table])
     valid = row_is_valid(table)
-    rows = raw.distinct().withColumn("_valid", valid)
-    # Valid rows per key, aggregated map-side and joined back: a key held by
-    # a large share of the rows is never gathered into one task, as a window
-    # partitioned by the key would do.
-    key_rows = rows.where(F.col("_valid")).groupBy(*keys).agg(F.count(F.lit(1)).alias("_key_rows"))
-    rows = rows.join(key_rows, keys, "left")
+    rows = raw.repartition(*[k for k in keys if k.endswith("_id")]).distinct().withColumn("_valid", valid)
+    rows = rows.withColumn("_key_rows", F.count_if("_valid").over(Window.partitionBy(*keys)))
     missing = F.lit(False)
-    for i, ref in enumerate(references_of(table)):
+    for i, ref in enumerate(sorted(references_of(table), key=lambda r: r.parent.startswith("dim_"))):
         flag = f"_ref{i}"
-        parent_keys = (
-            parents[ref.parent].select(F.col(KEYS[ref.parent][0]).alias(ref.column)).distinct()
-            .withColumn(flag, F.lit(True))
-        )
+        parent_keys = parents[ref.parent].select(F.col(KEYS[ref.parent][0]).alias(ref.column)).distinct()
         if ref.parent.startswith("dim_"):  # a product may be on a large share of all lines, an order is not
-            rows = spread_join(rows, parent_keys, ref.column, by=keys[0], how="left")
+            rows = mark_missing(rows, ref.column, raw, parent_keys, flag)
         else:
-            rows = rows.join(parent_keys, ref.column, "left")
-        missing = missing | F.col(flag).isNull()
+            rows = rows.join(parent_keys.withColumn(flag, F.lit(False)).hint("merge"), ref.column, "left").withColumn(flag, F.col(flag).isNull())
+        missing = missing | F.col(flag)
     reason = (
         F.when(~F.col("_valid"), F.lit("rule"))
-        .when(F.coalesce(F.col("_key_rows"), F.lit(0)) > 1, F.lit("key"))
+        .when(F.col("_key_rows") > 1, F.lit("key"))
         .when(missing, F.lit("reference"))
         .otherwise(F.lit(ACCEPTED))
     )

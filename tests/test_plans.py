@@ -8,7 +8,8 @@ import re
 import pytest
 
 from shelfcast.operators.latest import latest_snapshot
-from shelfcast.plans import catalog, commercial, customers, forecast, inventory
+from shelfcast.operators.references import mark_missing
+from shelfcast.plans import catalog, commercial, customers, forecast, inventory, quality
 from shelfcast.sources.tables import load_tables
 
 
@@ -89,3 +90,14 @@ def test_the_demand_view_has_as_many_tasks_as_its_rows_need(spark, tables, monke
     monkeypatch.setattr(forecast, "TASK_ROWS", 1000)
     catalog.register_marts(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
     assert f", {forecast.history_tasks(tables)}), REPARTITION_BY_NUM" in _plan(spark.table("mart_demand_daily"))
+
+
+def test_quarantine_moves_lines_once(tables):
+    plan = _plan(quality.classify(tables.fact_order_line, "fact_order_line", {"fact_order": tables.fact_order, "dim_product": tables.dim_product}))
+    moved = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(moved) == 2 and all("(order_id" in line for line in moved), moved  # the lines, and the ids of their orders
+
+
+def test_missing_references_are_marked(spark):
+    rows, parents = (spark.createDataFrame([(x,) for x in ids], "id string") for ids in (["a", "b", "b", None], ["a", "c"]))
+    assert sorted((r.id or "", r.missing) for r in mark_missing(rows, "id", rows, parents, "missing").collect()) == [("", True), ("a", False), ("b", True), ("b", True)]
