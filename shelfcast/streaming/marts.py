@@ -100,9 +100,10 @@ def product_daily(incoming: DataFrame, t: RetailTables, target: str) -> BatchedR
     order, since the lines of one order may come in several batches."""
     return BatchedResult(
         target, incoming,
-        lambda lines: commercial.daily_orders(commercial.line_economics(t.with_table("fact_order_line", lines))),
+        lambda lines: commercial.daily_orders(commercial.line_economics(t.with_table("fact_order_line", lines))).drop("_price_total", "_pairs"),
+        # A product's sales of one day fit a task, so one exchange serves the sums per order and per day.
         lambda kept: commercial.product_daily_from_orders(
-            commercial.merged_orders(kept, ["metric_date", "product_id"]), t.dim_product
+            commercial.merged_orders(kept.repartition("metric_date", "product_id"), ["metric_date", "product_id"]), t.dim_product
         ),
     )
 

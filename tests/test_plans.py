@@ -11,6 +11,7 @@ from shelfcast.operators.latest import latest_snapshot
 from shelfcast.operators.references import mark_missing
 from shelfcast.plans import catalog, commercial, customers, forecast, inventory, quality
 from shelfcast.sources.tables import load_tables
+from shelfcast.streaming import marts
 
 
 @pytest.fixture(scope="module")
@@ -101,3 +102,9 @@ def test_quarantine_moves_lines_once(tables):
 def test_missing_references_are_marked(spark):
     rows, parents = (spark.createDataFrame([(x,) for x in ids], "id string") for ids in (["a", "b", "b", None], ["a", "c"]))
     assert sorted((r.id or "", r.missing) for r in mark_missing(rows, "id", rows, parents, "missing").collect()) == [("", True), ("a", False), ("b", True), ("b", True)]
+
+
+def test_kept_daily_sales_are_moved_once(spark, tables, tmp_path):
+    result = marts.product_daily(tables.fact_order_line, tables, str(tmp_path / "kept"))
+    result.apply(tables.fact_order_line, 0)
+    assert _plan(result.read(spark)).count("Exchange hashpartitioning(metric_date") == 1
