@@ -109,3 +109,8 @@ def test_kept_daily_sales_are_moved_once(spark, tables, tmp_path):
     result = marts.product_daily(tables.fact_order_line, tables, str(tmp_path / "kept"))
     result.apply(tables.fact_order_line, 0)
     assert _plan(result.read(spark)).count("Exchange hashpartitioning(metric_date") == 1
+
+
+def test_rolling_statistics_cost_the_same_for_any_span(tables):
+    frames = re.findall(r"specifiedwindowframe\(RowFrame, ([^)]*\)?)", _plan(forecast.trailing_demand_stats(tables)))
+    assert frames and not [f for f in frames if f.startswith(("-28, -1", "-7, -1"))], frames
