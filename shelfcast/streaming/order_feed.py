@@ -17,8 +17,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.operators.spread import spread_join
+from shelfcast.operators.references import mark_missing
 from shelfcast.plans.quality import row_is_valid
+from shelfcast.session import stored
 from shelfcast.sources.schema import SCHEMAS
 from shelfcast.sources.warehouse import current_table_set, publish_table_set
 from shelfcast.streaming.batches import BatchedResult
@@ -44,14 +45,13 @@ def order_outcomes(orders: DataFrame) -> DataFrame:
 
 def line_outcomes(lines: DataFrame, loaded_orders: DataFrame, products: DataFrame) -> DataFrame:
     """Lines with `outcome`: loaded, rule, key or reference."""
-    known = products.select("product_id", F.lit(True).alias("_product")).distinct()
-    rows = spread_join(lines.withColumn("_valid", row_is_valid("fact_order_line")), known, "product_id", by="order_id", how="left")
-    rows = rows.join(loaded_orders.select("order_id", F.lit(True).alias("_order")), "order_id", "left")
-    fit = F.col("_valid") & F.col("_product").isNotNull() & F.col("_order").isNotNull()
+    rows = mark_missing(lines.withColumn("_valid", row_is_valid("fact_order_line")), "product_id", lines, products, "_no_product")
+    rows = rows.join(loaded_orders.select("order_id", F.lit(True).alias("_order")).hint("merge"), "order_id", "left")
+    fit = F.col("_valid") & ~F.col("_no_product") & F.col("_order").isNotNull()
     rows = rows.withColumn("_first", _first(fit, "order_id", "line_no", "_valid"))
     place = F.struct(*ARRIVAL)
     outcome = F.when(~F.col("_valid"), "rule").when(place == F.col("_first"), "loaded").when(place > F.col("_first"), "key").otherwise("reference")
-    return rows.withColumn("outcome", outcome).drop("_valid", "_product", "_order", "_first")
+    return rows.withColumn("outcome", outcome).drop("_valid", "_no_product", "_order", "_first")
 
 
 def load_order_feed(orders: DataFrame, lines: DataFrame, products: DataFrame, root: str, checkpoint: str) -> dict[str, DataFrame]:
@@ -62,12 +62,14 @@ def load_order_feed(orders: DataFrame, lines: DataFrame, products: DataFrame, ro
     their outcome). A later call resumes from `checkpoint` and publishes a
     new set, so lines whose order has come by then move to the loaded ones.
     """
-    def stored(stream: DataFrame, table: str) -> DataFrame:
-        arrived = BatchedResult(f"{root}/{table}", stream, lambda rows: rows, lambda rows: rows)
-        return arrived.catch_up(stream, f"{checkpoint}/{table}").read(stream.sparkSession)
-
-    known_orders = order_outcomes(stored(orders, "fact_order"))
-    outcomes = {"fact_order": known_orders, "fact_order_line": line_outcomes(stored(lines, "fact_order_line"), known_orders.where("outcome = 'loaded'"), products)}
+    def arrived(stream: DataFrame, table: str) -> DataFrame:
+        batches = BatchedResult(f"{root}/{table}", stream, lambda rows: rows, lambda rows: rows)
+        return batches.catch_up(stream, f"{checkpoint}/{table}").read(stream.sparkSession)
+
+    # Outcomes are stored, since loaded and quarantined tables are both taken from them.
+    known_orders = stored(order_outcomes(arrived(orders, "fact_order")), "order-outcomes")
+    known_lines = stored(line_outcomes(arrived(lines, "fact_order_line"), known_orders.where("outcome = 'loaded'"), products), "line-outcomes")
+    outcomes = {"fact_order": known_orders, "fact_order_line": known_lines}
     tables = {name: rows.where("outcome = 'loaded'").select(*_columns(name)) for name, rows in outcomes.items()}
     tables |= {f"quarantined_{name}": rows.where("outcome <> 'loaded'").select(*_columns(name), "outcome") for name, rows in outcomes.items()}
     publish_table_set(tables, f"{root}/tables")
