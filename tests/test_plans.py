@@ -115,3 +115,9 @@ def test_kept_daily_sales_are_moved_once(spark, tables, tmp_path):
 def test_rolling_statistics_cost_the_same_for_any_span(tables):
     frames = re.findall(r"specifiedwindowframe\(RowFrame, ([^)]*\)?)", _plan(forecast.trailing_demand_stats(tables)))
     assert frames and not [f for f in frames if f.startswith(("-28, -1", "-7, -1"))], frames
+
+
+def test_the_calendar_is_expanded_by_as_many_tasks_as_its_rows_need(tables, monkeypatch):
+    monkeypatch.setattr(forecast, "TASK_ROWS", 1000)
+    parts = forecast.history_tasks(tables)
+    assert re.search(rf"Exchange hashpartitioning\(product_id#\d+, {parts}\), REPARTITION_BY_NUM", _plan(forecast.demand_daily(tables)))
