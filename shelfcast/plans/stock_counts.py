@@ -17,15 +17,16 @@ def stock_count_reconciliation(t: RetailTables) -> DataFrame:
     per product and the movements added up; the difference of two totals is
     what happened in between. A product brings one row per day at most.
     """
-    counts = t.fact_inventory_snapshot.groupBy("product_id", F.col("snapshot_date").alias("day")).agg(F.max("on_hand_qty").alias("counted"))
+    counts = t.fact_inventory_snapshot.select("product_id", F.col("snapshot_date").alias("day"), F.col("on_hand_qty").alias("counted"))
     received = (
         t.fact_purchase_order.distinct().where(F.col("received_date").isNotNull())
-        .groupBy("product_id", F.col("received_date").alias("day")).agg(F.coalesce(F.sum("quantity"), F.lit(0)).alias("received"))
+        .select("product_id", F.col("received_date").alias("day"), F.col("quantity").alias("received"))
     )
     dated = t.fact_order.groupBy("order_id").agg(F.min("order_date").alias("day")).where(F.col("day").isNotNull())
+    # Dealt out by order, lines are told from their repeats and joined to their orders without moving again.
     sold = (
-        t.fact_order_line.distinct().join(dated, "order_id")
-        .groupBy("product_id", "day").agg(F.sum(F.col("quantity") - F.col("returned_qty")).alias("sold"))
+        t.fact_order_line.repartition("order_id").distinct().join(dated.hint("merge"), "order_id")
+        .select("product_id", "day", (F.col("quantity") - F.col("returned_qty")).alias("sold"))
     )
     events = counts.unionByName(received, allowMissingColumns=True).unionByName(sold, allowMissingColumns=True)
     days = events.groupBy("product_id", "day").agg(F.max("counted").alias("counted"), *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("received", "sold")])

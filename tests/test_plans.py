@@ -9,7 +9,7 @@ import pytest
 
 from shelfcast.operators.latest import latest_snapshot
 from shelfcast.operators.references import mark_missing
-from shelfcast.plans import catalog, commercial, customers, forecast, inventory, quality
+from shelfcast.plans import catalog, commercial, customers, forecast, inventory, quality, stock_counts
 from shelfcast.sources.tables import load_tables
 from shelfcast.streaming import marts
 
@@ -121,3 +121,7 @@ def test_the_calendar_is_expanded_by_as_many_tasks_as_its_rows_need(tables, monk
     monkeypatch.setattr(forecast, "TASK_ROWS", 1000)
     parts = forecast.history_tasks(tables)
     assert re.search(rf"Exchange hashpartitioning\(product_id#\d+, {parts}\), REPARTITION_BY_NUM", _plan(forecast.demand_daily(tables)))
+
+
+def test_repeated_lines_are_dropped_where_they_meet_their_order(tables):
+    assert not re.search(r"Exchange hashpartitioning\([^)]*line_no", _plan(stock_counts.stock_count_reconciliation(tables)))
