@@ -80,6 +80,7 @@ def test_common_keys_are_spread_over_tasks(spark, tables, build, key):
     commercial.promotion_margin,
     commercial.product_daily_approx_orders,
     forecast.seasonal_naive_forecast,
+    commercial.product_daily,
 ])
 def test_orders_are_never_sent_whole_to_every_task(tables, build):
     assert not re.search(r"BroadcastHashJoin \[order_id", _plan(build(tables)))
