@@ -23,8 +23,9 @@ def products_bought_together(t: RetailTables, least: int = 10) -> DataFrame:
     all orders costs no task more than others. affinity_ratio is 1 where two
     products meet as often as independent ones would.
     """
-    items = t.fact_order_line.select("order_id", "product_id").distinct().join(t.fact_order.select("order_id"), "order_id", "left_semi")
+    items = t.fact_order_line.select("order_id", "product_id")
     known = spread_join(items, t.dim_product.select("product_id").distinct(), "product_id", by="order_id")
+    known = known.join(t.fact_order.select("order_id").hint("merge"), "order_id", "left_semi")  # leaves each basket in one task
     baskets = cut_lineage(known.groupBy("order_id").agg(F.sort_array(F.collect_set("product_id")).alias("items")))
     single = baskets.select(F.explode("items").alias("product")).groupBy("product").agg(F.count(F.lit(1)).alias("n"))
     firsts = baskets.select("items", F.posexplode("items").alias("i", "product_a"))
