@@ -275,6 +275,14 @@ def test_joined_expressions_count_like_those_sent_to_tasks(labelled, docs, monke
     assert scores[0] == scores[1] == scores[2] and len(scores[0]) == 600 + len(texts())
 
 
+def test_texts_are_scored_where_they_are_read(spark, labelled, monkeypatch):
+    monkeypatch.setattr(toxicity, "COMMON", 2)  # no expression is common
+    known = toxicity.expression_evidence(labelled, labelled.select("doc_id", "toxic"))
+    found = toxicity.evidence(labelled, known)
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+    assert found.filter("top_evidence > 5").count() == 150  # the documents with an insult
+
+
 def test_token_totals_ignore_a_batch_sent_twice(spark, tmp_path):
     image = "struct<source:string,lang:string,tokenizer:string,tokens:long>"
     a, b, c = ("s", "en", "v1", 10), ("s", "en", "v1", 25), (None, "en", "v1", None)
