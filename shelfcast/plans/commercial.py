@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from math import isqrt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.columns import line_measures, ratio
-from shelfcast.operators.spread import spread_join
+from shelfcast.operators.spread import dealt, spread_join, spread_parts, tasks_for
 from shelfcast.sources.tables import RetailTables
 
 MONEY = ("gross_sales_minor", "net_sales_minor", "cogs_minor", "gross_margin_minor")
@@ -25,19 +27,19 @@ def line_economics(t: RetailTables) -> DataFrame:
     order id appears on two order rows is paired with both. The product table
     is not read, so unknown products stay.
     """
-    return _economics(t.fact_order_line, t.fact_order)
+    return _economics(t.fact_order_line, t.fact_order, tasks_for(t.fact_order_line))
 
 
-def _economics(lines: DataFrame, orders: DataFrame, *keep: str) -> DataFrame:
-    """Lines joined to their orders, with money measures and the columns `keep`.
+def _economics(lines: DataFrame, orders: DataFrame, tasks: int | None, *keep: str) -> DataFrame:
+    """Lines joined to their orders by so many tasks, with money measures and the columns `keep`.
 
     Orders grow with the lines, and their files are many times smaller than
     their rows in memory, so the planner is told not to send all of them to
     every task. The merge join also leaves the pairs of an order in one task,
     where sums per order need no further exchange.
     """
-    orders = orders.select("order_id", "order_date", "customer_id", "promotion_code").hint("merge")
-    pairs = lines.join(orders, "order_id")
+    orders = orders.select("order_id", "order_date", "customer_id", "promotion_code")
+    pairs = dealt(lines, tasks, "order_id").join(dealt(orders, tasks, "order_id").hint("merge"), "order_id")
     return pairs.select(
         *keep,
         "order_id", "line_no", "order_date", "customer_id", "promotion_code", "product_id",
@@ -85,14 +87,15 @@ def daily_orders(pairs: DataFrame) -> DataFrame:
     return _order_grain(dated, [F.col("order_date").alias("metric_date"), "product_id"])
 
 
-def product_daily_from_orders(per_order: DataFrame, products: DataFrame) -> DataFrame:
+def product_daily_from_orders(per_order: DataFrame, products: DataFrame, tasks: int | None = None) -> DataFrame:
     """(order day, SKU) figures with product labels from sums per order.
 
     The distinct order count is the row count. Aggregation runs on keys only;
     the labels are joined to the much smaller aggregate afterwards, and the
-    inner join to the product table drops unknown products.
+    inner join to the product table drops unknown products. A product's sales
+    of one day fit a task, so `tasks` may be set where there are many.
     """
-    daily = per_order.groupBy("metric_date", "product_id").agg(*_merged_sums())
+    daily = dealt(per_order, tasks, "metric_date", "product_id").groupBy("metric_date", "product_id").agg(*_merged_sums())
     labels = products.select("product_id", "product_name", "category", "supplier_id")
     return daily.join(labels, "product_id").select(
         "metric_date", "product_id", "product_name", "category", "supplier_id",
@@ -123,8 +126,10 @@ def promotion_orders(t: RetailTables) -> DataFrame:
     Lines get their category first, while they are narrow; the join to the
     orders then leaves them where the sums per order are made.
     """
-    lines = spread_join(t.fact_order_line, t.dim_product.select("product_id", "category"), "product_id", by="order_id")
-    labelled = _economics(lines, t.fact_order, "category")
+    tasks = tasks_for(t.fact_order_line)
+    parts = max(spread_parts(t.spark), isqrt(tasks or 0))  # the commonest product's lines grow with the table
+    lines = spread_join(t.fact_order_line, t.dim_product.select("product_id", "category"), "product_id", by="order_id", parts=parts)
+    labelled = _economics(lines, t.fact_order, tasks, "category")
     code = F.coalesce(F.col("promotion_code"), F.lit("NO_PROMOTION")).alias("promotion_code")
     return _order_grain(labelled, [code, "category"])
 

@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+from shelfcast.operators import spread
 from shelfcast.operators.latest import latest_snapshot
 from shelfcast.operators.references import mark_missing
 from shelfcast.plans import catalog, commercial, customers, forecast, inventory, quality, stock_counts
@@ -127,3 +128,13 @@ def test_the_calendar_is_expanded_by_as_many_tasks_as_its_rows_need(tables, monk
 
 def test_repeated_lines_are_dropped_where_they_meet_their_order(tables):
     assert not re.search(r"Exchange hashpartitioning\([^)]*line_no", _plan(stock_counts.stock_count_reconciliation(tables)))
+
+
+@pytest.mark.parametrize("build", [
+    commercial.promotion_margin,
+])
+def test_lines_meet_orders_in_as_many_tasks_as_their_rows_need(tables, monkeypatch, build):
+    monkeypatch.setattr(spread, "TASK_ROWS", 500)
+    tasks = spread.tasks_for(tables.fact_order_line)
+    assert tasks == tables.fact_order_line.count() // 500 + 1
+    assert len(set(re.findall(rf"Exchange hashpartitioning\(order_id#\d+, {tasks}\), REPARTITION_BY_NUM", _plan(build(tables))))) == 2
