@@ -107,7 +107,7 @@ def product_daily_from_orders(per_order: DataFrame, products: DataFrame, tasks:
 
 def product_daily(t: RetailTables) -> DataFrame:
     """Units, returns, sales, cost of goods and margin per (order day, SKU)."""
-    return product_daily_from_orders(daily_orders(line_economics(t)), t.dim_product)
+    return product_daily_from_orders(daily_orders(line_economics(t)), t.dim_product, tasks_for(t.fact_order_line))
 
 
 def product_daily_approx_orders(t: RetailTables) -> DataFrame:
