@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.operators.series import MEAN_DAYS, SEASON_DAYS, STD_DAYS, dense_daily, trailing_stats
+from shelfcast.operators.spread import dealt, tasks_for
 from shelfcast.sources.tables import RetailTables
 
 HOLDOUT_DAYS = 7
@@ -81,8 +82,10 @@ def daily_net_units(t: RetailTables, orders: DataFrame | None = None) -> DataFra
     lines = t.fact_order_line.where(F.col("product_id").isNotNull()).select(
         "order_id", "product_id", (F.col("quantity") - F.col("returned_qty")).alias("_net")
     )
+    tasks = tasks_for(t.fact_order_line)
+    dated = dealt(dated, tasks, "order_id").hint("merge")  # orders grow with the lines: never sent whole to every task
     return (
-        lines.join(dated.hint("merge"), "order_id")  # orders grow with the lines: never sent whole to every task
+        dealt(lines, tasks, "order_id").join(dated, "order_id")
         .groupBy("product_id", F.col("order_date").alias("metric_date"))
         .agg(F.sum("_net").alias("net_units"))
     )
