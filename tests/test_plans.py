@@ -134,6 +134,7 @@ def test_repeated_lines_are_dropped_where_they_meet_their_order(tables):
     commercial.product_daily,
     commercial.product_daily_approx_orders,
     commercial.promotion_margin,
+    forecast.demand_daily,
     forecast.seasonal_naive_forecast,
 ])
 def test_lines_meet_orders_in_as_many_tasks_as_their_rows_need(tables, monkeypatch, build):
