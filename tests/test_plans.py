@@ -136,6 +136,7 @@ def test_repeated_lines_are_dropped_where_they_meet_their_order(tables):
     commercial.promotion_margin,
     forecast.demand_daily,
     forecast.seasonal_naive_forecast,
+    forecast.trailing_demand_stats,
 ])
 def test_lines_meet_orders_in_as_many_tasks_as_their_rows_need(tables, monkeypatch, build):
     monkeypatch.setattr(spread, "TASK_ROWS", 500)
