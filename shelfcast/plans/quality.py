@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.operators.references import mark_missing
+from shelfcast.operators.spread import tasks_for
 from shelfcast.session import cut_lineage
 from shelfcast.sources.schema import (
     KEYS,
@@ -167,7 +168,8 @@ def classify(raw: DataFrame, table: str, parents: dict[str, DataFrame]) -> DataF
     """
     keys = list(KEYS[table])
     valid = row_is_valid(table)
-    rows = raw.repartition(*[k for k in keys if k.endswith("_id")]).distinct().withColumn("_valid", valid)
+    tasks, ids = tasks_for(raw), [k for k in keys if k.endswith("_id")]
+    rows = (raw.repartition(tasks, *ids) if tasks else raw.repartition(*ids)).distinct().withColumn("_valid", valid)
     rows = rows.withColumn("_key_rows", F.count_if("_valid").over(Window.partitionBy(*keys)))
     missing = F.lit(False)
     for i, ref in enumerate(sorted(references_of(table), key=lambda r: r.parent.startswith("dim_"))):

@@ -143,3 +143,10 @@ def test_lines_meet_orders_in_as_many_tasks_as_their_rows_need(tables, monkeypat
     tasks = spread.tasks_for(tables.fact_order_line)
     assert tasks == tables.fact_order_line.count() // 500 + 1
     assert len(set(re.findall(rf"Exchange hashpartitioning\(order_id#\d+, {tasks}\), REPARTITION_BY_NUM", _plan(build(tables))))) == 2
+
+
+def test_quarantine_has_as_many_tasks_as_its_rows_need(tables, monkeypatch):
+    monkeypatch.setattr(spread, "TASK_ROWS", 500)
+    plan = _plan(quality.classify(tables.fact_order_line, "fact_order_line", {"fact_order": tables.fact_order, "dim_product": tables.dim_product}))
+    tasks = spread.tasks_for(tables.fact_order_line)
+    assert len(re.findall(rf"Exchange hashpartitioning\(order_id#\d+, {tasks}\)", plan)) == 2
