@@ -150,3 +150,18 @@ def test_quarantine_has_as_many_tasks_as_its_rows_need(tables, monkeypatch):
     plan = _plan(quality.classify(tables.fact_order_line, "fact_order_line", {"fact_order": tables.fact_order, "dim_product": tables.dim_product}))
     tasks = spread.tasks_for(tables.fact_order_line)
     assert len(re.findall(rf"Exchange hashpartitioning\(order_id#\d+, {tasks}\)", plan)) == 2
+
+
+def test_views_join_lines_in_as_many_tasks_as_their_rows_need(spark, tables, monkeypatch):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    small = catalog.register_marts(spark, folder).collect()
+    rows = spark.table("mart_promotion_margin").collect()
+    monkeypatch.setattr(spread, "TASK_ROWS", 500)
+    assert sorted(catalog.register_marts(spark, folder).collect()) == sorted(small)
+    assert f", {spread.tasks_for(tables.fact_order_line)}), REPARTITION_BY_NUM" in _plan(spark.table("mart_promotion_margin"))
+    assert sorted(spark.table("mart_promotion_margin").collect()) == sorted(rows)
+
+
+def test_views_spread_the_lines_of_a_common_product(spark):
+    catalog.register_marts(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    assert re.search(r"SortMergeJoin \[product_id#\d+, part#\d+\]", _plan(spark.table("mart_promotion_margin")))
