@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.columns import ratio
+from shelfcast.operators.spread import tasks_for
 from shelfcast.plans import commercial
 from shelfcast.sources.schema import SCHEMAS
 from shelfcast.sources.tables import RetailTables, table_path
@@ -98,13 +99,18 @@ def supplier_reliability(incoming: DataFrame, suppliers: DataFrame, target: str)
 def product_daily(incoming: DataFrame, t: RetailTables, target: str) -> BatchedResult:
     """Per-SKU daily margin of order lines as they arrive; kept per day, SKU and
     order, since the lines of one order may come in several batches."""
+    keys = ["metric_date", "product_id"]
+
+    def figures(kept: DataFrame) -> DataFrame:
+        # A product's sales of one day fit a task, so one exchange serves the sums per order and per day.
+        tasks = tasks_for(kept)
+        placed = kept.repartition(tasks, *keys) if tasks else kept.repartition(*keys)
+        return commercial.product_daily_from_orders(commercial.merged_orders(placed, keys), t.dim_product)
+
     return BatchedResult(
         target, incoming,
         lambda lines: commercial.daily_orders(commercial.line_economics(t.with_table("fact_order_line", lines))).drop("_price_total", "_pairs"),
-        # A product's sales of one day fit a task, so one exchange serves the sums per order and per day.
-        lambda kept: commercial.product_daily_from_orders(
-            commercial.merged_orders(kept.repartition("metric_date", "product_id"), ["metric_date", "product_id"]), t.dim_product
-        ),
+        figures,
     )
 
 
