@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.columns import ratio
-from shelfcast.operators.spread import tasks_for
+from shelfcast.operators.spread import dealt, tasks_for
 from shelfcast.plans import commercial
 from shelfcast.sources.schema import SCHEMAS
 from shelfcast.sources.tables import RetailTables, table_path
@@ -119,5 +119,7 @@ def promotion_margin(incoming: DataFrame, t: RetailTables, target: str) -> Batch
     return BatchedResult(
         target, incoming,
         lambda lines: commercial.promotion_orders(t.with_table("fact_order_line", lines)),
-        lambda kept: commercial.promotion_margin_from_orders(commercial.merged_orders(kept, ["promotion_code", "category"])),
+        lambda kept: commercial.promotion_margin_from_orders(
+            commercial.merged_orders(dealt(kept, tasks_for(kept), "_order"), ["promotion_code", "category"])
+        ),
     )
