@@ -18,7 +18,7 @@ from shelfcast.operators.spread import dealt, tasks_for
 from shelfcast.sources.tables import RetailTables
 
 HOLDOUT_DAYS = 7
-#: Rows of the dense history that one task expands and sorts.
+#: Rows of the dense history that one task expands.
 TASK_ROWS = 2_000_000
 BASELINES = ("trailing_mean_7d", "seasonal_naive_7d")
 LABELS = ("product_name", "category", "supplier_id")
@@ -143,7 +143,7 @@ def demand_series(
         labels=(*labels, "_from"),
         parts=history_tasks(t) if whole else None,
     )
-    stats = trailing_stats(series, "product_id", "net_units")
+    stats = trailing_stats(series, "net_units")
     if whole:
         return stats.drop("_from")
     return stats.where(F.col("metric_date") >= F.col("_from")).drop("_from")
@@ -209,7 +209,7 @@ def category_demand_calendar(t: RetailTables) -> DataFrame:
     )
     seeds = categories.select("category").distinct().crossJoin(F.broadcast(bounds))
     series = dense_daily(seeds, facts, "category", F.col("first_day"), F.col("last_day"), "net_units")
-    return trailing_stats(series, "category", "net_units").select(
+    return trailing_stats(series, "net_units").select(
         "metric_date", "category", "net_units", "forecast_7d_mean", "demand_stddev_28d", "forecast_history_days",
     )
 

@@ -126,6 +126,12 @@ def test_the_calendar_is_expanded_by_as_many_tasks_as_its_rows_need(tables, monk
     assert re.search(rf"Exchange hashpartitioning\(product_id#\d+, {parts}\), REPARTITION_BY_NUM", _plan(forecast.demand_daily(tables)))
 
 
+@pytest.mark.parametrize("build", [forecast.demand_daily, forecast.trailing_demand_stats])
+def test_the_rows_of_the_expanded_calendar_are_not_sorted(tables, build):
+    last_steps, calendar, _ = _plan(build(tables)).partition("Generate posexplode")
+    assert calendar and not re.search("Sort|Window", last_steps), last_steps
+
+
 def test_repeated_lines_are_dropped_where_they_meet_their_order(tables):
     assert not re.search(r"Exchange hashpartitioning\([^)]*line_no", _plan(stock_counts.stock_count_reconciliation(tables)))
 
