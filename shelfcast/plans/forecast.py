@@ -75,7 +75,8 @@ def daily_net_units(t: RetailTables, orders: DataFrame | None = None) -> DataFra
 
     Every (line, order row) pair counts, so an order id sent twice counts
     its lines twice. Lines with a null product are skipped; unknown products
-    are left for the caller's product join to drop.
+    are left for the caller's product join to drop. Lines are summed by as
+    many tasks as they need; a product's lines of one day fit a task.
     """
     orders = t.fact_order if orders is None else orders
     dated = orders.where(F.col("order_date").isNotNull()).select("order_id", "order_date")
@@ -84,11 +85,8 @@ def daily_net_units(t: RetailTables, orders: DataFrame | None = None) -> DataFra
     )
     tasks = tasks_for(t.fact_order_line)
     dated = dealt(dated, tasks, "order_id").hint("merge")  # orders grow with the lines: never sent whole to every task
-    return (
-        dealt(lines, tasks, "order_id").join(dated, "order_id")
-        .groupBy("product_id", F.col("order_date").alias("metric_date"))
-        .agg(F.sum("_net").alias("net_units"))
-    )
+    sales = dealt(lines, tasks, "order_id").join(dated, "order_id").select("product_id", F.col("order_date").alias("metric_date"), "_net")
+    return dealt(sales, tasks, "product_id", "metric_date").groupBy("product_id", "metric_date").agg(F.sum("_net").alias("net_units"))
 
 
 def _as_date(value: dt.date | str | None) -> Column | None:

@@ -132,6 +132,13 @@ def test_the_rows_of_the_expanded_calendar_are_not_sorted(tables, build):
     assert calendar and not re.search("Sort|Window", last_steps), last_steps
 
 
+@pytest.mark.parametrize("build", [forecast.demand_daily, forecast.trailing_demand_stats])
+def test_daily_sales_are_summed_in_as_many_tasks_as_their_lines_need(tables, monkeypatch, build):
+    monkeypatch.setattr(spread, "TASK_ROWS", 500)
+    tasks = spread.tasks_for(tables.fact_order_line)
+    assert re.search(rf"Exchange hashpartitioning\(product_id#\d+, metric_date#\d+, {tasks}\), REPARTITION_BY_NUM", _plan(build(tables)))
+
+
 def test_repeated_lines_are_dropped_where_they_meet_their_order(tables):
     assert not re.search(r"Exchange hashpartitioning\([^)]*line_no", _plan(stock_counts.stock_count_reconciliation(tables)))
 
